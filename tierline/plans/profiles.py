@@ -313,7 +313,7 @@ def orphan_staged_rows(spark: SparkSession, root: str) -> DataFrame:
     frames = []
     for spec in STAGE_SPECS:
         per_id = events.groupBy("entity_event_id").agg(
-            F.max((F.col("entity_type") == F.lit(spec.entity_type)).cast("int")).alias("__exact")
+            F.max(F.coalesce((F.col("entity_type") == F.lit(spec.entity_type)).cast("int"), F.lit(0))).alias("__exact")
         )
         staged = wh.table(spec.table).select("batch_id", "entity_event_id")
         joined = staged.join(per_id, "entity_event_id", "left")

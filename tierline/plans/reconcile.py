@@ -68,8 +68,9 @@ def _qualified(schema: str | None, obj: str | None) -> Column:
 
 
 def _tables(wh: Warehouse, rules: list[Rule]) -> dict[str, DataFrame]:
-    names = {r.source_object for r in rules} | {r.target_object for r in rules}
-    return {n: wh.table(n) for n in names if n is not None}
+    """Every available table by name: rules name their sides, and joins may name lookups."""
+    del rules
+    return {n: wh.table(n) for n in wh.available_tables()}
 
 
 def key_rules(wh: Warehouse, with_join: bool = False) -> list[Rule]:

@@ -27,10 +27,16 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
         .text(f"{folder.rstrip('/')}/batch_id=*/*.json")
     )
     path = F.col("_metadata.file_path")
-    stamp = F.regexp_extract(path, r"/([0-9]{20})-[0-9]+\.json$", 1)
+    # yyyyMMddHHmmssSSSSSS has no separators, which the datetime parser
+    # cannot split reliably; the fields are cut out at fixed offsets instead.
+    stamp = F.regexp_replace(
+        F.regexp_extract(path, r"/([0-9]{20})-[0-9]+\.json$", 1),
+        r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{6})$",
+        "$1-$2-$3 $4:$5:$6.$7",
+    )
     return raw.select(
         F.col("batch_id").cast("bigint").alias("batch_id"),
-        F.to_timestamp_ntz(stamp, F.lit(NAME_TIME_FORMAT)).alias("extraction_date"),
+        stamp.cast("timestamp_ntz").alias("extraction_date"),
         F.col("value").alias("json_data"),
         path.alias("file_path"),
     )

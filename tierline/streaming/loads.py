@@ -32,9 +32,13 @@ from tierline.session import new_run_folder
 from tierline.sources.warehouse import Warehouse
 
 def _reader(spark: SparkSession, table: str, path: str, max_files: int | None):
+    """A file-source stream over a folder, or over one table file inside a folder."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if path.endswith(".parquet"):
+        folder, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
