@@ -9,7 +9,33 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "STRING": StringType(),
+    "BOOLEAN": BooleanType(),
+    "TIMESTAMP_NTZ": TimestampNTZType(),
+}
+
+
+def columns(spec: str) -> StructType:
+    """A nullable schema from 'name TYPE, name TYPE, ...' with the types above."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
 
 BATCH_EXTRACT = "batch_extract"
 ENTITY_EXTRACT = "entity_extract"
@@ -30,28 +56,28 @@ LATE_STATE = "late_batch_state"
 STREAM_COUNTS = "stream_reconcile_counts"
 
 SCHEMAS: dict[str, StructType] = {
-    BATCH_EXTRACT: StructType.fromDDL(
+    BATCH_EXTRACT: columns(
         "batch_id BIGINT, extraction_date TIMESTAMP_NTZ, json_data STRING"
     ),
-    ENTITY_EXTRACT: StructType.fromDDL(
+    ENTITY_EXTRACT: columns(
         "batch_id BIGINT, entity_event_id BIGINT, entity_id BIGINT, "
         "extraction_date TIMESTAMP_NTZ, entity_type STRING, entity_json_data STRING"
     ),
-    STG_CUSTOMERS: StructType.fromDDL(
+    STG_CUSTOMERS: columns(
         "batch_id BIGINT, entity_event_id BIGINT, customer_id BIGINT, "
         "fname STRING, lname STRING, gender STRING"
     ),
-    STG_PRODUCTS: StructType.fromDDL(
+    STG_PRODUCTS: columns(
         "batch_id BIGINT, entity_event_id BIGINT, product_id BIGINT, "
         "product_name STRING, unit_price INT"
     ),
-    RECON_RULES: StructType.fromDDL(
+    RECON_RULES: columns(
         "reference_id BIGINT, load_phase STRING, source_schema STRING, "
         "source_object STRING, source_column STRING, join_query STRING, "
         "filter_query STRING, target_schema STRING, target_object STRING, "
         "target_column STRING"
     ),
-    RECON_OVERVIEW: StructType.fromDDL(
+    RECON_OVERVIEW: columns(
         "audit_id BIGINT, audit_job_id BIGINT, load_phase STRING, source_object STRING, "
         "source_column STRING, target_object STRING, target_column STRING, "
         "raw_batch_id_count BIGINT, stg_batch_id_count BIGINT, "
@@ -60,28 +86,28 @@ SCHEMAS: dict[str, StructType] = {
         "records_audit_result STRING, records_audit_difference BIGINT, "
         "created_date TIMESTAMP_NTZ"
     ),
-    RECON_DETAIL: StructType.fromDDL(
+    RECON_DETAIL: columns(
         "audit_id BIGINT, audit_job_id BIGINT, load_phase STRING, batch_id BIGINT, "
         "source_object STRING, source_column STRING, source_value STRING, "
         "target_object STRING, target_column STRING, target_value STRING, "
         "audit_result STRING, created_date TIMESTAMP_NTZ"
     ),
-    QUARANTINE_DELIVERIES: StructType.fromDDL(
+    QUARANTINE_DELIVERIES: columns(
         "batch_id BIGINT, extraction_date TIMESTAMP_NTZ, reason STRING, json_data STRING"
     ),
-    QUARANTINE_CUSTOMERS: StructType.fromDDL(
+    QUARANTINE_CUSTOMERS: columns(
         "batch_id BIGINT, entity_event_id BIGINT, customer_id BIGINT, "
         "fname STRING, lname STRING, gender STRING, reason STRING"
     ),
-    QUARANTINE_PRODUCTS: StructType.fromDDL(
+    QUARANTINE_PRODUCTS: columns(
         "batch_id BIGINT, entity_event_id BIGINT, product_id BIGINT, "
         "product_name STRING, price_text STRING, reason STRING"
     ),
-    LATE_ALERTS: StructType.fromDDL(
+    LATE_ALERTS: columns(
         "batch_id BIGINT, extraction_date TIMESTAMP_NTZ, highest_seen BIGINT"
     ),
-    LATE_STATE: StructType.fromDDL("highest BIGINT"),
-    STREAM_COUNTS: StructType.fromDDL(
+    LATE_STATE: columns("highest BIGINT"),
+    STREAM_COUNTS: columns(
         "target_object STRING, raw_batch_id_count BIGINT, stg_batch_id_count BIGINT, "
         "raw_records_count BIGINT, stg_records_count BIGINT"
     ),
