@@ -26,10 +26,14 @@ def test_no_python_in_load_and_staging(spark, data_dir):
 
 def test_type_and_mark_filters_reach_the_scan(spark, data_dir):
     wh = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
-    text = plan(stageable(wh.table(ENTITY_EXTRACT), PRODUCTS, 42))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        text = plan(stageable(wh.table(ENTITY_EXTRACT), PRODUCTS, 42))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "PushedFilters: [IsNotNull" in scan
-    assert "(entity_type#" in scan and "= product)" in scan and "> 42)" in scan
+    assert "EqualTo(entity_type,product)" in scan and "GreaterThan(batch_id,42)" in scan
 
 
 def test_detail_uses_an_anti_join_over_target_keys(spark, data_dir):

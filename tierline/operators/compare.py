@@ -66,3 +66,47 @@ def missing_in_target(source: DataFrame, target: DataFrame, source_key: str, tar
     """
     keys = target.select(F.col(target_key).alias("__tkey")).where(F.col("__tkey").isNotNull()).distinct()
     return source.join(keys, F.col(source_key) == F.col("__tkey"), "left_anti")
+
+
+def counts_per_condition(
+    df: DataFrame, specs: list[tuple[int, Column | None, str | None]], batch_col: str | None
+) -> DataFrame:
+    """Distinct batches and non-NULL keys for several filters in one pass over `df`.
+
+    `specs` holds (id, predicate or None for all rows, key column). Rows are
+    first grouped by batch id with per-filter hit flags and key counts; Spark
+    combines these map-side, so the shuffle carries one row per batch and
+    task. A second, tiny aggregation then counts the batches each filter hit
+    (exact, NULL batch ids excluded) and sums its keys. Every filter shares
+    the one scan, and no Expand of the rows is needed. A NULL predicate counts
+    as false, as in WHERE.
+
+    Returns one row per id: (id, batch_count, key_count); batch_count is NULL
+    when `batch_col` is None.
+    """
+    def hit(pred: Column | None) -> Column:
+        return F.lit(True) if pred is None else F.coalesce(pred, F.lit(False))
+
+    if batch_col is not None:
+        per_batch = df.groupBy(F.col(batch_col).alias("__b")).agg(
+            *[F.max(hit(p).cast("int")).alias(f"__h{i}") for i, (_, p, _) in enumerate(specs)],
+            *[F.count(F.when(hit(p), F.col(k) if k else F.lit(None))).alias(f"__n{i}") for i, (_, p, k) in enumerate(specs)],
+        )
+        totals = per_batch.agg(
+            *[F.count(F.when(F.col(f"__h{i}") == 1, F.col("__b"))).alias(f"__bc{i}") for i in range(len(specs))],
+            *[F.coalesce(F.sum(f"__n{i}"), F.lit(0)).alias(f"__kc{i}") for i in range(len(specs))],
+        )
+    else:
+        totals = df.agg(
+            *[F.lit(None).cast("bigint").alias(f"__bc{i}") for i in range(len(specs))],
+            *[F.count(F.when(hit(p), F.col(k) if k else F.lit(None))).alias(f"__kc{i}") for i, (_, p, k) in enumerate(specs)],
+        )
+    rows = F.array(*[
+        F.struct(
+            F.lit(ident).cast("bigint").alias("id"),
+            F.col(f"__bc{i}").cast("bigint").alias("batch_count"),
+            F.col(f"__kc{i}").cast("bigint").alias("key_count"),
+        )
+        for i, (ident, _, _) in enumerate(specs)
+    ])
+    return totals.select(F.inline(rows))

@@ -13,6 +13,7 @@ numbering in `tierline.operators.numbering`.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +27,61 @@ EVENT_ORDER = ["batch_id", "extraction_date", "entity_id", "position", "entity_t
 EVENT_COLUMNS = [f.name for f in SCHEMAS[ENTITY_EXTRACT].fields]
 
 
+def spread(deliveries: DataFrame) -> DataFrame:
+    """Spread deliveries over the cores before parsing when the scan cannot.
+
+    A delivery is one document parsed by one task. Many input files or row
+    groups already give many scan partitions, and then nothing moves; a
+    single large file with one row group would otherwise be parsed by one
+    task, so its rows are dealt round-robin over the default parallelism.
+    """
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    if deliveries.rdd.getNumPartitions() < cores:
+        return deliveries.repartition(cores)
+    return deliveries
+
+
 def with_validation(deliveries: DataFrame) -> DataFrame:
     """Add `__doc` (the parsed document) and `reason` (NULL for a valid delivery)."""
     doc = J.parse_delivery(F.col("json_data"))
-    return deliveries.withColumn("__doc", doc).withColumn(
+    return spread(deliveries).withColumn("__doc", doc).withColumn(
         "reason", J.delivery_reason(F.col("batch_id"), F.col("json_data"), F.col("__doc"))
     )
 
 
+def parse_deliveries(deliveries: DataFrame) -> DataFrame:
+    """One row per delivery: its reason (NULL when valid) and its element structs.
+
+    The payload text is kept only for invalid deliveries, for the quarantine
+    table; valid ones carry their parsed elements instead.
+    """
+    checked = with_validation(deliveries)
+    valid = F.col("reason").isNull()
+    return checked.select(
+        "batch_id",
+        "extraction_date",
+        "reason",
+        F.when(~valid, F.col("json_data")).alias("json_data"),
+        F.when(valid, J.delivery_elements(F.col("json_data"), F.col("__doc"))).alias("elements"),
+    )
+
+
+def elements_of(parsed: DataFrame) -> DataFrame:
+    """Flattened rows of the valid deliveries of `parse_deliveries` output."""
+    return parsed.where(F.col("reason").isNull()).select(
+        "batch_id",
+        "extraction_date",
+        F.posexplode("elements").alias("position", "e"),
+    ).select(
+        "batch_id",
+        "extraction_date",
+        F.col("position").cast("int").alias("position"),
+        F.col("e.entity_id").alias("entity_id"),
+        F.col("e.entity_type").alias("entity_type"),
+        F.col("e.entity_json_data").alias("entity_json_data"),
+    )
+
+
 def invalid_deliveries(deliveries: DataFrame) -> DataFrame:
     """Every delivery that can never load, with the first reason it fails."""
     return (
@@ -83,6 +131,22 @@ def flatten_new_deliveries(deliveries: DataFrame, last_event_id: int) -> DataFra
     return number_events(explode_deliveries(deliveries, require_valid_id=True), last_event_id)
 
 
+def load_deliveries(wh: Warehouse, deliveries: DataFrame, last_event_id: int, tag: str | None = None) -> DataFrame:
+    """Quarantine the invalid deliveries and append the numbered events of the rest.
+
+    Each payload is parsed once: the parsed deliveries are kept on the
+    executors (memory, then disk) for the quarantine write, the sampling of
+    the numbering and its shuffle. Losing an executor only means recomputing
+    its share from the scan.
+    """
+    parsed = parse_deliveries(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.append(QUARANTINE_DELIVERIES, parsed.where(F.col("reason").isNotNull()), tag=tag)
+        return wh.append(ENTITY_EXTRACT, number_events(elements_of(parsed), last_event_id), tag=tag)
+    finally:
+        parsed.unpersist()
+
+
 def load_new_events(wh: Warehouse, deliveries_filter=None) -> DataFrame:
     """Load every valid delivery above the raw mark; returns the appended rows.
 
@@ -94,8 +158,7 @@ def load_new_events(wh: Warehouse, deliveries_filter=None) -> DataFrame:
     deliveries = above_mark(wh.table(BATCH_EXTRACT), marks["batch_id"])
     if deliveries_filter is not None:
         deliveries = deliveries.where(deliveries_filter)
-    wh.append(QUARANTINE_DELIVERIES, invalid_deliveries(deliveries))
-    return wh.append(ENTITY_EXTRACT, flatten_new_deliveries(deliveries, marks["entity_event_id"]))
+    return load_deliveries(wh, deliveries, marks["entity_event_id"])
 
 
 def load_late_deliveries(wh: Warehouse) -> DataFrame:
@@ -108,8 +171,7 @@ def load_late_deliveries(wh: Warehouse) -> DataFrame:
     events = wh.table(ENTITY_EXTRACT)
     marks = high_water_marks(events, "batch_id", "entity_event_id")
     late = late_deliveries(wh.table(BATCH_EXTRACT), events, marks["batch_id"])
-    wh.append(QUARANTINE_DELIVERIES, invalid_deliveries(late))
-    return wh.append(ENTITY_EXTRACT, flatten_new_deliveries(late, marks["entity_event_id"]))
+    return load_deliveries(wh, late, marks["entity_event_id"])
 
 
 def late_deliveries(deliveries: DataFrame, events: DataFrame, batch_mark: int) -> DataFrame:

@@ -39,7 +39,7 @@ from tierline.model import (
     VALUE_MISMATCH,
     member_for_column,
 )
-from tierline.operators.compare import compare_counts, missing_in_target, verdict
+from tierline.operators.compare import compare_counts, counts_per_condition, missing_in_target, verdict
 from tierline.operators.incremental import high_water_marks
 from tierline.operators.numbering import assign_ids
 from tierline.operators.routing import route_by_type
@@ -87,34 +87,60 @@ def key_rules(wh: Warehouse, with_join: bool = False) -> list[Rule]:
 def overview_counts(wh: Warehouse, rules: list[Rule], use_join: bool = False) -> DataFrame:
     """Per rule: the eight count columns plus the rule's labels and reference_id.
 
-    All rules become one union; sides that are identical across rules (an
-    unfiltered target) are planned once thanks to exchange reuse.
+    Rules are grouped by the table they read: every rule over one source
+    (after its optional lookup join) is counted in one pass with its filter as
+    a condition, and every rule over one target table in another pass, so a
+    run scans each audited table once however many rules it has.
     """
-    frames = []
     tables = _tables(wh, rules)
-    for r in rules:
-        source = tables[r.source_object]
-        if use_join:
-            source = apply_rule_join(source, r, tables)
-        source = apply_rule_filter(source, r)
-        counts = compare_counts(source, tables[r.target_object], r.source_column, r.target_column)
-        frames.append(
-            counts.select(
-                F.lit(r.reference_id).cast("bigint").alias("reference_id"),
-                F.lit(r.load_phase).cast("string").alias("load_phase"),
-                _qualified(r.source_schema, r.source_object).alias("source_object"),
-                F.lit(r.source_column).cast("string").alias("source_column"),
-                _qualified(r.target_schema, r.target_object).alias("target_object"),
-                F.lit(r.target_column).cast("string").alias("target_column"),
-                "*",
-            )
-        )
-    if not frames:
+    if not rules:
         return wh.spark.createDataFrame([], "reference_id BIGINT").join(
             wh.spark.createDataFrame([], SCHEMAS[RECON_OVERVIEW]).drop("created_date", "audit_id", "audit_job_id"),
             how="cross",
         )
-    return _union(frames)
+    # Rules are tagged by their position in the list (reference_id order):
+    # a reference_id may be NULL.
+    sources: dict[tuple, list[tuple[int, Rule]]] = {}
+    targets: dict[str, list[tuple[int, Rule]]] = {}
+    for i, r in enumerate(rules):
+        join = r.join_query if (use_join and r.has_join) else None
+        sources.setdefault((r.source_object, join), []).append((i, r))
+        targets.setdefault(r.target_object, []).append((i, r))
+
+    def side(df: DataFrame, specs, prefix: str) -> DataFrame:
+        batch = "batch_id" if "batch_id" in df.columns else None
+        return counts_per_condition(df, specs, batch).select(
+            F.col("id").alias("__rule"),
+            F.col("batch_count").alias(f"{prefix}_batch_id_count"),
+            F.col("key_count").alias(f"{prefix}_records_count"),
+        )
+
+    raw = []
+    for (name, _), rs in sources.items():
+        df = tables[name]
+        if use_join and rs[0][1].has_join:
+            df = apply_rule_join(df, rs[0][1], tables)
+        raw.append(side(df, [(i, F.expr(r.filter_query) if r.has_filter else None, r.source_column) for i, r in rs], "raw"))
+    stg = [side(tables[name], [(i, None, r.target_column) for i, r in rs], "stg") for name, rs in targets.items()]
+    labels = wh.spark.createDataFrame(
+        [(i, r.reference_id, r.load_phase,
+          None if r.source_schema is None or r.source_object is None else f"{r.source_schema}.{r.source_object}",
+          r.source_column,
+          None if r.target_schema is None or r.target_object is None else f"{r.target_schema}.{r.target_object}",
+          r.target_column) for i, r in enumerate(rules)],
+        "__rule BIGINT, reference_id BIGINT, load_phase STRING, source_object STRING, source_column STRING, "
+        "target_object STRING, target_column STRING",
+    )
+    both = labels.join(_union(raw), "__rule").join(_union(stg), "__rule")
+    return both.select(
+        "__rule", "reference_id", "load_phase", "source_object", "source_column", "target_object", "target_column",
+        "raw_batch_id_count", "stg_batch_id_count",
+        verdict(F.col("raw_batch_id_count"), F.col("stg_batch_id_count")).alias("batch_id_audit_result"),
+        (F.col("raw_batch_id_count") - F.col("stg_batch_id_count")).alias("batch_id_audit_difference"),
+        "raw_records_count", "stg_records_count",
+        verdict(F.col("raw_records_count"), F.col("stg_records_count")).alias("records_audit_result"),
+        (F.col("raw_records_count") - F.col("stg_records_count")).alias("records_audit_difference"),
+    )
 
 
 def overview_run(wh: Warehouse, job_id: int | None = None) -> DataFrame:
@@ -124,10 +150,7 @@ def overview_run(wh: Warehouse, job_id: int | None = None) -> DataFrame:
     job = job_id if job_id is not None else marks["audit_job_id"] + 1
     counts = overview_counts(wh, rules)
     # Rules are few and already ordered by reference_id on the driver.
-    ids = {r.reference_id: marks["audit_id"] + i + 1 for i, r in enumerate(rules)}
-    id_col = F.lit(None).cast("bigint")
-    for ref, aid in ids.items():
-        id_col = F.when(F.col("reference_id") == F.lit(ref), F.lit(aid)).otherwise(id_col)
+    id_col = (F.lit(marks["audit_id"] + 1) + F.col("__rule")).cast("bigint")
     return counts.select(id_col.alias("audit_id"), F.lit(job).cast("bigint").alias("audit_job_id"), *OVERVIEW_COLUMNS[2:], "reference_id")
 
 
@@ -140,32 +163,61 @@ def append_overview(wh: Warehouse, rows: DataFrame) -> DataFrame:
 
 
 def lost_rows(wh: Warehouse, rules: list[Rule]) -> DataFrame:
-    """Every filtered source row of each key rule whose key is not in the target."""
-    frames = []
+    """Every filtered source row of each key rule whose key is not in the target.
+
+    Rules that compare the same source key with the same target key share one
+    anti join: each source row is tagged with the rules whose filter it
+    passes (one output row per passing rule), and the tagged rows meet the
+    target's distinct keys once.
+    """
     tables = _tables(wh, rules)
+    # Rules are tagged by their position in the list: a reference_id may be NULL.
+    position = {id(r): i for i, r in enumerate(rules)}
+    groups: dict[tuple, list[Rule]] = {}
     for r in rules:
-        source = apply_rule_filter(tables[r.source_object], r)
-        target = tables[r.target_object]
-        lost = missing_in_target(source, target, r.source_column, r.target_column)
+        groups.setdefault((r.source_object, r.source_column, r.target_object, r.target_column), []).append(r)
+    frames = []
+    for (src_name, src_col, tgt_name, tgt_col), rs in groups.items():
+        source = tables[src_name]
+        passing = F.filter(
+            F.array(*[
+                F.when(F.coalesce(F.expr(r.filter_query), F.lit(False)) if r.has_filter else F.lit(True),
+                       F.lit(position[id(r)]).cast("bigint"))
+                for r in rs
+            ]),
+            lambda x: x.isNotNull(),
+        )
         batch = F.col("batch_id") if "batch_id" in source.columns else F.lit(None)
+        tagged = source.select(
+            batch.cast("bigint").alias("batch_id"), F.col(src_col).alias("__src"), F.explode(passing).alias("__rule")
+        )
+        lost = missing_in_target(tagged, tables[tgt_name], "__src", tgt_col)
+        phase = F.lit(None).cast("string")
+        ref = F.lit(None).cast("bigint")
+        for r in rs:
+            here = F.col("__rule") == F.lit(position[id(r)])
+            phase = F.when(here, F.lit(r.load_phase)).otherwise(phase)
+            ref = F.when(here, F.lit(r.reference_id).cast("bigint")).otherwise(ref)
         frames.append(
             lost.select(
-                F.lit(r.reference_id).cast("bigint").alias("reference_id"),
-                F.lit(r.load_phase).cast("string").alias("load_phase"),
-                batch.cast("bigint").alias("batch_id"),
-                F.lit(r.source_object).cast("string").alias("source_object"),
-                F.lit(r.source_column).cast("string").alias("source_column"),
-                F.col(r.source_column).cast("string").alias("source_value"),
-                F.lit(r.target_object).cast("string").alias("target_object"),
-                F.lit(r.target_column).cast("string").alias("target_column"),
+                "__rule",
+                ref.alias("reference_id"),
+                phase.alias("load_phase"),
+                "batch_id",
+                F.lit(src_name).cast("string").alias("source_object"),
+                F.lit(src_col).cast("string").alias("source_column"),
+                F.col("__src").cast("string").alias("source_value"),
+                F.lit(tgt_name).cast("string").alias("target_object"),
+                F.lit(tgt_col).cast("string").alias("target_column"),
                 F.lit(None).cast("string").alias("target_value"),
                 F.lit(MISSING_IN_TARGET).alias("audit_result"),
-                F.col(r.source_column).try_cast("decimal(38,0)").alias("__key"),
+                F.col("__src").try_cast("decimal(38,0)").alias("__key"),
             )
         )
     if not frames:
         empty = wh.spark.createDataFrame([], SCHEMAS[RECON_DETAIL]).drop("created_date", "audit_id", "audit_job_id")
-        return empty.withColumn("reference_id", F.lit(None).cast("bigint")).withColumn("__key", F.lit(None).cast("decimal(38,0)"))
+        return (empty.withColumn("reference_id", F.lit(None).cast("bigint")).withColumn("__rule", F.lit(None).cast("bigint"))
+                .withColumn("__key", F.lit(None).cast("decimal(38,0)")))
     return _union(frames)
 
 
@@ -175,7 +227,7 @@ def detail_run(wh: Warehouse, job_id: int | None = None) -> DataFrame:
     marks = high_water_marks(wh.table(RECON_DETAIL), "audit_id", "audit_job_id")
     job = job_id if job_id is not None else marks["audit_job_id"] + 1
     lost = lost_rows(wh, rules)
-    numbered = assign_ids(lost, ["reference_id", "batch_id", "__key", "source_value"], marks["audit_id"], "audit_id")
+    numbered = assign_ids(lost, ["__rule", "batch_id", "__key", "source_value"], marks["audit_id"], "audit_id")
     return numbered.select(
         "audit_id", F.lit(job).cast("bigint").alias("audit_job_id"), *DETAIL_COLUMNS[2:], "reference_id"
     )
@@ -373,20 +425,24 @@ def missing_in_target_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _detail_per_rule(detail: DataFrame) -> DataFrame:
-    return detail.groupBy("reference_id").agg(
+    return detail.groupBy("__rule").agg(
         F.count(F.lit(1)).alias("detail_rows"), F.count_distinct("batch_id").alias("lost_batches")
     )
 
 
 def audit_consistency_check(spark: SparkSession, root: str) -> DataFrame:
-    """Does each key rule's record difference equal its number of lost rows?"""
+    """Does each key rule's record difference equal its number of lost rows?
+
+    The difference also moves with extra target rows: keys the filtered
+    source lacks, and surplus copies of keys held more than once.
+    """
     wh = Warehouse(spark, root)
     rules = key_rules(wh)
-    overview = overview_counts(wh, rules).select("reference_id", "records_audit_difference")
+    overview = overview_counts(wh, rules).select("__rule", "reference_id", "records_audit_difference")
     detail = _detail_per_rule(lost_rows(wh, rules))
     tables = _tables(wh, rules)
     extras = []
-    for r in rules:
+    for i, r in enumerate(rules):
         source_keys = (
             apply_rule_filter(tables[r.source_object], r)
             .select(F.col(r.source_column).alias("k")).where(F.col("k").isNotNull()).distinct()
@@ -398,12 +454,12 @@ def audit_consistency_check(spark: SparkSession, root: str) -> DataFrame:
             flagged.agg(
                 (F.count(F.when(F.col("in_source").isNull(), 1)) + F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)))
                 .cast("bigint").alias("extra_target_rows")
-            ).select(F.lit(r.reference_id).cast("bigint").alias("reference_id"), "extra_target_rows")
+            ).select(F.lit(i).cast("bigint").alias("__rule"), "extra_target_rows")
         )
-    extra = _union(extras) if extras else spark.createDataFrame([], "reference_id BIGINT, extra_target_rows BIGINT")
+    extra = _union(extras) if extras else spark.createDataFrame([], "__rule BIGINT, extra_target_rows BIGINT")
     return (
-        overview.join(detail, "reference_id", "left")
-        .join(extra, "reference_id", "left")
+        overview.join(detail, "__rule", "left")
+        .join(extra, "__rule", "left")
         .select(
             "reference_id",
             "records_audit_difference",
@@ -415,23 +471,30 @@ def audit_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_audit_report(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
-    """Audit both ways, append to history, and publish a per-rule report as CSV."""
+    """Audit both ways, append both runs to history, and publish a per-rule report as CSV.
+
+    The report goes to `report_dir` (default: a folder in the run's work
+    folder) as one CSV file with a header.
+    """
     wh = Warehouse(spark, root)
-    overview = append_overview_keep_ref(wh)
-    detail_rows = detail_run(wh)
-    detail = append_detail(wh, detail_rows)
     rules = key_rules(wh)
+    overview_rows = overview_run(wh)
+    written = append_overview(wh, overview_rows)
+    detail_rows = detail_run(wh)
+    append_detail(wh, detail_rows)
+    marks_first = written.agg(F.min("audit_id")).first()[0]
     labels = spark.createDataFrame(
-        [(r.reference_id, r.target_object, r.filter_query) for r in rules],
-        "reference_id BIGINT, target_object STRING, filter_query STRING",
+        [(i, r.reference_id, r.target_object, r.filter_query) for i, r in enumerate(rules)],
+        "__rule BIGINT, reference_id BIGINT, target_object STRING, filter_query STRING",
     )
-    per_rule = detail_rows.groupBy("reference_id").agg(
-        F.count(F.lit(1)).alias("detail_rows"), F.count_distinct("batch_id").alias("lost_batches")
+    verdicts = written.select(
+        (F.col("audit_id") - F.lit(marks_first or 0)).alias("__rule"),
+        "batch_id_audit_result", "records_audit_result", "records_audit_difference",
     )
-    del detail
+    per_rule = _detail_per_rule(lost_rows(wh, rules))
     report = (
-        labels.join(overview, "reference_id")
-        .join(per_rule, "reference_id", "left")
+        labels.join(verdicts, "__rule")
+        .join(per_rule, "__rule", "left")
         .select(
             "reference_id", "target_object", "filter_query", "batch_id_audit_result",
             "records_audit_result", "records_audit_difference",
@@ -444,16 +507,6 @@ def publish_audit_report(spark: SparkSession, root: str, report_dir: str | None
     return spark.read.schema(report.schema).option("header", True).csv(out)
 
 
-def append_overview_keep_ref(wh: Warehouse) -> DataFrame:
-    """Append this run's overview and return its rows keyed by reference_id."""
-    rows = overview_run(wh)
-    written = append_overview(wh, rows)
-    refs = rows.select("audit_id", "reference_id")
-    return written.join(refs, "audit_id").select(
-        "reference_id", "batch_id_audit_result", "records_audit_result", "records_audit_difference"
-    )
-
-
 def reconcile_with_rule_joins(spark: SparkSession, root: str) -> DataFrame:
     """Key-rule counts with each rule's lookup join applied before its filter."""
     wh = Warehouse(spark, root)

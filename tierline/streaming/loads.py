@@ -20,13 +20,12 @@ from tierline.model import (
     ENTITY_EXTRACT,
     LATE_ALERTS,
     LATE_STATE,
-    QUARANTINE_DELIVERIES,
     SCHEMAS,
     STAGE_SPECS,
     STREAM_COUNTS,
 )
 from tierline.operators.incremental import above_mark, high_water_marks
-from tierline.plans.ingest import flatten_new_deliveries, invalid_deliveries
+from tierline.plans.ingest import load_deliveries
 from tierline.plans.staging import stage_rows, stageable
 from tierline.session import new_run_folder
 from tierline.sources.warehouse import Warehouse
@@ -76,10 +75,9 @@ def stream_entity_events_into(
     def per_batch(batch: DataFrame, epoch: int) -> None:
         tag = f"{label}{epoch:09d}"
         deliveries = above_mark(batch, start["batch_id"])
-        wh.append(QUARANTINE_DELIVERIES, invalid_deliveries(deliveries), tag=tag)
         if wh.committed_tag(ENTITY_EXTRACT, tag) is None:
             last = high_water_marks(wh.table(ENTITY_EXTRACT), "entity_event_id")["entity_event_id"]
-            wh.append(ENTITY_EXTRACT, flatten_new_deliveries(deliveries, last), tag=tag)
+            load_deliveries(wh, deliveries, last, tag=tag)
 
     stream = _reader(wh.spark, BATCH_EXTRACT, source, max_files)
     return _run(stream.writeStream.foreachBatch(per_batch), checkpoint, until_done)
