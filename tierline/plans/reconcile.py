@@ -94,7 +94,7 @@ def overview_counts(wh: Warehouse, rules: list[Rule], use_join: bool = False) ->
     """
     tables = _tables(wh, rules)
     if not rules:
-        return wh.spark.createDataFrame([], "reference_id BIGINT").join(
+        return wh.spark.createDataFrame([], "__rule BIGINT, reference_id BIGINT").join(
             wh.spark.createDataFrame([], SCHEMAS[RECON_OVERVIEW]).drop("created_date", "audit_id", "audit_job_id"),
             how="cross",
         )
