@@ -27,24 +27,10 @@ EVENT_ORDER = ["batch_id", "extraction_date", "entity_id", "position", "entity_t
 EVENT_COLUMNS = [f.name for f in SCHEMAS[ENTITY_EXTRACT].fields]
 
 
-def spread(deliveries: DataFrame) -> DataFrame:
-    """Spread deliveries over the cores before parsing when the scan cannot.
-
-    A delivery is one document parsed by one task. Many input files or row
-    groups already give many scan partitions, and then nothing moves; a
-    single large file with one row group would otherwise be parsed by one
-    task, so its rows are dealt round-robin over the default parallelism.
-    """
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    if deliveries.rdd.getNumPartitions() < cores:
-        return deliveries.repartition(cores)
-    return deliveries
-
-
 def with_validation(deliveries: DataFrame) -> DataFrame:
     """Add `__doc` (the parsed document) and `reason` (NULL for a valid delivery)."""
     doc = J.parse_delivery(F.col("json_data"))
-    return spread(deliveries).withColumn("__doc", doc).withColumn(
+    return deliveries.withColumn("__doc", doc).withColumn(
         "reason", J.delivery_reason(F.col("batch_id"), F.col("json_data"), F.col("__doc"))
     )
 
@@ -155,7 +141,7 @@ def load_new_events(wh: Warehouse, deliveries_filter=None) -> DataFrame:
     the mark moved and appends nothing.
     """
     marks = high_water_marks(wh.table(ENTITY_EXTRACT), "batch_id", "entity_event_id")
-    deliveries = above_mark(wh.table(BATCH_EXTRACT), marks["batch_id"])
+    deliveries = above_mark(wh.table(BATCH_EXTRACT, spread=True), marks["batch_id"])
     if deliveries_filter is not None:
         deliveries = deliveries.where(deliveries_filter)
     return load_deliveries(wh, deliveries, marks["entity_event_id"])
@@ -170,7 +156,7 @@ def load_late_deliveries(wh: Warehouse) -> DataFrame:
     """
     events = wh.table(ENTITY_EXTRACT)
     marks = high_water_marks(events, "batch_id", "entity_event_id")
-    late = late_deliveries(wh.table(BATCH_EXTRACT), events, marks["batch_id"])
+    late = late_deliveries(wh.table(BATCH_EXTRACT, spread=True), events, marks["batch_id"])
     return load_deliveries(wh, late, marks["entity_event_id"])
 
 
@@ -227,12 +213,12 @@ def load_in_instalments(wh: Warehouse, instalment: int) -> DataFrame:
 
 def explode_batch_entities(spark: SparkSession, root: str) -> DataFrame:
     """Unnest every valid delivery, whatever its batch id, one row per element."""
-    return explode_deliveries(Warehouse(spark, root).table(BATCH_EXTRACT))
+    return explode_deliveries(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True))
 
 
 def validate_batches(spark: SparkSession, root: str) -> DataFrame:
     """The landing layer's quarantine list: each delivery that can never load."""
-    return invalid_deliveries(Warehouse(spark, root).table(BATCH_EXTRACT)).drop("json_data")
+    return invalid_deliveries(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True)).drop("json_data")
 
 
 def unseen_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -270,5 +256,5 @@ def late_batches(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     events = wh.table(ENTITY_EXTRACT)
     mark = high_water_marks(events, "batch_id")["batch_id"]
-    late = with_validation(late_deliveries(wh.table(BATCH_EXTRACT), events, mark))
+    late = with_validation(late_deliveries(wh.table(BATCH_EXTRACT, spread=True), events, mark))
     return late.select("batch_id", "extraction_date", F.col("reason").isNull().alias("valid"))

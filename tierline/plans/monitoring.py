@@ -170,7 +170,7 @@ def loss_risk(wh: Warehouse) -> DataFrame:
 
 def batch_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries whose size or type mix departs from their month and source system."""
-    return volume_anomalies(Warehouse(spark, root).table(BATCH_EXTRACT))
+    return volume_anomalies(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True))
 
 
 def loss_risk_model(spark: SparkSession, root: str) -> DataFrame:

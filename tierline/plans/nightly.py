@@ -71,7 +71,7 @@ def nightly_run(wh: Warehouse) -> DataFrame:
 
 def landed_reach_staging_check(spark: SparkSession, root: str) -> DataFrame:
     """Entry check: load all deliveries into empty layers and audit both targets."""
-    return landed_reach_staging(Warehouse(spark, root).table(BATCH_EXTRACT))
+    return landed_reach_staging(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True))
 
 
 def nightly_load_and_audit(spark: SparkSession, root: str) -> DataFrame:

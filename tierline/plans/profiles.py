@@ -46,7 +46,7 @@ def _exact_staged(events: DataFrame) -> DataFrame:
 
 def batch_size_profile(spark: SparkSession, root: str) -> DataFrame:
     """Element counts per entity kind and payload size of every valid delivery."""
-    valid = _valid_documents(Warehouse(spark, root).table(BATCH_EXTRACT))
+    valid = _valid_documents(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True))
     types = F.transform(J.delivery_elements(F.col("json_data"), F.col("__doc")), lambda e: e.getField("entity_type"))
     return valid.select("batch_id", "extraction_date", "json_data", types.alias("__types")).select(
         "batch_id",
@@ -61,7 +61,7 @@ def batch_size_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def entity_type_profile(spark: SparkSession, root: str) -> DataFrame:
     """Elements and distinct entity ids per delivered type string."""
-    deliveries = Warehouse(spark, root).table(BATCH_EXTRACT).where(F.col("batch_id") > 0)
+    deliveries = Warehouse(spark, root).table(BATCH_EXTRACT, spread=True).where(F.col("batch_id") > 0)
     elements = explode_deliveries(deliveries)
     return elements.groupBy("entity_type").agg(
         F.count(F.lit(1)).alias("elements"), F.count_distinct("entity_id").alias("distinct_entity_ids")
@@ -80,7 +80,7 @@ def approx_batch_size_quantiles(spark: SparkSession, root: str, accuracy: int =
     so its rank error is at most 1/accuracy of the population; the maximum is
     exact.
     """
-    valid = _valid_documents(Warehouse(spark, root).table(BATCH_EXTRACT).where(F.col("batch_id") > 0))
+    valid = _valid_documents(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True).where(F.col("batch_id") > 0))
     sizes = valid.select(
         F.coalesce(F.size(F.try_variant_get(F.col("__doc"), "$.batch_data", "array<variant>")), F.lit(0))
         .cast("bigint").alias("n")
@@ -125,7 +125,7 @@ def dedupe_batch_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_envelope_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Valid deliveries whose envelope batch id disagrees with the batch id column."""
-    valid = _valid_documents(Warehouse(spark, root).table(BATCH_EXTRACT).where(F.col("batch_id").isNotNull()))
+    valid = _valid_documents(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True).where(F.col("batch_id").isNotNull()))
     member = F.variant_get(F.col("__doc"), "$.batch_id", "variant")
     is_int = F.schema_of_variant(member) == "BIGINT"
     envelope_id = F.when(is_int, F.variant_get(member, "$", "bigint"))
@@ -140,7 +140,7 @@ def batch_envelope_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def empty_batches(spark: SparkSession, root: str) -> DataFrame:
     """Valid deliveries that yield no events: batch_data absent, null or empty."""
-    valid = _valid_documents(Warehouse(spark, root).table(BATCH_EXTRACT))
+    valid = _valid_documents(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True))
     state = J.batch_data_state(F.col("__doc"))
     return valid.where(state != "elements").select("batch_id", "extraction_date", state.alias("reason"))
 

@@ -102,7 +102,7 @@ def stage_rows(wh: Warehouse, spec: StageSpec, events: DataFrame, tag: str | Non
 def stage_new_events(wh: Warehouse, spec: StageSpec) -> tuple[DataFrame, DataFrame]:
     """Stage events of the spec's type above its table's own batch mark."""
     mark = high_water_marks(wh.table(spec.table), "batch_id")["batch_id"]
-    return stage_rows(wh, spec, stageable(wh.table(ENTITY_EXTRACT), spec, mark))
+    return stage_rows(wh, spec, stageable(wh.table(ENTITY_EXTRACT, spread=True), spec, mark))
 
 
 def staging_report(results: dict[str, tuple[DataFrame, DataFrame]], with_batches: bool = False) -> DataFrame:
@@ -181,13 +181,13 @@ def repair_staging_losses(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_entity_fields(spark: SparkSession, root: str) -> DataFrame:
     """The scalar text of every staged JSON member, for every raw event."""
-    events = Warehouse(spark, root).table(ENTITY_EXTRACT).select("entity_event_id", "entity_type", "entity_json_data")
+    events = Warehouse(spark, root).table(ENTITY_EXTRACT, spread=True).select("entity_event_id", "entity_type", "entity_json_data")
     return extract_fields(events).drop("entity_json_data")
 
 
 def coerce_staging_types(spark: SparkSession, root: str) -> DataFrame:
     """Each product event's price text, its integer value, or why it has none."""
-    events = route_by_type(Warehouse(spark, root).table(ENTITY_EXTRACT), PRODUCTS.entity_type)
+    events = route_by_type(Warehouse(spark, root).table(ENTITY_EXTRACT, spread=True), PRODUCTS.entity_type)
     text = J.scalar_texts(F.col("entity_json_data"), ["unit_price"]).getField("unit_price")
     return events.select(
         "entity_event_id",
@@ -229,7 +229,7 @@ def unrouted_entity_events(spark: SparkSession, root: str) -> DataFrame:
 
 def staging_width_violations(spark: SparkSession, root: str) -> DataFrame:
     """Raw customer and product events whose text exceeds a staged column's width."""
-    events = Warehouse(spark, root).table(ENTITY_EXTRACT)
+    events = Warehouse(spark, root).table(ENTITY_EXTRACT, spread=True)
     frames = []
     for spec in STAGE_SPECS:
         limited = [f for f in spec.fields if f.width is not None]

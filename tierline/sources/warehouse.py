@@ -104,8 +104,16 @@ class Warehouse:
             raise KeyError(f"no table named {name}")
         return self.spark.read.parquet(*paths).schema
 
-    def table(self, name: str) -> DataFrame:
-        """The current rows of `name`, with its declared schema."""
+    def table(self, name: str, spread: bool = False) -> DataFrame:
+        """The current rows of `name`, with its declared schema.
+
+        With `spread`, a scan that yields fewer partitions than the cluster
+        has cores (a few large files, each one row group) is dealt
+        round-robin over the default parallelism, for CPU-heavy row work
+        such as JSON parsing. A scan of many files already has enough
+        partitions and is left as it is. The check is free: a bare scan
+        runs no job to report its partitions.
+        """
         schema = SCHEMAS.get(name)
         paths = self.paths(name)
         if not paths:
@@ -115,7 +123,12 @@ class Warehouse:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        df = reader.parquet(*paths)
+        if spread:
+            cores = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < cores:
+                df = df.repartition(cores)
+        return df
 
     def available_tables(self) -> list[str]:
         names = set()
