@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions import json as J
+from tierline.functions.rows import keep_rows
 from tierline.model import BATCH_EXTRACT, ENTITY_EXTRACT, QUARANTINE_DELIVERIES, SCHEMAS
 from tierline.operators.incremental import above_mark, high_water_marks
 from tierline.operators.numbering import assign_ids
@@ -70,10 +71,10 @@ def elements_of(parsed: DataFrame) -> DataFrame:
 
 def invalid_deliveries(deliveries: DataFrame) -> DataFrame:
     """Every delivery that can never load, with the first reason it fails."""
-    return (
-        with_validation(deliveries)
-        .where(F.col("reason").isNotNull())
-        .select("batch_id", "extraction_date", "reason", "json_data")
+    return keep_rows(
+        with_validation(deliveries),
+        F.col("reason").isNotNull(),
+        "batch_id", "extraction_date", "reason", "json_data",
     )
 
 
@@ -86,13 +87,14 @@ def explode_deliveries(deliveries: DataFrame, require_valid_id: bool = False) ->
     """
     checked = with_validation(deliveries)
     if require_valid_id:
-        valid = checked.where(F.col("reason").isNull())
+        valid = F.col("reason").isNull()
     else:
-        valid = checked.where(J.delivery_is_valid(F.col("json_data"), F.col("__doc")))
-    return valid.select(
+        valid = J.delivery_is_valid(F.col("json_data"), F.col("__doc"))
+    # No separate filter: it would be pushed below the parse and parse again.
+    return checked.select(
         "batch_id",
         "extraction_date",
-        F.posexplode(J.delivery_elements(F.col("json_data"), F.col("__doc"))).alias("position", "e"),
+        F.posexplode(F.when(valid, J.delivery_elements(F.col("json_data"), F.col("__doc")))).alias("position", "e"),
     ).select(
         "batch_id",
         "extraction_date",

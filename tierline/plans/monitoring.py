@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions import json as J
+from tierline.functions.rows import keep_rows
 from tierline.model import BATCH_EXTRACT, ENTITY_EXTRACT, MISSING_IN_TARGET, RECON_DETAIL, STAGE_SPECS
 from tierline.operators.incremental import high_water_marks
 from tierline.plans.ingest import with_validation
@@ -47,12 +48,14 @@ def volume_anomalies(deliveries: DataFrame) -> DataFrame:
     delivery is flagged when either robust z-score exceeds 3.5, or when its
     group's values are all equal and it differs from them.
     """
-    checked = with_validation(deliveries.where(F.col("batch_id") > 0)).where(F.col("reason").isNull())
+    checked = with_validation(deliveries.where(F.col("batch_id") > 0))
     types = F.transform(
         J.delivery_elements(F.col("json_data"), F.col("__doc")), lambda e: e.getField("entity_type")
     )
     source = F.try_variant_get(F.col("__doc"), "$.source_system", "string")
-    feats = checked.select(
+    feats = keep_rows(
+        checked,
+        F.col("reason").isNull(),
         "batch_id",
         "extraction_date",
         F.coalesce(source, F.lit("unknown")).alias("source_system"),

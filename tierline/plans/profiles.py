@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.functions import json as J
+from tierline.functions.rows import keep_rows
 from tierline.model import (
     BATCH_EXTRACT,
     CUSTOMERS,
@@ -28,9 +29,10 @@ from tierline.sources.warehouse import Warehouse
 _STAGED_TYPES = [s.entity_type for s in STAGE_SPECS]
 
 
-def _valid_documents(deliveries: DataFrame) -> DataFrame:
+def _valid_documents(deliveries: DataFrame, *cols: Column | str) -> DataFrame:
+    """`cols` of the valid deliveries, computed with the one parse of each payload."""
     checked = with_validation(deliveries)
-    return checked.where(J.delivery_is_valid(F.col("json_data"), F.col("__doc")))
+    return keep_rows(checked, J.delivery_is_valid(F.col("json_data"), F.col("__doc")), *cols)
 
 
 def _kind(col: Column) -> Column:
@@ -46,9 +48,12 @@ def _exact_staged(events: DataFrame) -> DataFrame:
 
 def batch_size_profile(spark: SparkSession, root: str) -> DataFrame:
     """Element counts per entity kind and payload size of every valid delivery."""
-    valid = _valid_documents(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True))
     types = F.transform(J.delivery_elements(F.col("json_data"), F.col("__doc")), lambda e: e.getField("entity_type"))
-    return valid.select("batch_id", "extraction_date", "json_data", types.alias("__types")).select(
+    valid = _valid_documents(
+        Warehouse(spark, root).table(BATCH_EXTRACT, spread=True),
+        "batch_id", "extraction_date", "json_data", types.alias("__types"),
+    )
+    return valid.select(
         "batch_id",
         "extraction_date",
         F.size("__types").cast("bigint").alias("elements"),
@@ -80,11 +85,11 @@ def approx_batch_size_quantiles(spark: SparkSession, root: str, accuracy: int =
     so its rank error is at most 1/accuracy of the population; the maximum is
     exact.
     """
-    valid = _valid_documents(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True).where(F.col("batch_id") > 0))
-    sizes = valid.select(
-        F.coalesce(F.size(F.try_variant_get(F.col("__doc"), "$.batch_data", "array<variant>")), F.lit(0))
-        .cast("bigint").alias("n")
-    ).select(F.greatest(F.col("n"), F.lit(0)).alias("n"))
+    size = F.coalesce(F.size(F.try_variant_get(F.col("__doc"), "$.batch_data", "array<variant>")), F.lit(0))
+    sizes = _valid_documents(
+        Warehouse(spark, root).table(BATCH_EXTRACT, spread=True).where(F.col("batch_id") > 0),
+        F.greatest(size, F.lit(0)).cast("bigint").alias("n"),
+    )
     qs = [0.5, 0.9, 0.99]
     stats = sizes.agg(F.percentile_approx("n", qs, accuracy).alias("q"), F.max("n").alias("mx"))
     return stats.select(
@@ -125,7 +130,7 @@ def dedupe_batch_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_envelope_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Valid deliveries whose envelope batch id disagrees with the batch id column."""
-    valid = _valid_documents(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True).where(F.col("batch_id").isNotNull()))
+    checked = with_validation(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True).where(F.col("batch_id").isNotNull()))
     member = F.variant_get(F.col("__doc"), "$.batch_id", "variant")
     is_int = F.schema_of_variant(member) == "BIGINT"
     envelope_id = F.when(is_int, F.variant_get(member, "$", "bigint"))
@@ -133,16 +138,17 @@ def batch_envelope_mismatch(spark: SparkSession, root: str) -> DataFrame:
     text = F.from_json("json_data", "struct<batch_id: string>").getField("batch_id")
     kind = J.variant_kind(member)
     shown = F.when(member.isNull(), F.lit(None)).when(kind == "string", F.to_json(member)).when(kind == "null", F.lit("null")).otherwise(text)
-    return valid.where(member.isNull() | ~is_int | (envelope_id != F.col("batch_id"))).select(
-        "batch_id", shown.alias("envelope_batch_id")
-    )
+    valid = J.delivery_is_valid(F.col("json_data"), F.col("__doc"))
+    mismatch = member.isNull() | ~is_int | (envelope_id != F.col("batch_id"))
+    return keep_rows(checked, valid & mismatch, "batch_id", shown.alias("envelope_batch_id"))
 
 
 def empty_batches(spark: SparkSession, root: str) -> DataFrame:
     """Valid deliveries that yield no events: batch_data absent, null or empty."""
-    valid = _valid_documents(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True))
+    checked = with_validation(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True))
     state = J.batch_data_state(F.col("__doc"))
-    return valid.where(state != "elements").select("batch_id", "extraction_date", state.alias("reason"))
+    valid = J.delivery_is_valid(F.col("json_data"), F.col("__doc"))
+    return keep_rows(checked, valid & (state != "elements"), "batch_id", "extraction_date", state.alias("reason"))
 
 
 # -- raw layer ------------------------------------------------------------------
