@@ -9,7 +9,9 @@ from tests import seed
 from tierline.model import (
     BATCH_EXTRACT, CUSTOMERS, ENTITY_EXTRACT, PRODUCTS, RECON_RULES, SCHEMAS, STG_CUSTOMERS, STG_PRODUCTS,
 )
+from tierline.operators.incremental import delete_where
 from tierline.plans.ingest import load_new_events
+from tierline.sources.files import land_batches
 from tierline.plans.reconcile import append_detail, append_overview, detail_run, overview_run
 from tierline.plans.staging import stage_new_events
 from tierline.sources.warehouse import Warehouse
@@ -17,7 +19,8 @@ from tierline.sources.warehouse import Warehouse
 
 def fresh(spark, batch_ids=(1, 2, 3, 4)):
     wh = Warehouse(spark, None, tempfile.mkdtemp(prefix="seed-"))
-    wh.append(BATCH_EXTRACT, spark.createDataFrame(seed.delivery_rows(batch_ids), SCHEMAS[BATCH_EXTRACT]))
+    landed = spark.createDataFrame(seed.delivery_rows(batch_ids), "id INT, sent TIMESTAMP_NTZ, doc STRING")
+    land_batches(wh, landed, "id", "sent", "doc")
     wh.append(RECON_RULES, spark.createDataFrame(seed.rules(), SCHEMAS[RECON_RULES]))
     return wh
 
@@ -28,8 +31,7 @@ def stage_all(wh):
 
 
 def delete_events(wh, table, ids):
-    survivors = wh.table(table).where(~F.col("entity_event_id").isin(ids))
-    wh.replace(table, survivors)
+    wh.replace(table, delete_where(wh.table(table), F.col("entity_event_id").isin(ids)))
 
 
 def overview(wh):

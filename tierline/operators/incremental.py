@@ -32,3 +32,13 @@ def above_mark(df: DataFrame, mark: int, col: str = "batch_id") -> DataFrame:
 
 def in_id_range(col: Column, low_exclusive: int, high_inclusive: int) -> Column:
     return (col > F.lit(low_exclusive)) & (col <= F.lit(high_inclusive))
+
+
+def delete_where(df: DataFrame, predicate: str | Column) -> DataFrame:
+    """The rows that survive `DELETE ... WHERE predicate`.
+
+    Rows where the predicate is true go; rows where it is false or NULL
+    (three-valued logic) stay. Store the result with `Warehouse.replace`.
+    """
+    cond = F.expr(predicate) if isinstance(predicate, str) else predicate
+    return df.where(~F.coalesce(cond, F.lit(False)))

@@ -26,7 +26,7 @@ from tierline.model import (
     STG_CUSTOMERS,
     StageSpec,
 )
-from tierline.operators.incremental import high_water_marks
+from tierline.operators.incremental import delete_where, high_water_marks
 from tierline.operators.routing import lenient_type, route_by_type
 from tierline.sources.warehouse import Warehouse
 
@@ -260,5 +260,4 @@ def delete_staged_events(
     Rows where the predicate is NULL stay, as in SQL's DELETE ... WHERE.
     """
     wh = Warehouse(spark, root)
-    survivors = wh.table(STG_CUSTOMERS).where(~F.coalesce(F.expr(predicate), F.lit(False)))
-    return wh.replace(STG_CUSTOMERS, survivors)
+    return wh.replace(STG_CUSTOMERS, delete_where(wh.table(STG_CUSTOMERS), predicate))

@@ -18,6 +18,27 @@ LANDED_FILES = "landed_files"
 NAME_TIME_FORMAT = "yyyyMMddHHmmssSSSSSS"
 
 
+def land_batches(
+    wh: Warehouse,
+    df: DataFrame,
+    batch_id: str = "batch_id",
+    extraction_date: str = "extraction_date",
+    payload: str = "json_data",
+) -> DataFrame:
+    """Land deliveries from any DataFrame, payloads kept whole and unparsed.
+
+    Later deliveries append; the rows written are returned.
+    """
+    return wh.append(
+        BATCH_EXTRACT,
+        df.select(
+            F.col(batch_id).cast("bigint").alias("batch_id"),
+            F.col(extraction_date).cast("timestamp_ntz").alias("extraction_date"),
+            F.col(payload).cast("string").alias("json_data"),
+        ),
+    )
+
+
 def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: batch_id, extraction_date, json_data and the file path."""
     raw = (
