@@ -17,6 +17,7 @@ are unioned into one DataFrame that is written in one append.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,10 +68,14 @@ def _qualified(schema: str | None, obj: str | None) -> Column:
     return F.concat(F.lit(schema).cast("string"), F.lit("."), F.lit(obj).cast("string"))
 
 
-def _tables(wh: Warehouse, rules: list[Rule]) -> dict[str, DataFrame]:
-    """Every available table by name: rules name their sides, and joins may name lookups."""
-    del rules
-    return {n: wh.table(n) for n in wh.available_tables()}
+def rule_tables(wh: Warehouse, rules: list[Rule]) -> dict[str, DataFrame]:
+    """The tables the rules name: their sides, and lookups named in their joins."""
+    available = wh.available_tables()
+    names = {r.source_object for r in rules} | {r.target_object for r in rules}
+    for r in rules:
+        if r.has_join:
+            names |= {n for n in available if re.search(rf"\b{re.escape(n)}\b", r.join_query)}
+    return {n: wh.table(n) for n in available if n in names}
 
 
 def key_rules(wh: Warehouse, with_join: bool = False) -> list[Rule]:
@@ -92,7 +97,7 @@ def overview_counts(wh: Warehouse, rules: list[Rule], use_join: bool = False) ->
     a condition, and every rule over one target table in another pass, so a
     run scans each audited table once however many rules it has.
     """
-    tables = _tables(wh, rules)
+    tables = rule_tables(wh, rules)
     if not rules:
         return wh.spark.createDataFrame([], "__rule BIGINT, reference_id BIGINT").join(
             wh.spark.createDataFrame([], SCHEMAS[RECON_OVERVIEW]).drop("created_date", "audit_id", "audit_job_id"),
@@ -170,7 +175,7 @@ def lost_rows(wh: Warehouse, rules: list[Rule]) -> DataFrame:
     passes (one output row per passing rule), and the tagged rows meet the
     target's distinct keys once.
     """
-    tables = _tables(wh, rules)
+    tables = rule_tables(wh, rules)
     # Rules are tagged by their position in the list: a reference_id may be NULL.
     position = {id(r): i for i, r in enumerate(rules)}
     groups: dict[tuple, list[Rule]] = {}
@@ -440,7 +445,7 @@ def audit_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     rules = key_rules(wh)
     overview = overview_counts(wh, rules).select("__rule", "reference_id", "records_audit_difference")
     detail = _detail_per_rule(lost_rows(wh, rules))
-    tables = _tables(wh, rules)
+    tables = rule_tables(wh, rules)
     extras = []
     for i, r in enumerate(rules):
         source_keys = (
@@ -520,7 +525,7 @@ def reconcile_overview_all_rules(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     fields = RULE_FIELDS + ("join_query",)
     rules = collect_rules(group_rules(wh.table(RECON_RULES), fields))
-    tables = _tables(wh, rules)
+    tables = rule_tables(wh, rules)
     frames = []
     for r in rules:
         source = apply_rule_filter(tables[r.source_object], r)
@@ -542,7 +547,7 @@ def rule_source_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per rule: source rows, batches and values it audits after its join and filter."""
     wh = Warehouse(spark, root)
     rules = collect_rules(wh.table(RECON_RULES))
-    tables = _tables(wh, rules)
+    tables = rule_tables(wh, rules)
     frames = []
     for r in rules:
         source = apply_rule_filter(apply_rule_join(tables[r.source_object], r, tables), r)

@@ -68,6 +68,12 @@ class HadoopFS:
             return []
         return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isFile())
 
+    def empty_files(self, pattern: str) -> list[str]:
+        """Paths matching a glob whose length is zero."""
+        fs, p = self._resolve(pattern)
+        found = fs.globStatus(p) or []
+        return sorted(s.getPath().toString() for s in found if s.isFile() and s.getLen() == 0)
+
     def mkdirs(self, path: str) -> None:
         fs, p = self._resolve(path)
         fs.mkdirs(p)

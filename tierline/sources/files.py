@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.model import BATCH_EXTRACT
+from tierline.session import HadoopFS
 from tierline.sources.warehouse import Warehouse
 
 LANDED_FILES = "landed_files"
@@ -40,14 +41,25 @@ def land_batches(
 
 
 def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: batch_id, extraction_date, json_data and the file path."""
+    """One row per file: batch_id, extraction_date, json_data and the file path.
+
+    The binary-file source yields one row per non-empty file, with its bytes
+    decoded as UTF-8 and not parsed. File scans create no split for a
+    zero-length file, so empty files are taken from the file listing (the
+    same metadata Spark lists to plan the scan) and land with an empty text.
+    """
+    base = folder.rstrip("/")
     raw = (
-        spark.read.schema("value STRING, batch_id BIGINT")
-        .option("wholetext", True)
-        .option("basePath", folder)
-        .text(f"{folder.rstrip('/')}/batch_id=*/*.json")
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.json")
+        .option("basePath", base)
+        .load(f"{base}/batch_id=*")
+        .select("path", F.decode(F.col("content"), "UTF-8").alias("text"))
     )
-    path = F.col("_metadata.file_path")
+    empty = HadoopFS(spark).empty_files(f"{base}/batch_id=*/*.json")
+    if empty:
+        raw = raw.unionByName(spark.createDataFrame([(p, "") for p in empty], "path STRING, text STRING"))
+    path = F.col("path")
     # yyyyMMddHHmmssSSSSSS has no separators, which the datetime parser
     # cannot split reliably; the fields are cut out at fixed offsets instead.
     stamp = F.regexp_replace(
@@ -56,9 +68,9 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
         "$1-$2-$3 $4:$5:$6.$7",
     )
     return raw.select(
-        F.col("batch_id").cast("bigint").alias("batch_id"),
+        F.regexp_extract(path, r"/batch_id=(-?[0-9]+)/[^/]+$", 1).cast("bigint").alias("batch_id"),
         stamp.cast("timestamp_ntz").alias("extraction_date"),
-        F.col("value").alias("json_data"),
+        F.col("text").alias("json_data"),
         path.alias("file_path"),
     )
 
