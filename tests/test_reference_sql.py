@@ -14,6 +14,8 @@ JOBS = {
     "audit_job_diff": history.audit_job_diff,
     "backfill_late_batches": ingest.backfill_late_batches,
     "batch_envelope_mismatch": profiles.batch_envelope_mismatch,
+    "batch_fingerprint_diff": reconcile.batch_fingerprint_diff,
+    "batch_loss_breakdown": reconcile.batch_loss_breakdown,
     "batch_size_profile": profiles.batch_size_profile,
     "coerce_staging_types": staging.coerce_staging_types,
     "compare_batch_counts": reconcile.compare_batch_counts,
@@ -43,6 +45,7 @@ JOBS = {
     "load_marks": catalog.load_marks,
     "missing_in_target": reconcile.missing_in_target_job,
     "null_key_events": profiles.null_key_events,
+    "number_events": ingest.renumber_entity_events,
     "orphan_staged_rows": profiles.orphan_staged_rows,
     "product_price_changes": history.product_price_changes,
     "recurring_losses": history.recurring_losses,

@@ -110,3 +110,77 @@ def counts_per_condition(
         for i, (ident, _, _) in enumerate(specs)
     ])
     return totals.select(F.inline(rows))
+
+
+def per_batch_losses(source: DataFrame, target: DataFrame, key: str, group: str,
+                     batch_col: str = "batch_id") -> DataFrame:
+    """Per (group, batch) on either side: keys on each side and source rows lost.
+
+    `source` and `target` both carry `group` (which audit a row belongs to),
+    `batch_col` and `key`. Returns (group, batch, raw_records, stg_records,
+    missing): the non-NULL keys of each side in that batch, and the source rows
+    of that batch whose key equals no target key of the same group in any
+    batch (a NULL key never matches). NULL batch ids form one group.
+
+    The source meets the target's distinct keys in one left join on (group,
+    key), so a row is never multiplied; the rest are aggregations that Spark
+    combines map-side, and the two per-batch results are merged by a union and
+    a regrouping, which keeps NULL batch ids together without a NULL-safe join.
+    """
+    keys = (
+        target.where(F.col(key).isNotNull())
+        .select(F.col(group).alias("__g"), F.col(key).alias("__k"), F.lit(True).alias("__hit"))
+        .distinct()
+    )
+    lost = (
+        source.join(keys, (F.col(group) == F.col("__g")) & (F.col(key) == F.col("__k")), "left")
+        .groupBy(F.col(group), F.col(batch_col))
+        .agg(
+            F.count(F.col(key)).alias("raw_records"),
+            F.lit(0).cast("bigint").alias("stg_records"),
+            F.count(F.when(F.col("__hit").isNull(), F.lit(1))).alias("missing"),
+        )
+    )
+    staged = target.groupBy(F.col(group), F.col(batch_col)).agg(
+        F.lit(0).cast("bigint").alias("raw_records"),
+        F.count(F.col(key)).alias("stg_records"),
+        F.lit(0).cast("bigint").alias("missing"),
+    )
+    return (
+        lost.unionByName(staged)
+        .groupBy(group, batch_col)
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("raw_records", "stg_records", "missing")])
+    )
+
+
+def multiset_differences(source: DataFrame, target: DataFrame, key: str, group: str,
+                         batch_col: str = "batch_id") -> DataFrame:
+    """Per (group, batch) whose multisets of non-NULL keys differ between the sides.
+
+    Returns (group, batch, missing_in_target, extra_in_target): the sizes of
+    the multiset differences source minus target and target minus source. A
+    key held twice in the target and once in the source adds one to
+    extra_in_target, so counts may agree while the multisets differ.
+
+    Both sides are tagged and unioned, then counted per (group, batch, key):
+    that shuffle is spread by the key rather than by the batch, so one huge
+    batch is not one task, and repeated keys collapse map-side. A second
+    aggregation per batch, also combined map-side, sums the differences. No
+    join is needed and NULL batch ids stay one group.
+    """
+    tagged = source.select(group, batch_col, key, F.lit(1).alias("__s"), F.lit(0).alias("__t")).unionByName(
+        target.select(group, batch_col, key, F.lit(0).alias("__s"), F.lit(1).alias("__t"))
+    )
+    per_key = (
+        tagged.where(F.col(key).isNotNull())
+        .groupBy(group, batch_col, key)
+        .agg(F.sum("__s").alias("__ns"), F.sum("__t").alias("__nt"))
+    )
+    return (
+        per_key.groupBy(group, batch_col)
+        .agg(
+            F.sum(F.greatest(F.col("__ns") - F.col("__nt"), F.lit(0))).cast("bigint").alias("missing_in_target"),
+            F.sum(F.greatest(F.col("__nt") - F.col("__ns"), F.lit(0))).cast("bigint").alias("extra_in_target"),
+        )
+        .where((F.col("missing_in_target") > 0) | (F.col("extra_in_target") > 0))
+    )

@@ -26,6 +26,9 @@ from tierline.sources.warehouse import Warehouse
 
 EVENT_ORDER = ["batch_id", "extraction_date", "entity_id", "position", "entity_type", "entity_json_data"]
 EVENT_COLUMNS = [f.name for f in SCHEMAS[ENTITY_EXTRACT].fields]
+# Load order of stored events: the flattening order, with the stored event id
+# in place of the array position, so every column of a row takes part.
+RENUMBER_ORDER = ["batch_id", "extraction_date", "entity_id", "entity_event_id", "entity_type", "entity_json_data"]
 
 
 def with_validation(deliveries: DataFrame) -> DataFrame:
@@ -260,3 +263,17 @@ def late_batches(spark: SparkSession, root: str) -> DataFrame:
     mark = high_water_marks(events, "batch_id")["batch_id"]
     late = with_validation(late_deliveries(wh.table(BATCH_EXTRACT, spread=True), events, mark))
     return late.select("batch_id", "extraction_date", F.col("reason").isNull().alias("valid"))
+
+
+def renumber_entity_events(spark: SparkSession, root: str) -> DataFrame:
+    """Renumber every raw event 1..N in load order, repeated rows included.
+
+    Rebuilds a gap-free event id sequence after deletions, double appends or
+    out-of-order backfills. The numbering is a range-partitioned sort whose
+    partitions are numbered by a running sum over their sizes, so no step
+    gathers the rows into one task however they were partitioned.
+    """
+    events = Warehouse(spark, root).table(ENTITY_EXTRACT)
+    return assign_ids(events, RENUMBER_ORDER, 0, "new_event_id").select(
+        F.col("entity_event_id").alias("old_event_id"), "new_event_id"
+    )

@@ -40,7 +40,14 @@ from tierline.model import (
     VALUE_MISMATCH,
     member_for_column,
 )
-from tierline.operators.compare import compare_counts, counts_per_condition, missing_in_target, verdict
+from tierline.operators.compare import (
+    compare_counts,
+    counts_per_condition,
+    missing_in_target,
+    multiset_differences,
+    per_batch_losses,
+    verdict,
+)
 from tierline.operators.incremental import high_water_marks
 from tierline.operators.numbering import assign_ids
 from tierline.operators.routing import route_by_type
@@ -429,6 +436,61 @@ def missing_in_target_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def staging_audit_sides(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Both staging audits as one tagged source and one tagged target.
+
+    Raw events of type exactly 'customer' or 'product' are tagged with their
+    staging table in `target_object`, and so is every row of both staging
+    tables. One scan of the raw layer (its type filter pushed to the Parquet
+    reader) then serves both audits.
+    """
+    events = wh.table(ENTITY_EXTRACT)
+    route = None
+    for spec in STAGE_SPECS:
+        hit = F.col("entity_type") == F.lit(spec.entity_type)
+        route = F.when(hit, F.lit(spec.table)) if route is None else route.when(hit, F.lit(spec.table))
+    source = events.where(F.col("entity_type").isin([s.entity_type for s in STAGE_SPECS])).select(
+        route.alias("target_object"), "batch_id", KEY_COLUMN
+    )
+    target = _union([
+        wh.table(spec.table).select(F.lit(spec.table).alias("target_object"), "batch_id", KEY_COLUMN)
+        for spec in STAGE_SPECS
+    ])
+    return source, target
+
+
+def batch_loss_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Customer and product key audits per batch: keys on each side and rows lost.
+
+    One row per (staging table, batch id) seen on either side, NULL batch ids
+    as one group. `missing` counts the batch's raw rows whose event id is in
+    no row of the whole staging table, so a row staged under another batch id
+    is not lost.
+    """
+    source, target = staging_audit_sides(Warehouse(spark, root))
+    rows = per_batch_losses(source, target, KEY_COLUMN, "target_object")
+    return rows.select(
+        "target_object",
+        "batch_id",
+        "raw_records",
+        "stg_records",
+        "missing",
+        verdict(F.col("raw_records"), F.col("stg_records")).alias("records_audit_result"),
+    )
+
+
+def batch_fingerprint_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Batches whose multiset of event ids differs between raw and staging.
+
+    Catches what equal counts hide: a lost row offset by a duplicated one, or
+    an event staged under the wrong batch id.
+    """
+    source, target = staging_audit_sides(Warehouse(spark, root))
+    return multiset_differences(source, target, KEY_COLUMN, "target_object").select(
+        "target_object", "batch_id", "missing_in_target", "extra_in_target"
+    )
+
+
 def _detail_per_rule(detail: DataFrame) -> DataFrame:
     return detail.groupBy("__rule").agg(
         F.count(F.lit(1)).alias("detail_rows"), F.count_distinct("batch_id").alias("lost_batches")
