@@ -133,3 +133,23 @@ def test_renumbering_is_gap_free_in_load_order(spark):
 
     expected = [r[1] for r in sorted(rows, key=order)]
     assert [old for _, old in got] == expected
+
+
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_max_before_matches_brute_force(spark, partitions):
+    from tierline.operators.sequence import max_before
+
+    rnd = random.Random(partitions)
+    # Ties on the order, NULL orders and values, and one order value shared by many rows.
+    rows = [(rnd.choice([None] + list(range(30))), rnd.choice([None] + list(range(100)))) for _ in range(300)]
+    rows += [(7, 5)] * 200
+    df = spark.createDataFrame(rows, "o INT, v INT").repartition(3)
+    got = Counter((r["o"], r["v"], r["h"]) for r in max_before(df, "o", "v", "h", partitions=partitions).collect())
+
+    def brute(o):
+        if o is None:
+            return None
+        earlier = [v for oo, v in rows if oo is not None and oo < o and v is not None]
+        return max(earlier) if earlier else None
+
+    assert got == Counter((o, v, brute(o)) for o, v in rows)

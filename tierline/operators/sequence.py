@@ -1,18 +1,19 @@
-"""Neighbouring rows within a key, without a window partitioned by that key.
+"""Order-dependent values without a window that gathers rows into one task.
 
 A window `PARTITION BY key ORDER BY seq` puts every row of one key into one
-task, so a key that holds a large share of all rows becomes one huge task.
-Here all rows are instead numbered 1..N in (key, seq) order with the
-range-partitioned numbering, and each row meets its predecessor through an
-equi-join on rank - 1. Both steps spread a hot key over many tasks.
+task, so a key that holds a large share of all rows becomes one huge task,
+and a window with no `PARTITION BY` at all puts every row into one task.
+Here rows are instead range-partitioned on the order, and what crosses a
+partition boundary is carried by one small row per partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.operators.numbering import assign_ids
+from tierline.session import checkpoint_root
 
 RANK = "__rank"
 
@@ -36,3 +37,46 @@ def with_previous(df: DataFrame, key: str, seq: str, cols: list[str], rank_col:
         *[F.when(same, F.col(f"prev_{c}")).alias(f"prev_{c}") for c in cols],
         same.alias("has_prev"),
     )
+
+
+def max_before(df: DataFrame, order: str, value: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Add `out`: the largest `value` among rows whose `order` is strictly smaller.
+
+    NULL `order` values take part in nothing and get a NULL `out`; so does
+    the earliest order value. Rows are first reduced to one per distinct order
+    value (its largest value, combined map-side), so a value shared by many
+    rows costs one row. Those are range-partitioned on the order and
+    checkpointed to the shared folder, which fixes the partitions; inside a
+    partition a running maximum over earlier rows is a window partitioned by
+    the partition id, and the maxima of all earlier partitions are folded in
+    from one row per partition (broadcast, bounded by the partition count).
+    Each row finally meets its order value's result through an equi-join.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_key = (
+        df.where(F.col(order).isNotNull())
+        .groupBy(F.col(order).alias("__o"))
+        .agg(F.max(value).alias("__m"))
+    )
+    ranged = (
+        per_key.repartitionByRange(n, "__o")
+        .withColumn("__p", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    earlier = Window.partitionBy("__p").orderBy("__o").rowsBetween(Window.unboundedPreceding, -1)
+    inside = ranged.select("__o", "__p", F.max("__m").over(earlier).alias("__in"))
+    carried = (
+        ranged.groupBy("__p")
+        .agg(F.max("__m").alias("__pm"))
+        .select(
+            "__p",
+            F.max("__pm").over(Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"),
+        )
+    )
+    result = inside.join(F.broadcast(carried), "__p", "left").select(
+        "__o", F.greatest(F.col("__in"), F.col("__carry")).alias(out)
+    )
+    joined = df.join(result, df[order] == result["__o"], "left")
+    return joined.select(*[df[c] for c in df.columns], F.col(out))

@@ -11,7 +11,7 @@ resumes from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +25,7 @@ from tierline.model import (
     STREAM_COUNTS,
 )
 from tierline.operators.incremental import above_mark, high_water_marks
+from tierline.operators.sequence import max_before
 from tierline.plans.ingest import load_deliveries
 from tierline.plans.staging import stage_rows, stageable
 from tierline.session import new_run_folder
@@ -167,13 +168,15 @@ def late_alerts(batch: DataFrame, highest_before: int) -> DataFrame:
 
     Within the micro-batch, H of a delivery is the larger of `highest_before`
     and the largest batch id among its deliveries with a strictly earlier
-    extraction time (a range frame over the microsecond timestamp).
+    extraction time. That running maximum is taken over range partitions of
+    the extraction times, so a large micro-batch is never one task.
     """
-    rows = batch.where(F.col("batch_id").isNotNull() & F.col("extraction_date").isNotNull())
-    ts = F.unix_micros(F.col("extraction_date").cast("timestamp"))
-    w = Window.orderBy(ts).rangeBetween(Window.unboundedPreceding, -1)
-    h = F.greatest(F.lit(highest_before), F.coalesce(F.max("batch_id").over(w), F.lit(highest_before)))
-    return rows.select("batch_id", "extraction_date", h.cast("bigint").alias("highest_seen")).where(
+    rows = batch.where(F.col("batch_id").isNotNull() & F.col("extraction_date").isNotNull()).select(
+        "batch_id", "extraction_date"
+    )
+    before = max_before(rows, "extraction_date", "batch_id", "__h")
+    h = F.greatest(F.lit(highest_before), F.coalesce(F.col("__h"), F.lit(highest_before)))
+    return before.select("batch_id", "extraction_date", h.cast("bigint").alias("highest_seen")).where(
         F.col("batch_id") <= F.col("highest_seen")
     )
 
