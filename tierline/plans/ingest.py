@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions import json as J
-from tierline.functions.rows import keep_rows
+from tierline.functions.rows import keep_rows, literal_rows
 from tierline.model import BATCH_EXTRACT, ENTITY_EXTRACT, QUARANTINE_DELIVERIES, SCHEMAS
 from tierline.operators.incremental import above_mark, high_water_marks
 from tierline.operators.numbering import assign_ids
@@ -206,7 +206,7 @@ def load_in_instalments(wh: Warehouse, instalment: int) -> DataFrame:
         cursor = max(hi, high_water_marks(wh.table(ENTITY_EXTRACT), "batch_id")["batch_id"])
     spark = wh.spark
     if not appended:
-        return spark.createDataFrame([], SCHEMAS[ENTITY_EXTRACT])
+        return literal_rows(spark, [], SCHEMAS[ENTITY_EXTRACT])
     out = appended[0]
     for df in appended[1:]:
         out = out.unionByName(df)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.functions.rows import literal_rows
 from tierline.model import BATCH_EXTRACT, STAGE_SPECS
 from tierline.operators.compare import verdict
 from tierline.plans.ingest import explode_deliveries, load_new_events
@@ -41,7 +42,7 @@ def landed_reach_staging(deliveries: DataFrame) -> DataFrame:
         F.sum("raw_n").cast("bigint").alias("raw_records_count"),
         F.sum("stg_n").cast("bigint").alias("stg_records_count"),
     )
-    listed = deliveries.sparkSession.createDataFrame([(s.table,) for s in STAGE_SPECS], "target_object STRING")
+    listed = literal_rows(deliveries.sparkSession, [(s.table,) for s in STAGE_SPECS], "target_object STRING")
     t = listed.join(totals, "target_object", "left").select(
         "target_object", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
                            ("raw_batch_id_count", "stg_batch_id_count", "raw_records_count", "stg_records_count")]

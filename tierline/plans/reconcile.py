@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions import json as J
+from tierline.functions.rows import literal_rows
 from tierline.model import (
     ENTITY_EXTRACT,
     KEY_COLUMN,
@@ -106,8 +107,8 @@ def overview_counts(wh: Warehouse, rules: list[Rule], use_join: bool = False) ->
     """
     tables = rule_tables(wh, rules)
     if not rules:
-        return wh.spark.createDataFrame([], "__rule BIGINT, reference_id BIGINT").join(
-            wh.spark.createDataFrame([], SCHEMAS[RECON_OVERVIEW]).drop("created_date", "audit_id", "audit_job_id"),
+        return literal_rows(wh.spark, [], "__rule BIGINT, reference_id BIGINT").join(
+            literal_rows(wh.spark, [], SCHEMAS[RECON_OVERVIEW]).drop("created_date", "audit_id", "audit_job_id"),
             how="cross",
         )
     # Rules are tagged by their position in the list (reference_id order):
@@ -134,7 +135,7 @@ def overview_counts(wh: Warehouse, rules: list[Rule], use_join: bool = False) ->
             df = apply_rule_join(df, rs[0][1], tables)
         raw.append(side(df, [(i, F.expr(r.filter_query) if r.has_filter else None, r.source_column) for i, r in rs], "raw"))
     stg = [side(tables[name], [(i, None, r.target_column) for i, r in rs], "stg") for name, rs in targets.items()]
-    labels = wh.spark.createDataFrame(
+    labels = literal_rows(wh.spark, 
         [(i, r.reference_id, r.load_phase,
           None if r.source_schema is None or r.source_object is None else f"{r.source_schema}.{r.source_object}",
           r.source_column,
@@ -227,7 +228,7 @@ def lost_rows(wh: Warehouse, rules: list[Rule]) -> DataFrame:
             )
         )
     if not frames:
-        empty = wh.spark.createDataFrame([], SCHEMAS[RECON_DETAIL]).drop("created_date", "audit_id", "audit_job_id")
+        empty = literal_rows(wh.spark, [], SCHEMAS[RECON_DETAIL]).drop("created_date", "audit_id", "audit_job_id")
         return (empty.withColumn("reference_id", F.lit(None).cast("bigint")).withColumn("__rule", F.lit(None).cast("bigint"))
                 .withColumn("__key", F.lit(None).cast("decimal(38,0)")))
     return _union(frames)
@@ -324,7 +325,7 @@ def compared_pairs(wh: Warehouse, rules: list[Rule]) -> DataFrame:
             )
         )
     if not frames:
-        return wh.spark.createDataFrame(
+        return literal_rows(wh.spark, 
             [], "batch_id BIGINT, entity_event_id BIGINT, target_object STRING, reference_id BIGINT, "
                 "target_column STRING, source_value STRING, target_value STRING, differs BOOLEAN"
         )
@@ -375,7 +376,7 @@ def value_mismatch_summary(spark: SparkSession, root: str) -> DataFrame:
     agg = compared_pairs(wh, rules).groupBy("reference_id").agg(
         F.count(F.lit(1)).alias("compared_pairs"), F.count(F.when(F.col("differs"), 1)).alias("mismatches")
     )
-    listed = spark.createDataFrame(
+    listed = literal_rows(spark, 
         [(r.reference_id, r.target_column) for r in rules], "reference_id BIGINT, target_column STRING"
     )
     return listed.join(agg, "reference_id", "left").select(
@@ -523,7 +524,7 @@ def audit_consistency_check(spark: SparkSession, root: str) -> DataFrame:
                 .cast("bigint").alias("extra_target_rows")
             ).select(F.lit(i).cast("bigint").alias("__rule"), "extra_target_rows")
         )
-    extra = _union(extras) if extras else spark.createDataFrame([], "__rule BIGINT, extra_target_rows BIGINT")
+    extra = _union(extras) if extras else literal_rows(spark, [], "__rule BIGINT, extra_target_rows BIGINT")
     return (
         overview.join(detail, "__rule", "left")
         .join(extra, "__rule", "left")
@@ -550,7 +551,7 @@ def publish_audit_report(spark: SparkSession, root: str, report_dir: str | None
     detail_rows = detail_run(wh)
     append_detail(wh, detail_rows)
     marks_first = written.agg(F.min("audit_id")).first()[0]
-    labels = spark.createDataFrame(
+    labels = literal_rows(spark, 
         [(i, r.reference_id, r.target_object, r.filter_query) for i, r in enumerate(rules)],
         "__rule BIGINT, reference_id BIGINT, target_object STRING, filter_query STRING",
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.functions.rows import literal_rows
 from tierline.model import BATCH_EXTRACT
 from tierline.session import HadoopFS
 from tierline.sources.warehouse import Warehouse
@@ -58,7 +59,7 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     empty = HadoopFS(spark).empty_files(f"{base}/batch_id=*/*.json")
     if empty:
-        raw = raw.unionByName(spark.createDataFrame([(p, "") for p in empty], "path STRING, text STRING"))
+        raw = raw.unionByName(literal_rows(spark, [(p, "") for p in empty], "path STRING, text STRING"))
     path = F.col("path")
     # yyyyMMddHHmmssSSSSSS has no separators, which the datetime parser
     # cannot split reliably; the fields are cut out at fixed offsets instead.

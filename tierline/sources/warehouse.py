@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierline.functions.rows import literal_rows
 from tierline.model import CREATED_AT_DEFAULT, SCHEMAS, WIDTHS
 from tierline.session import HadoopFS, new_run_folder
 
@@ -119,7 +120,7 @@ class Warehouse:
         if not paths:
             if schema is None:
                 raise KeyError(f"no table named {name}")
-            return self.spark.createDataFrame([], schema)
+            return literal_rows(self.spark, [], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -183,4 +184,4 @@ class Warehouse:
     def truncate(self, name: str) -> None:
         """Empty a table, so that its marks restart from zero."""
         schema = SCHEMAS[name]
-        self._write(name, self.spark.createDataFrame([], schema), "replace")
+        self._write(name, literal_rows(self.spark, [], schema), "replace")

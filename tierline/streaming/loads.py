@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierline.functions.rows import literal_rows
 from tierline.model import (
     BATCH_EXTRACT,
     ENTITY_EXTRACT,
@@ -56,7 +57,7 @@ def _tagged_rows(wh: Warehouse, table: str, prefix: str) -> DataFrame:
     """Rows of `table` appended by the stream whose tags start with `prefix`."""
     paths = [p for p in wh.paths(table) if f"-{prefix}" in p.rsplit("/", 1)[-1]]
     if not paths:
-        return wh.spark.createDataFrame([], SCHEMAS.get(table))
+        return literal_rows(wh.spark, [], SCHEMAS.get(table))
     return wh.spark.read.schema(SCHEMAS[table]).parquet(*paths)
 
 
@@ -91,7 +92,7 @@ def _start_marks(wh: Warehouse, key: str) -> dict[str, int]:
         row = wh.table(table).first()
         return {"batch_id": int(row["batch_id"]), "entity_event_id": int(row["entity_event_id"])}
     marks = high_water_marks(wh.table(ENTITY_EXTRACT), "batch_id", "entity_event_id")
-    wh.append(table, wh.spark.createDataFrame([(marks["batch_id"], marks["entity_event_id"])],
+    wh.append(table, literal_rows(wh.spark, [(marks["batch_id"], marks["entity_event_id"])],
                                                "batch_id BIGINT, entity_event_id BIGINT"))
     return marks
 
@@ -155,7 +156,7 @@ def summarise_counts(state: DataFrame, targets: list[str]) -> DataFrame:
         side("raw", "keys").alias("raw_records_count"),
         side("stg", "keys").alias("stg_records_count"),
     )
-    listed = state.sparkSession.createDataFrame([(t,) for t in targets], "target_object STRING")
+    listed = literal_rows(state.sparkSession, [(t,) for t in targets], "target_object STRING")
     return listed.join(agg, "target_object", "left").select(
         "target_object",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
@@ -202,7 +203,7 @@ def stream_late_alerts_into(
         wh.append(LATE_ALERTS, late_alerts(batch, before), tag=tag)
         seen = batch.agg(F.max("batch_id").alias("m")).first()["m"]
         highest = max(before, int(seen)) if seen is not None else before
-        wh.append(LATE_STATE, wh.spark.createDataFrame([(highest,)], "highest BIGINT"), tag=tag)
+        wh.append(LATE_STATE, literal_rows(wh.spark, [(highest,)], "highest BIGINT"), tag=tag)
 
     stream = _reader(wh.spark, BATCH_EXTRACT, source, max_files)
     return _run(stream.writeStream.foreachBatch(per_batch), checkpoint, until_done)
