@@ -159,3 +159,20 @@ def test_late_and_non_positive_batches_never_load(spark):
     assert [r["batch_id"] for r in load_new_events(wh).collect()] == [3]
     wh.append(BATCH_EXTRACT, deliveries(spark, [(2, doc(2))]))
     assert load_new_events(wh).count() == 0
+
+
+def test_literal_rows_keep_types_nulls_and_stay_in_the_jvm(spark):
+    from tierline.functions.rows import literal_rows
+
+    df = literal_rows(spark, [(1, "a", True), (None, None, None), (2**40, "", False)],
+                      "n BIGINT, s STRING, b BOOLEAN")
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+        ("n", "bigint"), ("s", "string"), ("b", "boolean")]
+    assert sorted(df.collect(), key=lambda r: (r["n"] is not None, r["n"] or 0)) == [
+        (None, None, None), (1, "a", True), (2**40, "", False)]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan and "Python" not in plan
+
+    empty = literal_rows(spark, [], SCHEMAS[ENTITY_EXTRACT])
+    assert empty.count() == 0
+    assert [f.dataType for f in empty.schema.fields] == [f.dataType for f in SCHEMAS[ENTITY_EXTRACT].fields]
