@@ -67,13 +67,23 @@ def select_key_rules(
 
 
 def collect_rules(rules: DataFrame) -> list[Rule]:
-    """Bring the (small) rule table to the driver, ordered by reference_id."""
+    """Bring the (small) rule table to the driver, ordered by reference_id.
+
+    NULL ids come first, and rules sharing an id are ordered by their other
+    fields (NULLs first), so a rule's position is the same on every run. The
+    table is configuration of a few rows, so it is sorted after the collect
+    rather than by a distributed sort.
+    """
     cols = ["reference_id", "load_phase", "source_schema", "source_object", "source_column",
             "join_query", "filter_query", "target_schema", "target_object", "target_column"]
     present = set(rules.columns)
     sel = [F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in cols]
-    rows = rules.select(*sel).orderBy(F.col("reference_id").asc_nulls_first()).collect()
-    return [Rule(**r.asDict()) for r in rows]
+    rows = [r.asDict() for r in rules.select(*sel).collect()]
+
+    def position(r: dict) -> tuple:
+        return tuple((r[c] is not None, r[c] if r[c] is not None else 0) for c in cols)
+
+    return [Rule(**r) for r in sorted(rows, key=position)]
 
 
 def apply_rule_filter(source: DataFrame, rule: Rule) -> DataFrame:
