@@ -607,22 +607,56 @@ def reconcile_overview_all_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_source_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Per rule: source rows, batches and values it audits after its join and filter."""
+    """Per rule row: source rows, distinct batches and non-NULL values it audits.
+
+    Each rule reads its source table (aliased `src`) through its optional
+    lookup join and then its stored filter. Rules that read the same table
+    through the same join are counted in one pass over it, each filter as a
+    condition, so the run scans each source once however many rules it has.
+    A rule whose source table is unknown reports NULL counts; one whose source
+    column is NULL or absent reports NULL values; a source without `batch_id`
+    reports NULL batches.
+    """
     wh = Warehouse(spark, root)
     rules = collect_rules(wh.table(RECON_RULES))
     tables = rule_tables(wh, rules)
+    groups: dict[tuple, list[tuple[int, Rule]]] = {}
+    for i, r in enumerate(rules):
+        if r.source_object in tables:
+            groups.setdefault((r.source_object, r.join_query if r.has_join else None), []).append((i, r))
     frames = []
-    for r in rules:
-        source = apply_rule_filter(apply_rule_join(tables[r.source_object], r, tables), r)
-        batch = F.count_distinct("batch_id") if "batch_id" in source.columns else F.lit(None)
-        frames.append(
-            source.agg(
-                F.count(F.lit(1)).alias("source_rows"),
-                batch.cast("bigint").alias("source_batches"),
-                F.count(F.col(r.source_column)).alias("source_values"),
-            ).select(F.lit(r.reference_id).cast("bigint").alias("reference_id"), "*")
+    has_values = {}
+    for (name, _), rs in groups.items():
+        source = apply_rule_join(tables[name], rs[0][1], tables).withColumn("__one", F.lit(1))
+        present = {c.lower() for c in source.columns}
+        specs = []
+        for i, r in rs:
+            pred = F.expr(r.filter_query) if r.has_filter else None
+            has_values[i] = r.source_column is not None and r.source_column.lower() in present
+            specs.append((2 * i, pred, "__one"))
+            specs.append((2 * i + 1, pred, r.source_column if has_values[i] else None))
+        frames.append(counts_per_condition(source, specs, "batch_id" if "batch_id" in present else None))
+    labels = literal_rows(
+        spark,
+        [(i, r.reference_id, has_values.get(i, False)) for i, r in enumerate(rules)],
+        "__rule BIGINT, reference_id BIGINT, has_values BOOLEAN",
+    )
+    if not frames:
+        return labels.select(
+            "reference_id", *[F.lit(None).cast("bigint").alias(c) for c in ("source_rows", "source_batches", "source_values")]
         )
-    return _union(frames)
+    is_rows = F.col("id") % 2 == 0
+    per_rule = _union(frames).groupBy(F.floor(F.col("id") / 2).cast("bigint").alias("__rule")).agg(
+        F.max(F.when(is_rows, F.col("key_count"))).alias("source_rows"),
+        F.max(F.when(is_rows, F.col("batch_count"))).alias("source_batches"),
+        F.max(F.when(~is_rows, F.col("key_count"))).alias("source_values"),
+    )
+    return labels.join(per_rule, "__rule", "left").select(
+        "reference_id",
+        F.col("source_rows").cast("bigint").alias("source_rows"),
+        F.col("source_batches").cast("bigint").alias("source_batches"),
+        F.when(F.col("has_values"), F.col("source_values")).cast("bigint").alias("source_values"),
+    )
 
 
 def approx_reconcile_overview(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
