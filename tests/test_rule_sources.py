@@ -1,4 +1,4 @@
-"""The fused per-rule source measurement against one plain count per rule."""
+"""Fused per-rule measurements and audits against one plain computation per rule."""
 
 import os
 from collections import Counter
@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierline.model import RECON_RULES
-from tierline.operators.rules import apply_rule_filter, apply_rule_join, collect_rules
-from tierline.plans.reconcile import rule_source_rows, rule_tables
+from tierline.operators.compare import compare_counts, verdict
+from tierline.operators.rules import RULE_FIELDS, apply_rule_filter, apply_rule_join, collect_rules, group_rules
+from tierline.plans.reconcile import reconcile_overview_all_rules, rule_source_rows, rule_tables
 from tierline.sources.warehouse import Warehouse
 
 
@@ -37,3 +38,26 @@ def test_fused_counts_equal_per_rule_counts(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
     got = Counter(tuple(r) for r in rule_source_rows(spark, root).collect())
     assert got == one_rule_at_a_time(spark, root)
+
+
+def all_rules_one_at_a_time(spark, root):
+    wh = Warehouse(spark, root)
+    rules = collect_rules(group_rules(wh.table(RECON_RULES), RULE_FIELDS + ("join_query",)))
+    tables = rule_tables(wh, rules)
+    out = []
+    for r in rules:
+        counts = compare_counts(apply_rule_filter(tables[r.source_object], r), tables[r.target_object],
+                                r.source_column, r.target_column)
+        out.extend(tuple(x) for x in counts.select(
+            F.lit(r.reference_id).cast("bigint"), "raw_batch_id_count", "stg_batch_id_count",
+            "raw_records_count", "stg_records_count",
+            verdict(F.col("raw_records_count"), F.col("stg_records_count")),
+        ).collect())
+    return Counter(out)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_fused_all_rule_audit_equals_per_rule_audit(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    got = Counter(tuple(r) for r in reconcile_overview_all_rules(spark, root).collect())
+    assert got == all_rules_one_at_a_time(spark, root)

@@ -584,26 +584,26 @@ def reconcile_with_rule_joins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_overview_all_rules(spark: SparkSession, root: str) -> DataFrame:
-    """The count audit for every distinct rule, not only key rules."""
+    """The count audit for every distinct rule, not only key rules.
+
+    Rules are grouped on every field but reference_id (join included, though
+    joins are not applied here). All rules over one table share one pass over
+    it, as in the key-rule overview. A side whose column is NULL counts no
+    values and reports NULL.
+    """
     wh = Warehouse(spark, root)
-    fields = RULE_FIELDS + ("join_query",)
-    rules = collect_rules(group_rules(wh.table(RECON_RULES), fields))
-    tables = rule_tables(wh, rules)
-    frames = []
-    for r in rules:
-        source = apply_rule_filter(tables[r.source_object], r)
-        counts = compare_counts(source, tables[r.target_object], r.source_column, r.target_column)
-        frames.append(
-            counts.select(
-                F.lit(r.reference_id).cast("bigint").alias("reference_id"),
-                "raw_batch_id_count",
-                "stg_batch_id_count",
-                F.col("raw_records_count").alias("raw_values"),
-                F.col("stg_records_count").alias("stg_values"),
-                verdict(F.col("raw_records_count"), F.col("stg_records_count")).alias("values_result"),
-            )
-        )
-    return _union(frames)
+    rules = collect_rules(group_rules(wh.table(RECON_RULES), RULE_FIELDS + ("join_query",)))
+    counts = overview_counts(wh, rules)
+    raw = F.when(F.col("source_column").isNotNull(), F.col("raw_records_count"))
+    stg = F.when(F.col("target_column").isNotNull(), F.col("stg_records_count"))
+    return counts.select(
+        "reference_id",
+        "raw_batch_id_count",
+        "stg_batch_id_count",
+        raw.cast("bigint").alias("raw_values"),
+        stg.cast("bigint").alias("stg_values"),
+        verdict(raw, stg).alias("values_result"),
+    )
 
 
 def rule_source_rows(spark: SparkSession, root: str) -> DataFrame:
