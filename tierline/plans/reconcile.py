@@ -498,6 +498,54 @@ def _detail_per_rule(detail: DataFrame) -> DataFrame:
     )
 
 
+def extra_target_rows(wh: Warehouse, rules: list[Rule]) -> DataFrame:
+    """Per key rule: target rows its detail audit never reports, as (__rule, extra_target_rows).
+
+    These are the non-NULL target keys equal to no filtered source key plus
+    the surplus copies of keys held more than once, which together are the
+    target's non-NULL keys minus its distinct keys that the filtered source
+    also holds. Rules comparing the same columns of the same two tables share
+    one pass: each source row is tagged with the rules whose filter it passes,
+    the distinct (rule, key) pairs meet the target's distinct keys in one semi
+    join, and the matches are counted per rule.
+    """
+    spark = wh.spark
+    tables = rule_tables(wh, rules)
+    groups: dict[tuple, list[int]] = {}
+    for i, r in enumerate(rules):
+        groups.setdefault((r.source_object, r.source_column, r.target_object, r.target_column), []).append(i)
+    frames = []
+    for (src_name, src_col, tgt_name, tgt_col), members in groups.items():
+        passing = F.filter(
+            F.array(*[
+                F.when(F.coalesce(F.expr(rules[i].filter_query), F.lit(False)) if rules[i].has_filter else F.lit(True),
+                       F.lit(i).cast("bigint"))
+                for i in members
+            ]),
+            lambda x: x.isNotNull(),
+        )
+        tagged = (
+            tables[src_name].select(F.col(src_col).alias("k"), F.explode(passing).alias("__rule"))
+            .where(F.col("k").isNotNull())
+            .distinct()
+        )
+        target_keys = tables[tgt_name].select(F.col(tgt_col).alias("k")).where(F.col("k").isNotNull())
+        matched = (
+            tagged.join(target_keys.distinct(), "k", "left_semi")
+            .groupBy("__rule")
+            .agg(F.count(F.lit(1)).alias("__matched"))
+        )
+        total = target_keys.agg(F.count(F.lit(1)).alias("__total"))
+        listed = literal_rows(spark, [(i,) for i in members], "__rule BIGINT")
+        frames.append(
+            listed.crossJoin(total).join(matched, "__rule", "left").select(
+                "__rule",
+                (F.col("__total") - F.coalesce(F.col("__matched"), F.lit(0))).cast("bigint").alias("extra_target_rows"),
+            )
+        )
+    return _union(frames) if frames else literal_rows(spark, [], "__rule BIGINT, extra_target_rows BIGINT")
+
+
 def audit_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     """Does each key rule's record difference equal its number of lost rows?
 
@@ -508,23 +556,7 @@ def audit_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     rules = key_rules(wh)
     overview = overview_counts(wh, rules).select("__rule", "reference_id", "records_audit_difference")
     detail = _detail_per_rule(lost_rows(wh, rules))
-    tables = rule_tables(wh, rules)
-    extras = []
-    for i, r in enumerate(rules):
-        source_keys = (
-            apply_rule_filter(tables[r.source_object], r)
-            .select(F.col(r.source_column).alias("k")).where(F.col("k").isNotNull()).distinct()
-        )
-        target = tables[r.target_object].select(F.col(r.target_column).alias("k")).where(F.col("k").isNotNull())
-        per_key = target.groupBy("k").agg(F.count(F.lit(1)).alias("copies"))
-        flagged = per_key.join(source_keys.withColumn("in_source", F.lit(True)), "k", "left")
-        extras.append(
-            flagged.agg(
-                (F.count(F.when(F.col("in_source").isNull(), 1)) + F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)))
-                .cast("bigint").alias("extra_target_rows")
-            ).select(F.lit(i).cast("bigint").alias("__rule"), "extra_target_rows")
-        )
-    extra = _union(extras) if extras else literal_rows(spark, [], "__rule BIGINT, extra_target_rows BIGINT")
+    extra = extra_target_rows(wh, rules)
     return (
         overview.join(detail, "__rule", "left")
         .join(extra, "__rule", "left")
