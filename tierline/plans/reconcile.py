@@ -692,26 +692,27 @@ def rule_source_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_reconcile_overview(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Monitoring audit: HyperLogLog batch estimates and exact key counts."""
-    wh = Warehouse(spark, root)
-    events = wh.table(ENTITY_EXTRACT)
-    frames = []
-    for spec in STAGE_SPECS:
-        raw = route_by_type(events, spec.entity_type).agg(
-            F.approx_count_distinct("batch_id", rsd).cast("double").alias("raw_batch_id_count"),
-            F.count(KEY_COLUMN).alias("raw_records_count"),
-        )
-        stg = wh.table(spec.table).agg(
-            F.approx_count_distinct("batch_id", rsd).cast("double").alias("stg_batch_id_count"),
-            F.count(KEY_COLUMN).alias("stg_records_count"),
-        )
-        frames.append(
-            raw.crossJoin(stg).select(
-                F.lit(spec.table).alias("target_object"),
-                "raw_batch_id_count", "stg_batch_id_count", "raw_records_count", "stg_records_count",
-            )
+    """Monitoring audit: HyperLogLog batch estimates and exact key counts.
+
+    Both staging audits come from one tagged scan of the raw layer, grouped
+    by target; each group keeps one HyperLogLog sketch per task, and sketches
+    are merged, so no distinct batch ids are shuffled.
+    """
+    source, target = staging_audit_sides(Warehouse(spark, root))
+
+    def side(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy("target_object").agg(
+            F.approx_count_distinct("batch_id", rsd).cast("double").alias(f"{prefix}_batch_id_count"),
+            F.count(KEY_COLUMN).alias(f"{prefix}_records_count"),
         )
-    return _union(frames)
+
+    listed = literal_rows(spark, [(spec.table,) for spec in STAGE_SPECS], "target_object STRING")
+    both = listed.join(side(source, "raw"), "target_object", "left").join(side(target, "stg"), "target_object", "left")
+    return both.select(
+        "target_object",
+        *[F.coalesce(F.col(f"{p}_batch_id_count"), F.lit(0.0)).alias(f"{p}_batch_id_count") for p in ("raw", "stg")],
+        *[F.coalesce(F.col(f"{p}_records_count"), F.lit(0)).cast("bigint").alias(f"{p}_records_count") for p in ("raw", "stg")],
+    )
 
 
 def sampled_value_audit(spark: SparkSession, root: str, fraction: float = 0.2, seed: int = 7) -> DataFrame:
