@@ -8,6 +8,8 @@ the shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -313,25 +315,34 @@ def duplicate_staged_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_staged_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Staged rows with no raw event of the matching type behind them."""
+    """Staged rows with no raw event of the matching type behind them.
+
+    Raw events are reduced once to one row per event id with a flag per
+    staged type (combined map-side); both staging tables, tagged with their
+    table and type, meet that reduction in one left join.
+    """
     wh = Warehouse(spark, root)
     events = wh.table(ENTITY_EXTRACT).select("entity_event_id", "entity_type").where(F.col("entity_event_id").isNotNull())
-    frames = []
-    for spec in STAGE_SPECS:
-        per_id = events.groupBy("entity_event_id").agg(
-            F.max(F.coalesce((F.col("entity_type") == F.lit(spec.entity_type)).cast("int"), F.lit(0))).alias("__exact")
+    per_id = events.groupBy("entity_event_id").agg(*[
+        F.max(F.coalesce((F.col("entity_type") == F.lit(spec.entity_type)).cast("int"), F.lit(0))).alias(f"__exact{i}")
+        for i, spec in enumerate(STAGE_SPECS)
+    ])
+    staged = reduce(lambda a, b: a.unionByName(b), [
+        wh.table(spec.table).select(
+            F.lit(spec.table).alias("target_object"), F.lit(i).alias("__spec"), "batch_id", "entity_event_id"
         )
-        staged = wh.table(spec.table).select("batch_id", "entity_event_id")
-        joined = staged.join(per_id, "entity_event_id", "left")
-        frames.append(
-            joined.where(F.coalesce(F.col("__exact"), F.lit(0)) == 0).select(
-                F.lit(spec.table).alias("target_object"),
-                "batch_id",
-                "entity_event_id",
-                F.when(F.col("__exact").isNotNull(), "wrong_type").otherwise("no_such_event").alias("reason"),
-            )
-        )
-    return frames[0].unionByName(frames[1])
+        for i, spec in enumerate(STAGE_SPECS)
+    ])
+    joined = staged.join(per_id, "entity_event_id", "left")
+    exact = F.lit(None).cast("int")
+    for i in range(len(STAGE_SPECS)):
+        exact = F.when(F.col("__spec") == i, F.col(f"__exact{i}")).otherwise(exact)
+    return joined.where(F.coalesce(exact, F.lit(0)) == 0).select(
+        "target_object",
+        "batch_id",
+        "entity_event_id",
+        F.when(exact.isNotNull(), "wrong_type").otherwise("no_such_event").alias("reason"),
+    )
 
 
 def conflicting_entity_versions(spark: SparkSession, root: str) -> DataFrame:
