@@ -54,6 +54,7 @@ JOBS = {
     "select_key_rules": reconcile.select_key_rules_job,
     "stage_customers": staging.stage_customers,
     "stage_products": staging.stage_products,
+    "staging_backlog": staging.staging_backlog,
     "staging_width_violations": staging.staging_width_violations,
     "top_redelivered_entities": profiles.top_redelivered_entities,
     "trace_entity_lineage": profiles.trace_entity_lineage,

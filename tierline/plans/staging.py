@@ -11,11 +11,14 @@ scan, a filter pushed into the scan, a projection and a write.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions import json as J
+from tierline.functions.rows import literal_rows
 from tierline.model import (
     CUSTOMERS,
     ENTITY_EXTRACT,
@@ -179,6 +182,41 @@ def repair_staging_losses(spark: SparkSession, root: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
+def staging_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per staging table: its batch mark and the raw events of its type waiting above it.
+
+    The next incremental staging run picks up exactly these events, so the
+    backlog shows how far staging lags behind the raw layer. Marks stay lazy
+    (one small aggregate per staging table), and raw events of both types are
+    read in one scan with the type filter pushed to the Parquet reader.
+    """
+    wh = Warehouse(spark, root)
+    listed = literal_rows(
+        spark, [(spec.table, spec.entity_type) for spec in STAGE_SPECS], "target_object STRING, entity_type STRING"
+    )
+    marks = reduce(lambda a, b: a.unionByName(b), [
+        wh.table(spec.table).agg(F.max("batch_id").alias("__m")).select(F.lit(spec.table).alias("target_object"), "__m")
+        for spec in STAGE_SPECS
+    ])
+    marks = listed.join(marks, "target_object", "left").select(
+        "target_object", "entity_type", F.coalesce(F.col("__m"), F.lit(0)).cast("bigint").alias("stg_mark")
+    )
+    events = wh.table(ENTITY_EXTRACT).where(F.col("entity_type").isin([spec.entity_type for spec in STAGE_SPECS]))
+    pending = events.join(F.broadcast(marks), "entity_type").where(F.col("batch_id") > F.col("stg_mark"))
+    per_target = pending.groupBy("target_object").agg(
+        F.count(F.lit(1)).alias("pending_events"),
+        F.count_distinct("batch_id").alias("pending_batches"),
+        F.min("extraction_date").alias("oldest_pending_extraction"),
+    )
+    return marks.join(per_target, "target_object", "left").select(
+        "target_object",
+        "stg_mark",
+        F.coalesce(F.col("pending_events"), F.lit(0)).cast("bigint").alias("pending_events"),
+        F.coalesce(F.col("pending_batches"), F.lit(0)).cast("bigint").alias("pending_batches"),
+        "oldest_pending_extraction",
+    )
+
+
 def extract_entity_fields(spark: SparkSession, root: str) -> DataFrame:
     """The scalar text of every staged JSON member, for every raw event."""
     events = Warehouse(spark, root).table(ENTITY_EXTRACT, spread=True).select("entity_event_id", "entity_type", "entity_json_data")
