@@ -24,8 +24,12 @@ _INTEGER_TEXT = r"^-?[0-9]+$"
 
 
 def is_object(v: Column) -> Column:
-    """True when variant `v` holds a JSON object (NULL-safe: false otherwise)."""
-    return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
+    """True when variant `v` holds a JSON object (NULL-safe: false otherwise).
+
+    Only an object casts to a struct; the empty struct reads no member, so
+    nothing is built per value.
+    """
+    return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
 
 
 def variant_kind(v: Column) -> Column:
