@@ -266,26 +266,34 @@ def unrouted_entity_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_width_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Raw customer and product events whose text exceeds a staged column's width."""
+    """Raw customer and product events whose text exceeds a staged column's width.
+
+    One scan of the raw layer serves every staged type: each body is parsed
+    once for the width-limited members of all types, and only the checks of
+    the row's own type are emitted.
+    """
     events = Warehouse(spark, root).table(ENTITY_EXTRACT, spread=True)
-    frames = []
-    for spec in STAGE_SPECS:
-        limited = [f for f in spec.fields if f.width is not None]
-        texts = J.scalar_texts(F.col("entity_json_data"), [f.member for f in limited])
-        checks = F.array(*[
+    limited = {spec.entity_type: [f for f in spec.fields if f.width is not None] for spec in STAGE_SPECS}
+    limited = {t: fs for t, fs in limited.items() if fs}
+    members = sorted({f.member for fs in limited.values() for f in fs})
+    texts = F.col("__texts")
+    checks = None
+    for entity_type, fields in limited.items():
+        per_type = F.array(*[
             F.struct(
                 F.lit(f.column).alias("target_column"),
                 F.lit(f.width).alias("width"),
                 F.char_length(texts.getField(f.member)).alias("length"),
             )
-            for f in limited
+            for f in fields
         ])
-        frames.append(
-            route_by_type(events, spec.entity_type)
-            .select("entity_event_id", F.inline(checks))
-            .where(F.col("length") > F.col("width"))
-        )
-    return frames[0].unionByName(frames[1])
+        hit = F.col("entity_type") == F.lit(entity_type)
+        checks = F.when(hit, per_type) if checks is None else checks.when(hit, per_type)
+    # The texts are a column of their own, so the generator reads one parse.
+    parsed = events.where(F.col("entity_type").isin(list(limited))).select(
+        "entity_event_id", "entity_type", J.scalar_texts(F.col("entity_json_data"), members).alias("__texts")
+    )
+    return parsed.select("entity_event_id", F.inline(checks)).where(F.col("length") > F.col("width"))
 
 
 def delete_staged_events(
