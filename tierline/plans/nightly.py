@@ -10,7 +10,7 @@ from tierline.model import BATCH_EXTRACT, STAGE_SPECS
 from tierline.operators.compare import verdict
 from tierline.plans.ingest import explode_deliveries, load_new_events
 from tierline.plans.reconcile import OVERVIEW_COLUMNS, append_detail, append_overview, detail_run, overview_run
-from tierline.plans.staging import stage_new_events, type_events
+from tierline.plans.staging import stage_all_new_events, type_events
 from tierline.sources.warehouse import Warehouse
 
 
@@ -63,8 +63,7 @@ def landed_reach_staging(deliveries: DataFrame) -> DataFrame:
 def nightly_run(wh: Warehouse) -> DataFrame:
     """Load, stage both tables, then audit both ways; each step appends before the next."""
     load_new_events(wh)
-    for spec in STAGE_SPECS:
-        stage_new_events(wh, spec)
+    stage_all_new_events(wh)
     overview = append_overview(wh, overview_run(wh))
     append_detail(wh, detail_run(wh))
     return overview.select(*OVERVIEW_COLUMNS)

@@ -108,6 +108,26 @@ def stage_new_events(wh: Warehouse, spec: StageSpec) -> tuple[DataFrame, DataFra
     return stage_rows(wh, spec, stageable(wh.table(ENTITY_EXTRACT, spread=True), spec, mark))
 
 
+def stage_all_new_events(wh: Warehouse) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Stage every staged type above its own table's mark, reading the raw layer once.
+
+    One scan selects the events of every type above that type's mark (the
+    filter reaches the Parquet reader); the selection is kept on the
+    executors (memory, then disk) while each table types its share and writes
+    its staged and quarantined rows. Returns {table: (staged, quarantined)}.
+    """
+    marks = {spec.table: high_water_marks(wh.table(spec.table), "batch_id")["batch_id"] for spec in STAGE_SPECS}
+    wanted = None
+    for spec in STAGE_SPECS:
+        one = (F.col("entity_type") == F.lit(spec.entity_type)) & (F.col("batch_id") > F.lit(marks[spec.table]))
+        wanted = one if wanted is None else wanted | one
+    events = wh.table(ENTITY_EXTRACT, spread=True).where(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {spec.table: stage_rows(wh, spec, route_by_type(events, spec.entity_type)) for spec in STAGE_SPECS}
+    finally:
+        events.unpersist()
+
+
 def staging_report(results: dict[str, tuple[DataFrame, DataFrame]], with_batches: bool = False) -> DataFrame:
     """Rows staged and quarantined per staging table, from the written rows."""
     frames = []
@@ -152,17 +172,15 @@ def stage_products(spark: SparkSession, root: str) -> DataFrame:
 def stage_entities(spark: SparkSession, root: str) -> DataFrame:
     """Stage customers and products in one job; report staged and quarantined rows."""
     wh = Warehouse(spark, root)
-    return staging_report({spec.table: stage_new_events(wh, spec) for spec in STAGE_SPECS})
+    return staging_report(stage_all_new_events(wh))
 
 
 def full_refresh_staging(spark: SparkSession, root: str) -> DataFrame:
     """Empty both staging tables and restage them from every raw event."""
     wh = Warehouse(spark, root)
-    results = {}
     for spec in STAGE_SPECS:
         wh.truncate(spec.table)
-        results[spec.table] = stage_new_events(wh, spec)
-    return staging_report(results, with_batches=True)
+    return staging_report(stage_all_new_events(wh), with_batches=True)
 
 
 def repair_staging_losses(spark: SparkSession, root: str) -> DataFrame:
