@@ -145,15 +145,6 @@ def staging_report(results: dict[str, tuple[DataFrame, DataFrame]], with_batches
     return out.select(*cols)
 
 
-def missing_staged_events(wh: Warehouse, spec: StageSpec) -> DataFrame:
-    """Events of the spec's type at or below its mark whose id is in no staged row."""
-    staged = wh.table(spec.table)
-    mark = high_water_marks(staged, "batch_id")["batch_id"]
-    events = route_by_type(wh.table(ENTITY_EXTRACT), spec.entity_type).where(F.col("batch_id") <= F.lit(mark))
-    keys = staged.select(F.col("entity_event_id").alias("__k")).where(F.col("__k").isNotNull()).distinct()
-    return events.join(keys, F.col("entity_event_id") == F.col("__k"), "left_anti")
-
-
 # -- jobs over a folder of tables -------------------------------------------
 
 
@@ -183,21 +174,53 @@ def full_refresh_staging(spark: SparkSession, root: str) -> DataFrame:
     return staging_report(stage_all_new_events(wh), with_batches=True)
 
 
+def all_missing_staged_events(wh: Warehouse) -> DataFrame:
+    """Events of every staged type at or below its table's mark whose id that table lacks.
+
+    Adds `__table`, the staging table an event belongs to. One scan of the
+    raw layer serves every type, and one anti join on (table, event id)
+    against the distinct keys of all staging tables finds the missing ones.
+    """
+    marks = {spec.table: high_water_marks(wh.table(spec.table), "batch_id")["batch_id"] for spec in STAGE_SPECS}
+    route = None
+    wanted = None
+    for spec in STAGE_SPECS:
+        hit = F.col("entity_type") == F.lit(spec.entity_type)
+        route = F.when(hit, F.lit(spec.table)) if route is None else route.when(hit, F.lit(spec.table))
+        one = hit & (F.col("batch_id") <= F.lit(marks[spec.table]))
+        wanted = one if wanted is None else wanted | one
+    events = wh.table(ENTITY_EXTRACT).where(wanted).withColumn("__table", route)
+    keys = reduce(lambda a, b: a.unionByName(b), [
+        wh.table(spec.table).select(F.lit(spec.table).alias("__kt"), F.col("entity_event_id").alias("__k"))
+        for spec in STAGE_SPECS
+    ]).where(F.col("__k").isNotNull()).distinct()
+    on = (F.col("__table") == F.col("__kt")) & (F.col("entity_event_id") == F.col("__k"))
+    return events.join(keys, on, "left_anti")
+
+
 def repair_staging_losses(spark: SparkSession, root: str) -> DataFrame:
-    """Restage events at or below each staging mark that are missing from staging."""
+    """Restage events at or below each staging mark that are missing from staging.
+
+    The missing events of all tables are found in one pass and kept on the
+    executors while each table types and appends its share.
+    """
     wh = Warehouse(spark, root)
+    missing = all_missing_staged_events(wh).persist(StorageLevel.MEMORY_AND_DISK)
     frames = []
-    for spec in STAGE_SPECS:
-        staged, _ = stage_rows(wh, spec, missing_staged_events(wh, spec))
-        frames.append(
-            staged.select(
-                F.lit(spec.table).alias("target_object"),
-                "batch_id",
-                "entity_event_id",
-                F.col(spec.id_column).alias("entity_id"),
+    try:
+        for spec in STAGE_SPECS:
+            staged, _ = stage_rows(wh, spec, missing.where(F.col("__table") == F.lit(spec.table)).drop("__table"))
+            frames.append(
+                staged.select(
+                    F.lit(spec.table).alias("target_object"),
+                    "batch_id",
+                    "entity_event_id",
+                    F.col(spec.id_column).alias("entity_id"),
+                )
             )
-        )
-    return frames[0].unionByName(frames[1])
+    finally:
+        missing.unpersist()
+    return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def staging_backlog(spark: SparkSession, root: str) -> DataFrame:
