@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.functions import json as J
 from tierline.functions.rows import literal_rows
 from tierline.model import BATCH_EXTRACT, STAGE_SPECS
 from tierline.operators.compare import verdict
 from tierline.plans.ingest import explode_deliveries, load_new_events
 from tierline.plans.reconcile import OVERVIEW_COLUMNS, append_detail, append_overview, detail_run, overview_run
-from tierline.plans.staging import stage_all_new_events, type_events
+from tierline.plans.staging import stage_all_new_events, staging_problems
 from tierline.sources.warehouse import Warehouse
 
 
@@ -25,14 +26,19 @@ def landed_reach_staging(deliveries: DataFrame) -> DataFrame:
     Expand of the rows.
     """
     elements = explode_deliveries(deliveries.where(F.col("batch_id") > 0), require_valid_id=True)
-    frames = []
+    # Each element is judged for its own type in one projection, so every
+    # payload is parsed once whatever the number of staged types.
+    members = sorted({f.member for spec in STAGE_SPECS for f in spec.fields})
+    texts = elements.where(F.col("entity_type").isin([spec.entity_type for spec in STAGE_SPECS])).select(
+        "batch_id", "entity_type", J.scalar_texts(F.col("entity_json_data"), members).alias("__texts")
+    )
+    target = ok = None
     for spec in STAGE_SPECS:
-        typed = type_events(
-            elements.where(F.col("entity_type") == spec.entity_type).withColumn("entity_event_id", F.lit(0).cast("bigint")),
-            spec,
-        )
-        frames.append(typed.select(F.lit(spec.table).alias("target_object"), "batch_id", F.col("reason").isNull().alias("ok")))
-    rows = frames[0].unionByName(frames[1])
+        hit = F.col("entity_type") == F.lit(spec.entity_type)
+        passes = staging_problems(spec, F.col("__texts")).isNull()
+        target = F.when(hit, F.lit(spec.table)) if target is None else target.when(hit, F.lit(spec.table))
+        ok = F.when(hit, passes) if ok is None else ok.when(hit, passes)
+    rows = texts.select(target.alias("target_object"), "batch_id", ok.alias("ok"))
     per_batch = rows.groupBy("target_object", "batch_id").agg(
         F.count(F.lit(1)).alias("raw_n"), F.count(F.when(F.col("ok"), 1)).alias("stg_n")
     )

@@ -42,6 +42,24 @@ def extract_fields(events: DataFrame, members=STAGED_MEMBERS) -> DataFrame:
     )
 
 
+def staging_problems(spec: StageSpec, texts: Column) -> Column:
+    """The first reason a row cannot be staged for `spec`, or NULL.
+
+    `texts` is a struct of scalar member texts holding at least the spec's
+    members, as built by `scalar_texts`.
+    """
+    problems: list[Column] = []
+    for f in spec.fields:
+        text = texts.getField(f.member)
+        if f.integer:
+            problems.append(F.when(J.int_error(text).isNotNull(), F.concat(F.lit(f"{f.column} "), J.int_error(text))))
+        if f.width is not None:
+            problems.append(
+                F.when(F.char_length(text) > f.width, F.lit(f"{f.column} over {f.width} characters"))
+            )
+    return F.coalesce(*problems) if problems else F.lit(None).cast("string")
+
+
 def type_events(events: DataFrame, spec: StageSpec) -> DataFrame:
     """Typed staging columns plus `reason` (NULL when the row may be staged)."""
     texts = J.scalar_texts(F.col("entity_json_data"), [f.member for f in spec.fields])
@@ -50,20 +68,14 @@ def type_events(events: DataFrame, spec: StageSpec) -> DataFrame:
         F.col("entity_event_id"),
         F.col("entity_id").alias(spec.id_column),
     ]
-    problems: list[Column] = []
     for f in spec.fields:
         text = F.col("__texts").getField(f.member)
         if f.integer:
             cols.append(J.strict_int(text).alias(f.column))
             cols.append(text.alias(f"__{f.column}_text"))
-            problems.append(F.when(J.int_error(text).isNotNull(), F.concat(F.lit(f"{f.column} "), J.int_error(text))))
         else:
             cols.append(text.alias(f.column))
-        if f.width is not None:
-            problems.append(
-                F.when(F.char_length(text) > f.width, F.lit(f"{f.column} over {f.width} characters"))
-            )
-    reason = F.coalesce(*problems) if problems else F.lit(None).cast("string")
+    reason = staging_problems(spec, F.col("__texts"))
     return events.withColumn("__texts", texts).select(*cols, reason.alias("reason"))
 
 
