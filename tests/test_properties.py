@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tierline.model import BATCH_EXTRACT, ENTITY_EXTRACT
+from tierline.model import ENTITY_EXTRACT
 from tierline.operators.numbering import assign_ids
 from tierline.plans.ingest import load_in_instalments, load_new_events
 from tierline.sources.warehouse import Warehouse

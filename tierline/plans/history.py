@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.model import RECON_DETAIL, RECON_OVERVIEW, MISSING_IN_TARGET, STG_CUSTOMERS, STG_PRODUCTS
-from tierline.operators.numbering import assign_ids
 from tierline.operators.sequence import with_previous
 from tierline.sources.warehouse import Warehouse
 

@@ -23,7 +23,6 @@ from tierline.model import (
     STAGE_SPECS,
     STG_CUSTOMERS,
 )
-from tierline.operators.routing import route_by_type
 from tierline.plans.ingest import explode_deliveries, with_validation
 from tierline.plans.staging import extract_fields
 from tierline.sources.warehouse import Warehouse
