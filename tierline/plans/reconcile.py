@@ -135,7 +135,8 @@ def overview_counts(wh: Warehouse, rules: list[Rule], use_join: bool = False) ->
             df = apply_rule_join(df, rs[0][1], tables)
         raw.append(side(df, [(i, F.expr(r.filter_query) if r.has_filter else None, r.source_column) for i, r in rs], "raw"))
     stg = [side(tables[name], [(i, None, r.target_column) for i, r in rs], "stg") for name, rs in targets.items()]
-    labels = literal_rows(wh.spark, 
+    labels = literal_rows(
+        wh.spark,
         [(i, r.reference_id, r.load_phase,
           None if r.source_schema is None or r.source_object is None else f"{r.source_schema}.{r.source_object}",
           r.source_column,
@@ -325,7 +326,8 @@ def compared_pairs(wh: Warehouse, rules: list[Rule]) -> DataFrame:
             )
         )
     if not frames:
-        return literal_rows(wh.spark, 
+        return literal_rows(
+            wh.spark,
             [], "batch_id BIGINT, entity_event_id BIGINT, target_object STRING, reference_id BIGINT, "
                 "target_column STRING, source_value STRING, target_value STRING, differs BOOLEAN"
         )
@@ -376,7 +378,8 @@ def value_mismatch_summary(spark: SparkSession, root: str) -> DataFrame:
     agg = compared_pairs(wh, rules).groupBy("reference_id").agg(
         F.count(F.lit(1)).alias("compared_pairs"), F.count(F.when(F.col("differs"), 1)).alias("mismatches")
     )
-    listed = literal_rows(spark, 
+    listed = literal_rows(
+        spark,
         [(r.reference_id, r.target_column) for r in rules], "reference_id BIGINT, target_column STRING"
     )
     return listed.join(agg, "reference_id", "left").select(
@@ -573,8 +576,9 @@ def audit_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 def publish_audit_report(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
     """Audit both ways, append both runs to history, and publish a per-rule report as CSV.
 
-    The report goes to `report_dir` (default: a folder in the run's work
-    folder) as one CSV file with a header.
+    The report goes to `report_dir` (default: a fresh folder in the run's
+    work folder) as one CSV file with a header; an existing folder is never
+    overwritten. The report holds one row per key rule, so one file is small.
     """
     wh = Warehouse(spark, root)
     rules = key_rules(wh)
@@ -583,7 +587,8 @@ def publish_audit_report(spark: SparkSession, root: str, report_dir: str | None
     detail_rows = detail_run(wh)
     append_detail(wh, detail_rows)
     marks_first = written.agg(F.min("audit_id")).first()[0]
-    labels = literal_rows(spark, 
+    labels = literal_rows(
+        spark,
         [(i, r.reference_id, r.target_object, r.filter_query) for i, r in enumerate(rules)],
         "__rule BIGINT, reference_id BIGINT, target_object STRING, filter_query STRING",
     )
@@ -603,7 +608,7 @@ def publish_audit_report(spark: SparkSession, root: str, report_dir: str | None
         )
     )
     out = report_dir or f"{wh.work}/audit_report"
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
+    report.coalesce(1).write.mode("errorifexists").option("header", True).csv(out)
     return spark.read.schema(report.schema).option("header", True).csv(out)
 
 
