@@ -17,7 +17,7 @@ Repeated rows are encoded like any other row.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,9 +33,9 @@ LANE_BYTES = 128
 #: Pieces merged in one array.
 LANES = 16_384
 #: Texts whose new pieces are merged together.
-TOGETHER = 500
-#: Words, and as many pieces, whose ids a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+TOGETHER = 300
+#: Words whose ids a worker remembers before it starts afresh.
+REMEMBERED = 250_000
 
 NONE = np.int32(2**31 - 1)
 
@@ -46,6 +46,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines) if token}
 
 
+def tokens_by_rank(ranks: dict[bytes, int]) -> list[bytes]:
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def decode(ids: bytes, tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+
 class PairTree:
     """Segment trees over byte positions, one for each row; `root` is the leftmost pair of lowest rank."""
 
@@ -71,14 +82,12 @@ class PairTree:
 
 
 class Encoder:
-    """Encodes and decodes with one vocabulary; holds the worker's memory of words."""
+    """Encodes with one vocabulary; holds the worker's memory of words."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
+        self.lengths = np.array([len(t) for t in tokens_by_rank(ranks)])
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self.pair_rank = {
             (ranks[token[:cut]] << 32) | ranks[token[cut:]]: rank
@@ -89,7 +98,6 @@ class Encoder:
         self.pair_keys = np.array(sorted(self.pair_rank), dtype=np.int64)
         self.pair_values = np.array([self.pair_rank[k] for k in self.pair_keys.tolist()], dtype=np.int64)
         self.words: dict[str, bytes | None] = {}
-        self.pieces: dict[str, bytes] = {}
 
     # merging -----------------------------------------------------------------
 
@@ -172,61 +180,59 @@ class Encoder:
                 put(before[at], pair(before[at]))
         return np.array([t for t in token if t >= 0], dtype="<u4").tobytes()
 
-    def _learn_pieces(self, pieces: Iterable[str]) -> None:
+    def merged(self, pieces: set[str]) -> dict[str, bytes]:
+        """Ids of each piece."""
+        ids: dict[str, bytes] = {}
         lanes: dict[int, list[str]] = {}
         for piece in pieces:
             raw = piece.encode()
             if (whole := self.ranks.get(raw)) is not None:
-                self.pieces[piece] = whole.to_bytes(4, "little")
+                ids[piece] = whole.to_bytes(4, "little")
             elif len(raw) > LANE_BYTES:
-                self.pieces[piece] = self.merge_long(raw)
+                ids[piece] = self.merge_long(raw)
             else:
                 lanes.setdefault(max(2, 1 << (len(raw) - 1).bit_length()), []).append(piece)
         for width, group in lanes.items():
             for i in range(0, len(group), LANES):
                 part = group[i:i + LANES]
-                self.pieces.update(zip(part, self.merge_side_by_side([p.encode() for p in part], width), strict=True))
+                ids.update(zip(part, self.merge_side_by_side([p.encode() for p in part], width), strict=True))
+        return ids
 
     # texts -------------------------------------------------------------------
 
-    def _learn_words(self, words: set[str], pieces: list[str]) -> None:
-        """Pieces, and words between single spaces; None marks those whose white space touches the space before or after."""
-        cut = {w: None if not w or w[0].isspace() or w[-1].isspace() else self.split(" " + w) for w in words}
-        self._learn_pieces({*pieces, *(p for parts in cut.values() if parts for p in parts)}.difference(self.pieces))
-        for word, parts in cut.items():
-            self.words[word] = None if parts is None else b"".join([self.pieces[p] for p in parts])
-
     def encode_pieces(self, text: str) -> bytes:
         """Ids of a text by the split pattern alone."""
         parts = self.split(text)
-        self._learn_pieces(set(parts).difference(self.pieces))
-        return b"".join([self.pieces[p] for p in parts])
+        return b"".join(map(self.merged(set(parts)).__getitem__, parts))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit integers.
 
         The pattern never joins characters across a single space that stands
         between two non-spaces, except that the space opens the next piece. So
-        such words are looked up whole; a text with other runs of white space
-        goes through the pattern.
+        such words are looked up whole (None marks words whose own white space
+        touches the space before or after); a text with other runs of white
+        space goes through the pattern.
         """
         out = []
         for i in range(0, len(texts), TOGETHER):
             self.words = {} if len(self.words) > REMEMBERED else self.words
-            self.pieces = {} if len(self.pieces) > REMEMBERED else self.pieces
             cut = [text.split(" ") for text in texts[i:i + TOGETHER]]
-            self._learn_words(set().union(*cut).difference(self.words), [p for c in cut for p in self.split(c[0])])
-            for text, (first, *rest) in zip(texts[i:i + TOGETHER], cut, strict=True):
+            firsts = [self.split(words[0]) for words in cut]
+            new = {
+                w: None if not w or w[0].isspace() or w[-1].isspace() else self.split(" " + w)
+                for w in set().union(*cut).difference(self.words)
+            }
+            ids_of = self.merged({p for parts in (*firsts, *new.values()) if parts for p in parts})
+            self.words.update((w, None if parts is None else b"".join([ids_of[p] for p in parts])) for w, parts in new.items())
+            for text, first, (start, *rest) in zip(texts[i:i + TOGETHER], firsts, cut, strict=True):
                 ids = [*map(self.words.__getitem__, rest)]
-                if None in ids or first[-1:].isspace() or (rest and not first):
+                if None in ids or start[-1:].isspace() or (rest and not start):
                     out.append(self.encode_pieces(text))
                 else:
-                    out.append(self.encode_pieces(first) + b"".join(ids))
+                    out.append(b"".join([*map(ids_of.__getitem__, first), *ids]))
         return out
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
-
 
 _encoders: dict[int, Encoder] = {}
 
@@ -259,9 +265,9 @@ def decode_column(ids: Column, vocabulary) -> Column:
     """The bytes that binary token ids stand for; null ids count as none."""
 
     @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = shared_encoder(vocabulary)
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokens = tokens_by_rank(vocabulary.value)
         for rows in batches:
-            yield pd.Series([encoder.decode(b"" if r is None else bytes(r)) for r in rows], dtype=object)
+            yield pd.Series([decode(b"" if r is None else bytes(r), tokens) for r in rows], dtype=object)
 
-    return decode(ids)
+    return run(ids)

@@ -55,7 +55,6 @@ def section_tokens(text: Column, vocabulary, ends: str = LINES, rule: str = "fir
     @F.pandas_udf("array<struct<start: int, stop: int, n_tokens: int>>")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = shared_encoder(vocabulary)
-        lengths = np.array([len(t) for t in encoder.tokens])
         boundary = re.compile(ends)
         for texts in batches:
             texts = ["" if t is None else t for t in texts]
@@ -65,7 +64,7 @@ def section_tokens(text: Column, vocabulary, ends: str = LINES, rule: str = "fir
                 stops = stops if stops and stops[-1] == len(text) else [*stops, len(text)]
                 starts = [0, *stops[:-1]]
                 sizes = stops if text.isascii() else np.cumsum([len(text[a:b].encode("utf-8", "replace")) for a, b in zip(starts, stops, strict=True)])
-                tokens = attributed(np.cumsum(lengths[np.frombuffer(ids, dtype="<u4")]), np.asarray(sizes), rule)
+                tokens = attributed(np.cumsum(encoder.lengths[np.frombuffer(ids, dtype="<u4")]), np.asarray(sizes), rule)
                 out.append([{"start": a, "stop": b, "n_tokens": n} for a, b, n in zip(starts, stops, tokens.tolist(), strict=True)])
             yield pd.Series(out)
 
