@@ -55,10 +55,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document (little-endian unsigned 32-bit), their number, and whether they decode to the text."""
     words = queries.vocabulary(spark)
-    ids = docs.select("doc_id", "lang", "source", "text", bpe.encode_column(F.col("text"), words).alias("token_ids"))
-    exact = bpe.decode_column(F.col("token_ids"), words) == F.coalesce("text", F.lit("")).cast("binary")
-    return ids.select(
-        "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", exact.alias("round_trip"))
+    coded = docs.select("doc_id", "lang", "source", "text", bpe.round_trip_column(F.col("text"), words).alias("r"))
+    return coded.select(
+        "doc_id", "lang", "source", (F.octet_length("r.ids") / 4).cast("long").alias("n_tokens"), F.col("r.ids").alias("token_ids"),
+        (F.col("r.bytes") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

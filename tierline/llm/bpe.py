@@ -25,6 +25,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierline.llm.shared import few
+
 #: How the rank files cut a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -255,19 +257,32 @@ def encode_column(text: Column, vocabulary) -> Column:
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = shared_encoder(vocabulary)
-        for texts in batches:
+        for texts in few(batches):
             yield pd.Series(encoder.encode(["" if t is None else t for t in texts]), dtype=object)
 
     return encode(text)
 
 
+def round_trip_column(text: Column, vocabulary) -> Column:
+    """Struct of the token `ids` (as from `encode_column`) and the `bytes` that they decode to, in one pass."""
+
+    @F.pandas_udf("ids binary, bytes binary")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, tokens = shared_encoder(vocabulary), tokens_by_rank(vocabulary.value)
+        for texts in few(batches):
+            ids = encoder.encode(["" if t is None else t for t in texts])
+            yield pd.DataFrame({"ids": ids, "bytes": [decode(i, tokens) for i in ids]})
+
+    return run(text)
+
+
 def decode_column(ids: Column, vocabulary) -> Column:
     """The bytes that binary token ids stand for; null ids count as none."""
 
     @F.pandas_udf("binary")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokens = tokens_by_rank(vocabulary.value)
-        for rows in batches:
+        for rows in few(batches):
             yield pd.Series([decode(b"" if r is None else bytes(r), tokens) for r in rows], dtype=object)
 
     return run(ids)

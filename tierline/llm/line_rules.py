@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierline.llm.shared import WordHashes, mixed
+from tierline.llm.shared import WordHashes, few, mixed
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -197,7 +197,7 @@ def quality_rules(text: Column) -> Column:
     @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, content_share double")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for texts in batches:
+        for texts in few(batches):
             yield pd.DataFrame([judged("" if t is None else t, model, hashes) for t in texts], columns=FIELDS)
 
     return run(text)

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.shared import WordHashes, mixed, shingles, stored
+from tierline.llm.shared import WordHashes, few, mixed, shingles, stored
 from tierline.session import new_run_folder
 
 #: Texts alike by 0.8 share no band with a chance of (1 - 0.8 ** ROWS) ** BANDS, 5 in 100 million.
@@ -98,7 +98,7 @@ def describe(text: Column, words: int) -> Column:
     @F.pandas_udf("n_shingles long, same binary, bands array<long>, planes array<long>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for texts in batches:
+        for texts in few(batches):
             yield described(texts, words, hashes)
 
     return run(text)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.labelled import fit_in_one_task
+from tierline.llm.shared import few
 
 #: Weights, the last of which is the base rate's.
 BUCKETS = 1 << 18
@@ -96,7 +97,7 @@ def quality_score(text: Column, weights) -> Column:
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hashes = WordHashes()
-        for texts in batches:
+        for texts in few(batches):
             yield pd.Series(score(["" if t is None else t for t in texts], weights.value, hashes))
 
     return scored(text)

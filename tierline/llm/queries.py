@@ -40,9 +40,8 @@ def vocabulary(spark: SparkSession):
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes and decodes every document; returns token counts and digests of both results."""
     words = vocabulary(spark)
-    encoded = table(spark, folder, "documents").select("doc_id", bpe.encode_column(F.col("text"), words).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode_column(F.col("ids"), words).alias("bytes"))
-    return decoded.select(
+    coded = table(spark, folder, "documents").select("doc_id", bpe.round_trip_column(F.col("text"), words).alias("r")).select("doc_id", "r.*")
+    return coded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"),
     )

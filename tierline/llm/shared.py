@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 
@@ -15,6 +18,13 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{folder}/{name}")
 
 
+def few(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Series]:
+    """The same values in smaller batches, so that results of long texts leave the worker sooner."""
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.iloc[i:i + rows]
+
+
 class WordHashes(dict):
     """64-bit hashes of words (bytes, lower-cased A-Z) that a worker has seen."""
 

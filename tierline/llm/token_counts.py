@@ -25,6 +25,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tierline.llm.bpe import shared_encoder
+from tierline.llm.shared import few
 
 #: A section ends after each line break.
 LINES = r"\n"
@@ -56,7 +57,7 @@ def section_tokens(text: Column, vocabulary, ends: str = LINES, rule: str = "fir
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = shared_encoder(vocabulary)
         boundary = re.compile(ends)
-        for texts in batches:
+        for texts in few(batches):
             texts = ["" if t is None else t for t in texts]
             out = []
             for text, ids in zip(texts, encoder.encode(texts), strict=True):

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.labelled import fit_in_one_task
+from tierline.llm.shared import few
 
 BITS = 20
 BUCKETS = 1 << BITS
@@ -132,7 +133,7 @@ def toxicity(text: Column, weights, offensive: float = 0.5) -> Column:
     @F.pandas_udf("score double, offending array<struct<start: int, stop: int, score: double>>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for texts in batches:
+        for texts in few(batches):
             rows = []
             for text in ("" if t is None else t for t in texts):
                 whole, each, starts = score(text, weights.value, hashes)
