@@ -9,9 +9,10 @@ candidates. Nothing is decided by signatures alone: a link counts only after
 both full shingle sets were compared.
 
 Large groups never become all their pairs. Texts with equal sets count as one.
-In each bucket the texts are held against one member, its hub; union-find joins
-what is confirmed; and only texts that are still apart from others in a bucket
-are compared with those others.
+In each bucket one member, drawn by hash, is the hub, and a text is compared with
+the most alike of its buckets' hubs; union-find joins what is confirmed; and
+only texts that are still apart from others in a bucket are compared with those
+others.
 
 Defined results: a null or empty text has no shingles and is linked with
 nothing. Rows that share an id count as one document. Rows without an id are
@@ -36,7 +37,9 @@ BANDS, ROWS = 32, 4
 SLOTS = BANDS * ROWS
 #: Bits kept of every slot, for a cheap estimate before two texts are compared.
 PLANES = 4
-#: Members of a hub that one group of the comparison holds.
+#: Hubs, the most alike of those a text meets in its buckets, that it is compared with at first.
+HUBS = 3
+#: Texts of each side that meet in one part of a comparison.
 TOGETHER = 500
 #: Shingles whose signatures are built at once.
 AT_ONCE = 200_000
@@ -113,37 +116,56 @@ def alike_slots(a: str, b: str) -> Column:
     )
 
 
-def confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (`node`, `hub`) whose full shingle sets are alike by at least `percent`.
+def dealt_in_blocks(asking: DataFrame, asked: DataFrame) -> DataFrame:
+    """Both sides of each `block`, cut so that every asking text meets every asked one in some part of about TOGETHER of each.
 
-    Members of a hub are dealt into groups of about TOGETHER, each of which
-    gets the hub's text, so a hub of many texts is many groups.
+    Both have the columns `block`, `doc_id` and `root`. Asking texts get `role` 0, asked ones 1.
     """
-    groups = pairs.groupBy("hub").agg(F.ceil(F.count("*") / TOGETHER).cast("int").alias("groups"))
-    hubs = groups.select(F.col("hub").alias("doc_id"), "hub", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("part"), F.lit(0).alias("role"))
-    members = pairs.join(groups, "hub").select(F.col("node").alias("doc_id"), "hub", F.pmod(F.xxhash64("node"), F.col("groups")).cast("int").alias("part"), F.lit(1).alias("role"))
-    texts = hubs.union(members).join(documents.select("doc_id", "text"), "doc_id")
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("block").agg(F.ceil(F.count("*") / TOGETHER).cast("int").alias(name))
 
+    sizes = parts(asking, "rows").join(parts(asked, "columns"), "block")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+    a = asking.join(sizes, "block").select("block", "doc_id", "root", own("rows").alias("row"), every("columns").alias("column"), F.lit(0).alias("role"))
+    b = asked.join(sizes, "block").select("block", "doc_id", "root", every("rows").alias("row"), own("columns").alias("column"), F.lit(1).alias("role"))
+    return a.union(b)
+
+
+def links(blocks: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (`node`, `root`) of asked and asking texts whose full shingle sets are alike by at least `percent`.
+
+    Texts of one root are linked already and not compared; an asked text gives one link to each other root.
+    """
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, at, sets = WordHashes(), None, []
+        hashes, at, asking, index = WordHashes(), None, [], None
         for rows in batches:
             found = []
-            for doc, hub, part, role, text in rows[["doc_id", "hub", "part", "role", "text"]].itertuples(index=False):
+            for block, row, column, role, doc, root, text in rows[["block", "row", "column", "role", "doc_id", "root", "text"]].itertuples(index=False):
                 own = np.unique(shingles(text, words, hashes))
-                if (hub, part) != at:
-                    at, sets = (hub, part), []
+                if (block, row, column) != at:
+                    at, asking, index = (block, row, column), [], None
                 if role == 0:
-                    sets.append(own)
+                    asking.append((doc, root, own))
                     continue
-                for other in sets:
-                    both = len(np.intersect1d(own, other, assume_unique=True))
-                    if both and 100 * both >= percent * (len(own) + len(other) - both):
-                        found.append((doc, hub))
-                        break
-            yield pd.DataFrame(found, columns=["node", "hub"]).astype("int64")
-
-    dealt = texts.repartition("hub", "part").sortWithinPartitions("hub", "part", "role")
-    return dealt.mapInPandas(compare, "node long, hub long")
+                if not asking:
+                    continue
+                if index is None:
+                    ids, roots = (np.array([a[k] for a in asking]) for k in (0, 1))
+                    sizes = np.array([len(a[2]) for a in asking])
+                    held = np.concatenate([a[2] for a in asking])
+                    order = np.argsort(held, kind="stable")
+                    index = held[order], np.repeat(np.arange(len(asking)), sizes)[order]
+                first, last = (np.searchsorted(index[0], own, side) for side in ("left", "right"))
+                count = last - first
+                hits = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                both = np.bincount(index[1][hits], minlength=len(asking))
+                alike = np.flatnonzero((both > 0) & (100 * both >= percent * (len(own) + sizes - both)) & (roots != root))
+                found.extend((doc, other) for other in ids[alike[np.unique(roots[alike], return_index=True)[1]]].tolist())
+            yield pd.DataFrame([(max(p), min(p)) for p in found], columns=["node", "root"]).astype("int64")
+
+    dealt = blocks.join(texts.select("doc_id", "text"), "doc_id").repartition("block", "row", "column")
+    return dealt.sortWithinPartitions("block", "row", "column", "role").mapInPandas(compare, "node long, root long")
 
 
 def united(edges: DataFrame) -> DataFrame:
@@ -177,23 +199,23 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
     the smallest of them, from above and from below in turn, until each node
     has one link, to a node without one.
     """
-    links, turn = stored(united(edges), folder, "links-0"), 0
+    found, turn = stored(united(edges), folder, "links-0"), 0
     while True:
         turn += 1
-        both = links.union(links.select("root", "node"))
+        both = found.union(found.select("root", "node"))
         least = both.groupBy("node").agg(F.min("root").alias("low")).withColumn("low", F.least("node", "low"))
         above = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
         low = above.groupBy("node").agg(F.min("root").alias("low"))
         below = above.join(low, "node")
-        links = stored(
+        found = stored(
             below.select("node", F.col("low").alias("root"))
             .union(below.select(F.col("root").alias("node"), F.col("low").alias("root")))
             .where("node > root").distinct(),
             folder, f"links-{turn}",
         )
-        loose = links.join(links.select(F.col("node").alias("root")).distinct(), "root", "left_semi").limit(1).count()
-        if not loose and links.count() == links.select("node").distinct().count():
-            return links
+        loose = found.join(found.select(F.col("node").alias("root")).distinct(), "root", "left_semi").limit(1).count()
+        if not loose and found.count() == found.select("node").distinct().count():
+            return found
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -211,34 +233,33 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
     kinds = stored(kinds, folder, "kinds")
     spread = kinds.select("node", F.explode("bands").alias("bucket"))
-    shared = stored(spread.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("bucket", "hub"), folder, "buckets")
+    drawn = F.min_by("node", F.xxhash64("node", "bucket"))
+    shared = spread.groupBy("bucket").agg(drawn.alias("hub"), F.min("node").alias("least"), F.max("node").alias("most"))
+    shared = stored(shared.where("least < most").select("bucket", "hub"), folder, "buckets")
     spread = stored(spread.join(shared, "bucket"), folder, "candidates")
-    best = (
-        spread.where("node > hub").groupBy("node", "hub").count()
-        .groupBy("node").agg(F.max(F.struct("count", -F.col("hub"))).alias("best"))
-        .select("node", (-F.col("best.col2")).alias("hub"))
+    texts = stored(documents.join(spread.select(F.col("node").alias("doc_id")).distinct().hint("merge"), "doc_id"), folder, "texts")
+    planes = kinds.select("node", "planes")
+    met = (
+        spread.where("node != hub").select("node", "hub").distinct()
+        .join(planes.withColumnRenamed("planes", "a"), "node")
+        .join(planes.select(F.col("node").alias("hub"), F.col("planes").alias("b")), "hub")
+        .groupBy("node").agg(F.sort_array(F.collect_list(F.struct(alike_slots("a", "b").alias("alike"), "hub")), asc=False).alias("hubs"))
     )
-    edges = stored(confirmed(stored(best, folder, "pairs"), documents, words, percent), folder, "edges")
-    roots = components(edges.select("node", F.col("hub").alias("root")), f"{folder}/first")
+    best = stored(met.select("node", F.explode(F.slice("hubs", 1, HUBS)).alias("h")).select("node", "h.hub"), folder, "pairs")
+    hubs = best.select(F.col("hub").alias("block"), F.col("hub").alias("doc_id"), F.col("hub").alias("root")).distinct()
+    members = best.select(F.col("hub").alias("block"), F.col("node").alias("doc_id"), F.col("node").alias("root"))
+    edges = stored(links(dealt_in_blocks(hubs, members), texts, words, percent), folder, "edges")
+    roots = components(edges, f"{folder}/first")
 
-    # Whoever is still apart from others of a bucket is held against those others.
+    # Whoever is still apart from the main group of a bucket is compared with all that such buckets hold.
     labelled = spread.select("node", "bucket").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     main = labelled.groupBy("bucket", "root").count().groupBy("bucket").agg(
         F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("roots")
-    ).where("roots > 1").select("bucket", F.col("main.root").alias("main"))
-    mixed_buckets = stored(labelled.join(main, "bucket").join(kinds.select("node", "planes"), "node"), folder, "apart")
-    a, b = mixed_buckets.where("root != main").alias("a"), mixed_buckets.alias("b")
-    expected = percent / 100 + (1 - percent / 100) / 2**PLANES
-    least = SLOTS * expected - 5 * (SLOTS * expected * (1 - expected)) ** 0.5
-    rest = (
-        a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.root") != F.col("b.root"))
-               & ((F.col("b.root") == F.col("b.main")) | (F.col("a.node") > F.col("b.node")))
-               & (alike_slots("a.planes", "b.planes") >= least))
-        .select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("hub")).distinct()
-    )
-    more = stored(confirmed(stored(rest, folder, "rest"), documents, words, percent), folder, "more-edges")
+    ).where("roots > 1").select("bucket", F.col("main.root").alias("block"))
+    apart = stored(labelled.join(main, "bucket").select("block", F.col("node").alias("doc_id"), "root").distinct(), folder, "apart")
+    more = stored(links(dealt_in_blocks(apart.where("root != block"), apart), texts, words, percent), folder, "more-edges")
     if more.limit(1).count():
-        roots = components(roots.union(more.select("node", F.col("hub").alias("root"))), f"{folder}/second")
+        roots = components(roots.union(more), f"{folder}/second")
     groups = kinds.select("same", "node").join(roots, "node", "left").select("same", F.coalesce("root", "node").alias("component_id"))
     return own.select("doc_id", "n_shingles", "same").join(groups, "same", "left").select(
         "doc_id", "n_shingles",
