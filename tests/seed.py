@@ -1,68 +1,53 @@
-"""A small hand-made delivery history and rule set used by several tests.
+"""A small equipment shop's deliveries and audit rules, made up for the tests.
 
-The names, prices and ids are made up for the tests.
+Batch 10 has one event of each kind. Batch 20 reprices the lantern. Batch 35
+repeats a customer and ends both staging tables, so losing its customers lowers
+only the customer mark.
 """
 
 import datetime as dt
 import json
 
-CUSTOMER = "customer"
-PRODUCT = "product"
+BATCH_IDS = (10, 20, 35)
 
-# (batch_id, [(entity_id, type, values) in array order])
-BATCHES = [
-    (1, [(1001, CUSTOMER, ("Alice", "Brown", "F")), (1005, CUSTOMER, ("Ethan", "Wong", "M")),
-         (2001, PRODUCT, ("apple", 2)), (2002, PRODUCT, ("banana", 1))]),
-    (2, [(1002, CUSTOMER, ("Bob", "Smith", "M")), (2003, PRODUCT, ("orange", 3)),
-         (2001, PRODUCT, ("apple", 2)), (2004, PRODUCT, ("peach", 4))]),
-    (3, [(1003, CUSTOMER, ("Cathy", "Lee", "F")), (1006, CUSTOMER, ("Nathan", "Chan", "M")),
-         (2002, PRODUCT, ("banana", 1))]),
-    (4, [(1004, CUSTOMER, ("David", "Chen", "M")), (2001, PRODUCT, ("apple", 2)),
-         (2002, PRODUCT, ("banana", 1)), (2005, PRODUCT, ("grape", 5)),
-         (2003, PRODUCT, ("orange", 3)), (2004, PRODUCT, ("peach", 4))]),
-]
 
-# Expected event id per (batch_id, entity_id): ordered by batch, then entity id.
-EXPECTED_EVENT_IDS = {
-    (1, 1001): 1, (1, 1005): 2, (1, 2001): 3, (1, 2002): 4,
-    (2, 1002): 5, (2, 2001): 6, (2, 2003): 7, (2, 2004): 8,
-    (3, 1003): 9, (3, 1006): 10, (3, 2002): 11,
-    (4, 1004): 12, (4, 2001): 13, (4, 2002): 14, (4, 2003): 15, (4, 2004): 16, (4, 2005): 17,
-}
+def customer(entity_id, first, last, gender):
+    return {"entity_id": entity_id, "entity_type": "customer",
+            "entity": {"first_name": first, "last_name": last, "gender": gender}}
+
+
+def product(entity_id, name, price):
+    return {"entity_id": entity_id, "entity_type": "product", "entity": {"product_name": name, "unit_price": price}}
 
 
-def element(entity_id, etype, values):
-    if etype == CUSTOMER:
-        body = {"first_name": values[0], "last_name": values[1], "gender": values[2]}
-    else:
-        body = {"product_name": values[0], "unit_price": values[1]}
-    return {"entity_id": entity_id, "entity_type": etype, "entity": body}
+ELEMENTS = {
+    10: [product(71, "storm lantern", 48), customer(12, "Ida", "Moreau", "F")],
+    20: [product(72, "hemp rope", 9), customer(14, "Noor", "Haddad", "F"), product(71, "storm lantern", 52),
+         customer(13, "Tomas", "Vega", "M")],
+    35: [customer(15, "Jun", "Park", "M"), product(73, "camp kettle", 31), customer(12, "Ida", "Moreau", "F")],
+}
+
+# Ids run by batch, then by entity id, not by array position.
+EVENT_IDS = {
+    (10, 12): 1, (10, 71): 2,
+    (20, 13): 3, (20, 14): 4, (20, 71): 5, (20, 72): 6,
+    (35, 12): 7, (35, 15): 8, (35, 73): 9,
+}
 
 
-def delivery_rows(batch_ids=(1, 2, 3, 4)):
-    rows = []
-    for bid, elements in BATCHES:
-        if bid in batch_ids:
-            doc = {"batch_id": bid, "batch_data": [element(*e) for e in elements]}
-            rows.append((bid, dt.datetime(2025, 7, 7, 10, 0, bid), json.dumps(doc)))
-    return rows
+def delivery_rows(batch_ids=BATCH_IDS):
+    return [(b, dt.datetime(2026, 3, b % 28 + 1), json.dumps({"batch_id": b, "batch_data": ELEMENTS[b]})) for b in batch_ids]
 
 
 def rules():
-    """Ten rules: five per staging table, key rules 2 (products) and 7 (customers)."""
-    out = []
-    specs = [
-        ("batch_id", "stg_products", "batch_id", "product"),
-        ("entity_event_id", "stg_products", "entity_event_id", "product"),
-        ("entity_id", "stg_products", "product_id", "product"),
-        ("entity_json_data", "stg_products", "product_name", "product"),
-        ("entity_json_data", "stg_products", "unit_price", "product"),
-        ("batch_id", "stg_customers", "batch_id", "customer"),
-        ("entity_event_id", "stg_customers", "entity_event_id", "customer"),
-        ("entity_id", "stg_customers", "customer_id", "customer"),
-        ("entity_json_data", "stg_customers", "fname", "customer"),
-        ("entity_json_data", "stg_customers", "lname", "customer"),
+    """Two key rules, the first entered twice, and a value rule that key audits must leave alone."""
+    def rule(reference_id, kind, source_column, target_column):
+        return (reference_id, "nightly", "raw", "entity_extract", source_column, None, f"entity_type = '{kind}'",
+                "stg", f"stg_{kind}s", target_column)
+
+    return [
+        rule(5, "customer", "entity_event_id", "entity_event_id"),
+        rule(6, "product", "entity_event_id", "entity_event_id"),
+        rule(9, "customer", "entity_event_id", "entity_event_id"),
+        rule(11, "customer", "entity_json_data", "lname"),
     ]
-    for i, (scol, tobj, tcol, etype) in enumerate(specs, start=1):
-        out.append((i, "RAW to STG", "raw", "entity_extract", scol, None, f"entity_type = '{etype}'", "stg", tobj, tcol))
-    return out

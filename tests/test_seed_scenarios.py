@@ -17,7 +17,7 @@ from tierline.plans.staging import stage_new_events
 from tierline.sources.warehouse import Warehouse
 
 
-def fresh(spark, batch_ids=(1, 2, 3, 4)):
+def fresh(spark, batch_ids=seed.BATCH_IDS):
     wh = Warehouse(spark, None, tempfile.mkdtemp(prefix="seed-"))
     landed = spark.createDataFrame(seed.delivery_rows(batch_ids), "id INT, sent TIMESTAMP_NTZ, doc STRING")
     land_batches(wh, landed, "id", "sent", "doc")
@@ -53,76 +53,60 @@ def loaded(spark):
 
 
 def test_event_ids_follow_batch_then_entity_id(spark):
-    wh = fresh(spark)
-    rows = load_new_events(wh).collect()
-    assert {(r["batch_id"], r["entity_id"]): r["entity_event_id"] for r in rows} == seed.EXPECTED_EVENT_IDS
+    rows = load_new_events(fresh(spark)).collect()
+    assert {(r["batch_id"], r["entity_id"]): r["entity_event_id"] for r in rows} == seed.EVENT_IDS
 
 
 def test_incremental_load_and_rerun(spark):
-    wh = fresh(spark, batch_ids=(1, 2, 3))
-    first = load_new_events(wh).collect()
-    assert sorted(r["entity_event_id"] for r in first) == list(range(1, 12))
-    wh.append(BATCH_EXTRACT, spark.createDataFrame(seed.delivery_rows((4,)), SCHEMAS[BATCH_EXTRACT]))
-    second = load_new_events(wh).collect()
-    assert sorted(r["entity_event_id"] for r in second) == list(range(12, 18))
+    wh = fresh(spark, batch_ids=(10, 20))
+    assert sorted(r["entity_event_id"] for r in load_new_events(wh).collect()) == [1, 2, 3, 4, 5, 6]
+    wh.append(BATCH_EXTRACT, spark.createDataFrame(seed.delivery_rows((35,)), SCHEMAS[BATCH_EXTRACT]))
+    assert sorted(r["entity_event_id"] for r in load_new_events(wh).collect()) == [7, 8, 9]
     assert load_new_events(wh).count() == 0
 
 
 def test_clean_load_audits_match(loaded):
-    assert loaded.table(STG_CUSTOMERS).count() == 6
-    assert loaded.table(STG_PRODUCTS).count() == 11
     ov = overview(loaded)
-    assert counts(ov["stg.stg_products"]) == (4, 4, "Match", 0, 11, 11, "Match", 0)
-    assert counts(ov["stg.stg_customers"]) == (4, 4, "Match", 0, 6, 6, "Match", 0)
+    assert counts(ov["stg.stg_customers"]) == (3, 3, "Match", 0, 5, 5, "Match", 0)
+    assert counts(ov["stg.stg_products"]) == (3, 3, "Match", 0, 4, 4, "Match", 0)
     assert detail_run(loaded).count() == 0
 
 
-def test_losses_are_counted_and_listed(loaded):
-    delete_events(loaded, STG_CUSTOMERS, [12])
-    delete_events(loaded, STG_PRODUCTS, [17])
-    ov = overview(loaded)
-    assert counts(ov["stg.stg_products"]) == (4, 4, "Match", 0, 11, 10, "Mismatch", 1)
-    assert counts(ov["stg.stg_customers"]) == (4, 3, "Mismatch", 1, 6, 5, "Mismatch", 1)
-    detail = append_detail(loaded, detail_run(loaded)).orderBy("audit_id").collect()
-    got = [(r["audit_id"], r["audit_job_id"], r["load_phase"], r["batch_id"], r["source_object"], r["source_column"],
-            r["source_value"], r["target_object"], r["target_column"], r["target_value"], r["audit_result"]) for r in detail]
-    assert got == [
-        (1, 1, "RAW to STG", 4, "entity_extract", "entity_event_id", "17", "stg_products", "entity_event_id", None,
-         "Missing in target table"),
-        (2, 1, "RAW to STG", 4, "entity_extract", "entity_event_id", "12", "stg_customers", "entity_event_id", None,
-         "Missing in target table"),
+@pytest.fixture
+def lossy(loaded):
+    """The customers of the last batch and one repriced product are gone."""
+    delete_events(loaded, STG_CUSTOMERS, [7, 8])
+    delete_events(loaded, STG_PRODUCTS, [5])
+    return loaded
+
+
+def test_losses_are_counted_and_listed(lossy):
+    ov = overview(lossy)
+    assert counts(ov["stg.stg_customers"]) == (3, 2, "Mismatch", 1, 5, 3, "Mismatch", 2)
+    assert counts(ov["stg.stg_products"]) == (3, 3, "Match", 0, 4, 3, "Mismatch", 1)
+    detail = append_detail(lossy, detail_run(lossy)).orderBy("audit_id").collect()
+    assert [(r["audit_id"], r["audit_job_id"], r["batch_id"], r["source_value"], r["target_object"]) for r in detail] == [
+        (1, 1, 35, "7", STG_CUSTOMERS), (2, 1, 35, "8", STG_CUSTOMERS), (3, 1, 20, "5", STG_PRODUCTS),
     ]
+    assert {(r["load_phase"], r["source_object"], r["source_column"], r["target_column"], r["target_value"], r["audit_result"])
+            for r in detail} == {("nightly", ENTITY_EXTRACT, "entity_event_id", "entity_event_id", None, "Missing in target table")}
     # A second overview run continues the ids with the next job id.
-    second = append_overview(loaded, overview_run(loaded)).collect()
+    second = append_overview(lossy, overview_run(lossy)).collect()
     assert sorted((r["audit_id"], r["audit_job_id"]) for r in second) == [(3, 2), (4, 2)]
 
 
-def test_restage_repairs_only_below_fallen_mark(loaded):
-    delete_events(loaded, STG_CUSTOMERS, [12])
-    delete_events(loaded, STG_PRODUCTS, [17])
-    stage_all(loaded)
-    ov = overview(loaded)
-    assert counts(ov["stg.stg_products"]) == (4, 4, "Match", 0, 11, 10, "Mismatch", 1)
-    assert counts(ov["stg.stg_customers"]) == (4, 4, "Match", 0, 6, 6, "Match", 0)
-
-
-def test_delete_from_middle_batch(loaded):
-    delete_events(loaded, STG_CUSTOMERS, [10])
-    ov = overview(loaded)
-    assert counts(ov["stg.stg_customers"]) == (4, 4, "Match", 0, 6, 5, "Mismatch", 1)
-    rows = detail_run(loaded).collect()
-    assert [(r["batch_id"], r["source_value"]) for r in rows] == [(3, "10")]
+def test_restage_repairs_only_below_fallen_mark(lossy):
+    stage_all(lossy)
+    ov = overview(lossy)
+    assert counts(ov["stg.stg_customers"]) == (3, 3, "Match", 0, 5, 5, "Match", 0)
+    assert counts(ov["stg.stg_products"]) == (3, 3, "Match", 0, 4, 3, "Mismatch", 1)
 
 
-def test_full_refresh_restores_clean_state(loaded):
-    delete_events(loaded, STG_CUSTOMERS, [12])
-    delete_events(loaded, STG_PRODUCTS, [17])
+def test_full_refresh_restores_clean_state(lossy):
     for table in (STG_CUSTOMERS, STG_PRODUCTS):
-        loaded.truncate(table)
-    stage_all(loaded)
-    ov = overview(loaded)
-    assert counts(ov["stg.stg_products"])[4:] == (11, 11, "Match", 0)
-    assert counts(ov["stg.stg_customers"])[4:] == (6, 6, "Match", 0)
+        lossy.truncate(table)
+    stage_all(lossy)
+    assert {counts(r)[4:] for r in overview(lossy).values()} == {(5, 5, "Match", 0), (4, 4, "Match", 0)}
 
 
 def test_entity_extract_keeps_declared_schema(loaded):

@@ -22,6 +22,18 @@ BAD_ELEMENT = "bad_element"
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
+# A number outside strings, after whatever comes before it.
+_NUMBER = r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+# Marks numbers that were made strings, where they must become numbers again; no character of any text.
+_MARK = "\ufdd0"
+# Any option keeps the optimizer from parsing once for every field that is read.
+_ONE_PARSE = {"mode": "PERMISSIVE"}
+
+
+def _numbers_as_strings(json_text: Column, mark: str = "") -> Column:
+    """The JSON text with its numbers quoted, so that `from_json` returns their digits unchanged."""
+    return F.regexp_replace(json_text, F.lit(_NUMBER), F.lit(f'$1"{mark}$2{mark}"'))
+
 
 def is_object(v: Column) -> Column:
     """True when variant `v` holds a JSON object (NULL-safe: false otherwise).
@@ -52,10 +64,11 @@ def variant_kind(v: Column) -> Column:
 def parse_delivery(json_text: Column) -> Column:
     """The delivery document as a variant; NULL when it is not one JSON value.
 
-    `try_parse_json` accepts trailing text after a complete value, so a
-    document must also end with its closing brace to count as one object.
+    `try_parse_json` accepts trailing text after a complete value, so the text
+    must also be the only element when it is put into an array.
     """
-    return F.when(json_text.rlike(r"\}\s*$"), F.try_parse_json(json_text))
+    alone = F.json_array_length(F.concat(F.lit("["), json_text, F.lit("]"))) == 1
+    return F.when(alone, F.try_parse_json(json_text))
 
 
 def delivery_reason(batch_id: Column, json_text: Column, doc: Column) -> Column:
@@ -110,19 +123,20 @@ def delivery_elements(json_text: Column, doc: Column) -> Column:
     """
     kinds = F.coalesce(F.try_variant_get(doc, "$.batch_data", "array<variant>"), F.array())
     texts = F.coalesce(
-        F.from_json(json_text, ELEMENT_TEXT_SCHEMA).getField("batch_data"), F.array()
+        F.from_json(_numbers_as_strings(json_text, _MARK), ELEMENT_TEXT_SCHEMA, _ONE_PARSE).getField("batch_data"), F.array()
     )
     zipped = F.arrays_zip(kinds.alias("k"), texts.alias("t"))
 
     def element(z: Column) -> Column:
         k = z.getField("k")
         t = z.getField("t")
-        id_text = t.getField("entity_id")
+        id_text = F.replace(t.getField("entity_id"), F.lit(_MARK), F.lit(""))
+        body = F.replace(F.replace(t.getField("entity"), F.lit(f'"{_MARK}'), F.lit("")), F.lit(f'{_MARK}"'), F.lit(""))
         type_kind = F.schema_of_variant(F.variant_get(k, "$.entity_type", "variant"))
         return F.struct(
             F.when(id_text.rlike(_INTEGER_TEXT), id_text.try_cast("bigint")).alias("entity_id"),
             F.when(type_kind == "STRING", t.getField("entity_type")).alias("entity_type"),
-            F.when(is_object(F.variant_get(k, "$.entity", "variant")), t.getField("entity")).alias(
+            F.when(is_object(F.variant_get(k, "$.entity", "variant")), body).alias(
                 "entity_json_data"
             ),
         )
@@ -139,7 +153,7 @@ def scalar_texts(body: Column, members: tuple[str, ...] | list[str]) -> Column:
     against the variant parse, so most rows are parsed once.
     """
     schema = "struct<" + ", ".join(f"`{m}`: string" for m in members) + ">"
-    texts = F.from_json(body, schema)
+    texts = F.from_json(_numbers_as_strings(body), schema, _ONE_PARSE)
     fields = []
     for m in members:
         t = texts.getField(m)

@@ -20,6 +20,8 @@ from tierline.sources.warehouse import Warehouse
 ANOMALY_SCORE = 3.5
 # Scale that makes the median absolute deviation comparable to a standard deviation.
 MAD_SCALE = 0.6745
+# Stands for the month of deliveries without an extraction date, which form groups of their own.
+NO_MONTH = "DATE '0001-01-01'"
 
 
 def _robust_scores(df: DataFrame, keys: list[str], value: str, prefix: str) -> DataFrame:
@@ -59,7 +61,7 @@ def volume_anomalies(deliveries: DataFrame) -> DataFrame:
         "batch_id",
         "extraction_date",
         F.coalesce(source, F.lit("unknown")).alias("source_system"),
-        F.trunc(F.to_date("extraction_date"), "month").alias("period"),
+        F.expr(f"coalesce(trunc(to_date(extraction_date), 'month'), {NO_MONTH})").alias("period"),
         types.alias("__types"),
     ).select(
         "batch_id", "extraction_date", "source_system", "period",
@@ -72,7 +74,7 @@ def volume_anomalies(deliveries: DataFrame) -> DataFrame:
     flag_size = F.coalesce(F.abs(F.col("size_score")) > ANOMALY_SCORE, F.col("size_score").isNull())
     flag_mix = F.coalesce(F.abs(F.col("mix_score")) > ANOMALY_SCORE, F.col("mix_score").isNull())
     return scored.select(
-        "batch_id", "extraction_date", "source_system", "period",
+        "batch_id", "extraction_date", "source_system", F.expr(f"nullif(period, {NO_MONTH})").alias("period"),
         F.col("elements").cast("bigint").alias("elements"),
         F.round("customer_share", 4).alias("customer_share"),
         F.col("size_median").alias("expected_elements"),

@@ -282,21 +282,21 @@ def compared_pairs(wh: Warehouse, rules: list[Rule]) -> DataFrame:
     comparisons become an array of structs that is inlined after the join, so
     a table pair is joined once however many columns are compared.
     """
-    groups: dict[tuple, list[Rule]] = {}
-    for r in rules:
+    groups: dict[tuple, list[tuple[int, Rule]]] = {}
+    for i, r in enumerate(rules):
         if r.target_object is None or r.source_column is None:
             continue
-        groups.setdefault((r.source_object, r.filter_query if r.has_filter else None, r.target_object), []).append(r)
+        groups.setdefault((r.source_object, r.filter_query if r.has_filter else None, r.target_object), []).append((i, r))
     frames = []
     source_all = wh.table(ENTITY_EXTRACT)
     for (src_name, _, tgt_name), rs in groups.items():
         target = wh.table(tgt_name)
-        source = apply_rule_filter(source_all, rs[0]).alias("s")
+        source = apply_rule_filter(source_all, rs[0][1]).alias("s")
         members = sorted({f.member for spec in STAGE_SPECS for f in spec.fields})
         source = source.withColumn("__texts", J.scalar_texts(F.col("entity_json_data"), members)).alias("s")
         pairs = source.join(target.alias("t"), F.col(f"s.{KEY_COLUMN}") == F.col(f"t.{KEY_COLUMN}"))
         checks = []
-        for r in rs:
+        for i, r in rs:
             if r.target_column not in target.columns:
                 continue
             sv = _source_value(r, F.col("s.__texts"))
@@ -305,9 +305,11 @@ def compared_pairs(wh: Warehouse, rules: list[Rule]) -> DataFrame:
             s_text, s_val, ok = sv
             t_col = F.col(f"t.{r.target_column}")
             t_type = target.schema[r.target_column].dataType
-            differs = ~ok | ~s_val.cast(t_type).eqNullSafe(t_col)
+            typed = s_val.try_cast(t_type)
+            differs = ~ok | (s_val.isNotNull() & typed.isNull()) | ~typed.eqNullSafe(t_col)
             checks.append(
                 F.struct(
+                    F.lit(i).alias("rule"),
                     F.lit(r.reference_id).cast("bigint").alias("reference_id"),
                     F.lit(r.target_column).alias("target_column"),
                     s_text.cast("string").alias("source_value"),
@@ -328,7 +330,7 @@ def compared_pairs(wh: Warehouse, rules: list[Rule]) -> DataFrame:
     if not frames:
         return literal_rows(
             wh.spark,
-            [], "batch_id BIGINT, entity_event_id BIGINT, target_object STRING, reference_id BIGINT, "
+            [], "batch_id BIGINT, entity_event_id BIGINT, target_object STRING, rule INT, reference_id BIGINT, "
                 "target_column STRING, source_value STRING, target_value STRING, differs BOOLEAN"
         )
     return _union(frames)
@@ -375,14 +377,14 @@ def value_mismatch_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per value rule: pairs compared, pairs that differ, and their ratio."""
     wh = Warehouse(spark, root)
     rules = value_rules(wh)
-    agg = compared_pairs(wh, rules).groupBy("reference_id").agg(
+    agg = compared_pairs(wh, rules).groupBy("rule").agg(
         F.count(F.lit(1)).alias("compared_pairs"), F.count(F.when(F.col("differs"), 1)).alias("mismatches")
     )
     listed = literal_rows(
         spark,
-        [(r.reference_id, r.target_column) for r in rules], "reference_id BIGINT, target_column STRING"
+        [(i, r.reference_id, r.target_column) for i, r in enumerate(rules)], "rule INT, reference_id BIGINT, target_column STRING"
     )
-    return listed.join(agg, "reference_id", "left").select(
+    return listed.join(agg, "rule", "left").select(
         "reference_id",
         "target_column",
         F.coalesce("compared_pairs", F.lit(0)).cast("bigint").alias("compared_pairs"),
@@ -608,8 +610,10 @@ def publish_audit_report(spark: SparkSession, root: str, report_dir: str | None
         )
     )
     out = report_dir or f"{wh.work}/audit_report"
-    report.coalesce(1).write.mode("errorifexists").option("header", True).csv(out)
-    return spark.read.schema(report.schema).option("header", True).csv(out)
+    # Filters are SQL text: their outer spaces and line breaks must survive.
+    verbatim = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+    report.coalesce(1).write.mode("errorifexists").options(**verbatim).csv(out)
+    return spark.read.schema(report.schema).options(**verbatim, multiLine=True).csv(out)
 
 
 def reconcile_with_rule_joins(spark: SparkSession, root: str) -> DataFrame:

@@ -74,14 +74,6 @@ class HadoopFS:
         found = fs.globStatus(p) or []
         return sorted(s.getPath().toString() for s in found if s.isFile() and s.getLen() == 0)
 
-    def mkdirs(self, path: str) -> None:
+    def is_folder(self, path: str) -> bool:
         fs, p = self._resolve(path)
-        fs.mkdirs(p)
-
-    def write_text(self, path: str, data: bytes) -> None:
-        fs, p = self._resolve(path)
-        out = fs.create(p, True)
-        try:
-            out.write(bytearray(data))
-        finally:
-            out.close()
+        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

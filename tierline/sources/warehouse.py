@@ -95,7 +95,7 @@ class Warehouse:
         return ([base] if base else []) + segments
 
     def exists(self, name: str) -> bool:
-        return bool(self.paths(name)) or bool(self._fs.list_dirs(f"{self.work}/{name}"))
+        return bool(self.paths(name))
 
     def schema(self, name: str) -> StructType:
         if name in SCHEMAS:

@@ -29,15 +29,15 @@ from tierline.operators.incremental import above_mark, high_water_marks
 from tierline.operators.sequence import max_before
 from tierline.plans.ingest import load_deliveries
 from tierline.plans.staging import stage_rows, stageable
-from tierline.session import new_run_folder
+from tierline.session import HadoopFS, new_run_folder
 from tierline.sources.warehouse import Warehouse
 
 def _reader(spark: SparkSession, table: str, path: str, max_files: int | None):
-    """A file-source stream over a folder, or over one table file inside a folder."""
+    """A file-source stream over a table: a folder of part files, or one file among those of other tables."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet"):
+    if not HadoopFS(spark).is_folder(path):
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -62,7 +62,7 @@ def _tagged_rows(wh: Warehouse, table: str, prefix: str) -> DataFrame:
 
 
 def stream_entity_events_into(
-    wh: Warehouse, source: str, checkpoint: str, max_files: int | None = 1, until_done: bool = True,
+    wh: Warehouse, source: str, checkpoint: str, max_files: int | None = None, until_done: bool = True,
     label: str = "events",
 ) -> StreamingQuery:
     """Flatten deliveries landing under `source` into entity_extract, each exactly once.
@@ -97,12 +97,21 @@ def _start_marks(wh: Warehouse, key: str) -> dict[str, int]:
     return marks
 
 
+def _kept_marks(wh: Warehouse, key: str, tables: list[str]) -> dict[str, int]:
+    """Batch marks of the tables when a stream first started, kept for restarts."""
+    kept = f"stream_marks_{key}"
+    if not wh.exists(kept):
+        marks = [(t, high_water_marks(wh.table(t), "batch_id")["batch_id"]) for t in tables]
+        wh.append(kept, literal_rows(wh.spark, marks, "table_name STRING, batch_id BIGINT"))
+    return {r["table_name"]: r["batch_id"] for r in wh.table(kept).collect()}
+
+
 def stream_stage_into(
-    wh: Warehouse, source: str, checkpoint: str, max_files: int | None = 1, until_done: bool = True,
+    wh: Warehouse, source: str, checkpoint: str, max_files: int | None = None, until_done: bool = True,
     label: str = "stage",
 ) -> StreamingQuery:
     """Stage customer and product events as they reach the raw layer, each once."""
-    marks = {spec.table: high_water_marks(wh.table(spec.table), "batch_id")["batch_id"] for spec in STAGE_SPECS}
+    marks = _kept_marks(wh, f"{label}-start", [spec.table for spec in STAGE_SPECS])
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         tag = f"{label}{epoch:09d}"
@@ -114,7 +123,7 @@ def stream_stage_into(
 
 
 def stream_counts_into(
-    wh: Warehouse, sources: dict[str, str], checkpoint: str, max_files: int | None = 1, until_done: bool = True,
+    wh: Warehouse, sources: dict[str, str], checkpoint: str, max_files: int | None = None, until_done: bool = True,
 ) -> StreamingQuery:
     """Running key-rule counts per staging table while both sides stream in.
 
@@ -183,14 +192,14 @@ def late_alerts(batch: DataFrame, highest_before: int) -> DataFrame:
 
 
 def stream_late_alerts_into(
-    wh: Warehouse, source: str, checkpoint: str, max_files: int | None = 1, until_done: bool = True,
+    wh: Warehouse, source: str, checkpoint: str, max_files: int | None = None, until_done: bool = True,
 ) -> StreamingQuery:
     """Alert on deliveries landing with a batch id no higher than one already seen.
 
     Files are expected to land in extraction-time order. The running maximum
     batch id is the stream's only state: one number, stored per micro-batch.
     """
-    start = high_water_marks(wh.table(ENTITY_EXTRACT), "batch_id")["batch_id"]
+    start = _kept_marks(wh, "late-start", [ENTITY_EXTRACT])[ENTITY_EXTRACT]
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         tag = f"late{epoch:09d}"
@@ -201,7 +210,7 @@ def stream_late_alerts_into(
             row = wh.table(LATE_STATE).agg(F.max("highest").alias("h")).first()
             before = max(start, int(row["h"])) if row["h"] is not None else start
         wh.append(LATE_ALERTS, late_alerts(batch, before), tag=tag)
-        seen = batch.agg(F.max("batch_id").alias("m")).first()["m"]
+        seen = batch.where("extraction_date IS NOT NULL").agg(F.max("batch_id").alias("m")).first()["m"]
         highest = max(before, int(seen)) if seen is not None else before
         wh.append(LATE_STATE, literal_rows(wh.spark, [(highest,)], "highest BIGINT"), tag=tag)
 
