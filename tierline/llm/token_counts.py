@@ -69,4 +69,5 @@ def section_tokens(text: Column, vocabulary, ends: str = LINES, rule: str = "fir
                 out.append([{"start": a, "stop": b, "n_tokens": n} for a, b, n in zip(starts, stops, tokens.tolist(), strict=True)])
             yield pd.Series(out)
 
-    return count(text)
+    # Otherwise a filter on the result, such as the one that `explode` implies, would encode every text again.
+    return count.asNondeterministic()(text)
