@@ -85,11 +85,11 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
 def test_toxicity_locates_the_sentence():
     texts = ["The day was fine. You rotten beast. We went home."] * 20 + ["The day was fine. We went home by train."] * 60
     weights = toxicity.fit(texts, [1] * 20 + [0] * 60)
-    hashes = WordHashes = toxicity.WordHashes()
+    hashes = toxicity.WordHashes()
     whole, each, starts = toxicity.score(texts[0], weights, hashes)
     (start, stop), = toxicity.spans(texts[0], starts, np.flatnonzero(each >= 0.5))
     assert whole > 0.7 and texts[0][start:stop] == "You rotten beast."
-    assert toxicity.score("", weights, WordHashes)[0] == 0
+    assert toxicity.score("", weights, hashes)[0] == 0
 
 
 def test_classifiers_take_odd_texts():
@@ -206,7 +206,7 @@ def test_main_text_of_a_page():
     <p>Last.</p></article></main><aside>Related: <a>more</a></aside><footer>&copy; <a>Privacy policy here</a>"""
     tree = html_text.trained_tree()
     assert html_text.main_text(page, tree) == "A <title>\n\nFirst bold & plain\n\nSecond with a link in it.\n\nLast."
-    assert [html_text.main_text(t, tree) for t in (None, "", "<", "<p", "<script>x")] == [""] * 5 or html_text.main_text("<", tree) == "<"
+    assert [html_text.main_text(t, tree) for t in (None, "", "<p", "<script>x")] == [""] * 4
 
 
 def test_pipeline_keeps_the_columns_and_clean_documents(spark, data_dir):
