@@ -30,6 +30,32 @@ def test_bodies_keep_their_numbers(spark):
     assert [(r.entity_id, r.entity_type, r.entity_json_data) for r in rows] == [(5, "product", body), (6, None, None)]
 
 
+def test_strings_are_told_from_objects_of_the_same_text(spark):
+    element = '{"entity_id": 1, "entity_type": "[1]", "entity": "{\\"a\\": 1}"}, {"entity_type": [1], "entity": {"entity": "x", "a": 1, "a": 2}}'
+    rows = explode_deliveries(deliveries(spark, '{"batch_data": [%s]}' % element)).orderBy("position").collect()
+    assert [(r.entity_type, r.entity_json_data) for r in rows] == [("[1]", None), (None, '{"entity":"x","a":1,"a":2}')]
+
+
+@pytest.mark.parametrize(("data", "reason"), [
+    ('""', J.BAD_BATCH_DATA), ('"[]"', J.BAD_BATCH_DATA), ("{}", J.BAD_BATCH_DATA), ("7", J.BAD_BATCH_DATA), ("false", J.BAD_BATCH_DATA),
+    ('[""]', J.BAD_ELEMENT), ("[{}, null]", J.BAD_ELEMENT), ("[{}, 1]", J.BAD_ELEMENT), ("[[]]", J.BAD_ELEMENT), ('["{}"]', J.BAD_ELEMENT),
+    ("null", None), ("[]", None), ("[{}]", None),
+])
+def test_only_arrays_of_objects_are_batch_data(spark, data, reason):
+    found = invalid_deliveries(deliveries(spark, '{"batch_data": %s}' % data)).collect()
+    assert [r.reason for r in found] == ([reason] if reason else [])
+
+
+def test_very_large_delivery_loads(spark, tmp_path):
+    element = F.lit('{"entity_id": 3, "entity_type": "product", "entity": {"unit_price": 12.50, "description": "')
+    body = F.concat(element, F.repeat(F.lit("long text "), 15_000), F.lit('"}}'))
+    text = F.concat(F.lit('{"batch_data": ['), F.repeat(F.concat(body, F.lit(",")), F.expr("999 + cast(id AS int)")), body, F.lit("]}"))
+    large = spark.range(1).select(F.lit(1).alias("batch_id"), F.lit(None).cast("timestamp_ntz").alias("extraction_date"), text.alias("json_data"))
+    large.write.parquet(f"{tmp_path}/large")
+    found = explode_deliveries(spark.read.parquet(f"{tmp_path}/large")).agg(F.count("*"), F.min(F.length("entity_json_data"))).first()
+    assert tuple(found) == (1000, 150_000 + len('{"unit_price":12.50,"description":""}'))
+
+
 def test_scalar_texts_keep_digits_and_parse_once(spark):
     df = spark.createDataFrame([('{"a": 12.50, "b": 1e2, "c": 100000000.0, "d": "1 2", "e": [1], "f": true}',)], "body string")
     found = df.select(J.scalar_texts(F.col("body"), list("abcdefg")).alias("t")).select("t.*")

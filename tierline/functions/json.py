@@ -1,14 +1,16 @@
 """Column expressions over delivered JSON, built from Spark built-ins only.
 
-Two parsers are used on purpose. `try_parse_json` (VARIANT) tells the kind of
-every value and rejects malformed text, but normalises numbers (`12.0` becomes
-`12`). `from_json` into STRING fields keeps a scalar's JSON text (`12.0` stays
-`12.0`, strings keep their spaces and case) and returns objects and arrays as
-JSON text. Kinds therefore come from the variant and texts from `from_json`.
+`from_json` into STRING fields keeps strings verbatim and returns objects and
+arrays as their JSON text, but it rewrites numbers and does not tell a string
+from an object of the same text. Numbers, and the strings of the members that
+are read, are therefore marked before parsing. No part of a delivery is parsed
+into a size-limited type, and repeated member names are accepted.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,24 +26,35 @@ _INTEGER_TEXT = r"^-?[0-9]+$"
 
 # A number outside strings, after whatever comes before it.
 _NUMBER = r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
-# Marks numbers that were made strings, where they must become numbers again; no character of any text.
-_MARK = "\ufdd0"
+# Characters that occur in no text. They mark numbers (on both sides) and strings (at the start).
+_DIGITS, _STRING = "\ufdd0", "\ufdd1"
 # Any option keeps the optimizer from parsing once for every field that is read.
-_ONE_PARSE = {"mode": "PERMISSIVE"}
+_OPTIONS = {"mode": "PERMISSIVE", "maxStringLen": str(2**31 - 1)}
 
 
-def _numbers_as_strings(json_text: Column, mark: str = "") -> Column:
-    """The JSON text with its numbers quoted, so that `from_json` returns their digits unchanged."""
-    return F.regexp_replace(json_text, F.lit(_NUMBER), F.lit(f'$1"{mark}$2{mark}"'))
+def _marked(json_text: Column, members: list[str]) -> Column:
+    """The JSON text with numbers made marked strings, and a mark on the strings of `members`."""
+    names = "|".join(map(re.escape, members))
+    strings = F.regexp_replace(json_text, F.lit(rf'(?<!\\)("(?:{names})"\s*:\s*")'), F.lit(f"$1{_STRING}"))
+    return F.regexp_replace(strings, F.lit(_NUMBER), F.lit(f'$1"{_DIGITS}$2{_DIGITS}"'))
 
 
-def is_object(v: Column) -> Column:
-    """True when variant `v` holds a JSON object (NULL-safe: false otherwise).
+def _as_delivered(text: Column) -> Column:
+    """The JSON text of a marked object or array, without the marks and the quotes around numbers."""
+    for mark, plain in ((f'"{_DIGITS}', ""), (f'{_DIGITS}"', ""), (_STRING, "")):
+        text = F.replace(text, F.lit(mark), F.lit(plain))
+    return text
 
-    Only an object casts to a struct; the empty struct reads no member, so
-    nothing is built per value.
-    """
-    return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
+
+def _is_string(text: Column) -> Column:
+    return text.startswith(_STRING)
+
+
+def scalar(text: Column) -> Column:
+    """A marked member's string, or the JSON text of its number or boolean; NULL for objects and arrays."""
+    return F.when(_is_string(text), F.substr(text, F.lit(2))).when(
+        ~text.startswith("{") & ~text.startswith("["), F.replace(text, F.lit(_DIGITS), F.lit(""))
+    )
 
 
 def variant_kind(v: Column) -> Column:
@@ -61,14 +74,21 @@ def variant_kind(v: Column) -> Column:
     )
 
 
+ENVELOPE = (
+    "struct<batch_id: string, source_system: string, "
+    "batch_data: array<struct<entity_id: string, entity_type: string, entity: string>>>"
+)
+
+
 def parse_delivery(json_text: Column) -> Column:
-    """The delivery document as a variant; NULL when it is not one JSON value.
+    """The delivery's ENVELOPE with marked texts; NULL when the text is not one JSON object.
 
-    `try_parse_json` accepts trailing text after a complete value, so the text
-    must also be the only element when it is put into an array.
+    `from_json` accepts trailing text after a complete value, so the text must
+    also be the only element when it is put into an array.
     """
     alone = F.json_array_length(F.concat(F.lit("["), json_text, F.lit("]"))) == 1
-    return F.when(alone, F.try_parse_json(json_text))
+    marked = _marked(json_text, ["batch_id", "source_system", "entity_type", "entity"])
+    return F.when(alone & json_text.rlike(r"^\s*\{"), F.from_json(marked, ENVELOPE, _OPTIONS))
 
 
 def delivery_reason(batch_id: Column, json_text: Column, doc: Column) -> Column:
@@ -76,18 +96,18 @@ def delivery_reason(batch_id: Column, json_text: Column, doc: Column) -> Column:
 
     `doc` is `parse_delivery(json_text)`. A delivery is valid when its text is
     one JSON object whose `batch_data` is absent, null or an array of objects.
+    Only a delivery without such an array is parsed again, to say why.
     """
-    data = F.variant_get(doc, "$.batch_data", "variant")
-    elements = F.try_variant_get(doc, "$.batch_data", "array<variant>")
-    data_ok = data.isNull() | F.is_variant_null(data) | elements.isNotNull()
-    elements_ok = F.coalesce(F.forall(elements, lambda e: is_object(e)), F.lit(True))
+    data = doc.getField("batch_data")
+    read_as = lambda kind: F.from_json(json_text, f"struct<batch_data: {kind}>", _OPTIONS).getField("batch_data")
     return (
         F.when(batch_id.isNull(), F.lit(NULL_BATCH_ID))
         .when(batch_id <= 0, F.lit(NON_POSITIVE_BATCH_ID))
         .when(json_text.isNull(), F.lit(NULL_JSON))
-        .when(~is_object(doc), F.lit(MALFORMED_JSON))
-        .when(~data_ok, F.lit(BAD_BATCH_DATA))
-        .when(~elements_ok, F.lit(BAD_ELEMENT))
+        .when(doc.isNull(), F.lit(MALFORMED_JSON))
+        .when(F.exists(data, lambda e: e.isNull()), F.lit(BAD_ELEMENT))
+        .when(data.isNull() & read_as("array<string>").isNotNull(), F.lit(BAD_ELEMENT))
+        .when(data.isNull() & read_as("string").isNotNull(), F.lit(BAD_BATCH_DATA))
     )
 
 
@@ -96,52 +116,57 @@ def delivery_is_valid(json_text: Column, doc: Column) -> Column:
     return delivery_reason(F.lit(1), json_text, doc).isNull()
 
 
-def batch_data_state(doc: Column) -> Column:
+def has_member(json_text: Column, member: str) -> Column:
+    """Whether a JSON object has the member, null or not."""
+    return F.array_contains(F.json_object_keys(json_text), member)
+
+
+def batch_data_state(json_text: Column, doc: Column) -> Column:
     """'absent', 'null', 'empty' or 'elements' for a valid delivery's batch_data."""
-    data = F.variant_get(doc, "$.batch_data", "variant")
-    elements = F.try_variant_get(doc, "$.batch_data", "array<variant>")
+    size = F.size(doc.getField("batch_data"))
     return (
-        F.when(data.isNull(), "absent")
-        .when(F.is_variant_null(data), "null")
-        .when(F.size(elements) == 0, "empty")
-        .otherwise("elements")
+        F.when(size > 0, "elements")
+        .when(size == 0, "empty")
+        .when(has_member(json_text, "batch_data"), "null")
+        .otherwise("absent")
     )
 
 
-ELEMENT_TEXT_SCHEMA = (
-    "struct<batch_data: array<struct<entity_id: string, entity_type: string, entity: string>>>"
-)
-
-
-def delivery_elements(json_text: Column, doc: Column) -> Column:
+def delivery_elements(doc: Column) -> Column:
     """Array of per-element structs for a valid delivery (empty when it has none).
 
     Each struct holds `entity_id` (a JSON integer or numeric string, else
-    NULL), `entity_type` (a JSON string verbatim, else NULL) and `entity` (the
-    entity object's JSON text, NULL unless an object). Numbers in the entity
-    text keep their delivered digits.
+    NULL), `entity_type` (a JSON string verbatim, else NULL) and
+    `entity_json_data` (the entity object's JSON text with the delivered digits,
+    NULL unless an object).
     """
-    kinds = F.coalesce(F.try_variant_get(doc, "$.batch_data", "array<variant>"), F.array())
-    texts = F.coalesce(
-        F.from_json(_numbers_as_strings(json_text, _MARK), ELEMENT_TEXT_SCHEMA, _ONE_PARSE).getField("batch_data"), F.array()
-    )
-    zipped = F.arrays_zip(kinds.alias("k"), texts.alias("t"))
-
-    def element(z: Column) -> Column:
-        k = z.getField("k")
-        t = z.getField("t")
-        id_text = F.replace(t.getField("entity_id"), F.lit(_MARK), F.lit(""))
-        body = F.replace(F.replace(t.getField("entity"), F.lit(f'"{_MARK}'), F.lit("")), F.lit(f'{_MARK}"'), F.lit(""))
-        type_kind = F.schema_of_variant(F.variant_get(k, "$.entity_type", "variant"))
+    def element(e: Column) -> Column:
+        id_text = F.replace(e.getField("entity_id"), F.lit(_DIGITS), F.lit(""))
+        kind, body = e.getField("entity_type"), e.getField("entity")
         return F.struct(
             F.when(id_text.rlike(_INTEGER_TEXT), id_text.try_cast("bigint")).alias("entity_id"),
-            F.when(type_kind == "STRING", t.getField("entity_type")).alias("entity_type"),
-            F.when(is_object(F.variant_get(k, "$.entity", "variant")), body).alias(
-                "entity_json_data"
-            ),
+            F.when(_is_string(kind), scalar(kind)).alias("entity_type"),
+            F.when(body.startswith("{"), _as_delivered(body)).alias("entity_json_data"),
         )
 
-    return F.transform(zipped, element)
+    return F.coalesce(F.transform(doc.getField("batch_data"), element), F.array())
+
+
+def envelope_id(doc: Column) -> Column:
+    """The envelope's batch id when it is a JSON integer."""
+    text = doc.getField("batch_id")
+    return F.when(text.startswith(_DIGITS) & scalar(text).rlike(_INTEGER_TEXT), scalar(text).try_cast("bigint"))
+
+
+def envelope_id_text(json_text: Column, doc: Column) -> Column:
+    """The JSON text of the envelope's batch id; strings keep their quotes, and an absent member gives NULL."""
+    text = doc.getField("batch_id")
+    quoted = F.regexp_extract(F.to_json(F.array(scalar(text))), r"(?s)^\[(.*)\]$", 1)
+    return (
+        F.when(_is_string(text), quoted)
+        .when(text.isNotNull(), F.coalesce(scalar(text), _as_delivered(text)))
+        .when(has_member(json_text, "batch_id"), "null")
+    )
 
 
 def scalar_texts(body: Column, members: tuple[str, ...] | list[str]) -> Column:
@@ -149,20 +174,11 @@ def scalar_texts(body: Column, members: tuple[str, ...] | list[str]) -> Column:
 
     Strings come back verbatim, numbers and booleans as their JSON text with
     their digits. Absent, null, object and array members give NULL, and so
-    does a NULL body. Only texts that look like an object or array are checked
-    against the variant parse, so most rows are parsed once.
+    does a NULL body.
     """
     schema = "struct<" + ", ".join(f"`{m}`: string" for m in members) + ">"
-    texts = F.from_json(_numbers_as_strings(body), schema, _ONE_PARSE)
-    fields = []
-    for m in members:
-        t = texts.getField(m)
-        looks_nested = t.startswith("{") | t.startswith("[")
-        nested = F.schema_of_variant(
-            F.variant_get(F.try_parse_json(body), f"$['{m}']", "variant")
-        ).rlike("^(OBJECT|ARRAY)")
-        fields.append(F.when(looks_nested & nested, F.lit(None)).otherwise(t).alias(m))
-    return F.struct(*fields)
+    texts = F.from_json(_marked(body, list(members)), schema, _OPTIONS)
+    return F.struct(*[scalar(texts.getField(m)).alias(m) for m in members])
 
 
 def strict_int(text: Column) -> Column:

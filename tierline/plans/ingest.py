@@ -52,7 +52,7 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
         "extraction_date",
         "reason",
         F.when(~valid, F.col("json_data")).alias("json_data"),
-        F.when(valid, J.delivery_elements(F.col("json_data"), F.col("__doc"))).alias("elements"),
+        F.when(valid, J.delivery_elements(F.col("__doc"))).alias("elements"),
     )
 
 
@@ -97,7 +97,7 @@ def explode_deliveries(deliveries: DataFrame, require_valid_id: bool = False) ->
     return checked.select(
         "batch_id",
         "extraction_date",
-        F.posexplode(F.when(valid, J.delivery_elements(F.col("json_data"), F.col("__doc")))).alias("position", "e"),
+        F.posexplode(F.when(valid, J.delivery_elements(F.col("__doc")))).alias("position", "e"),
     ).select(
         "batch_id",
         "extraction_date",
@@ -174,6 +174,33 @@ def late_deliveries(deliveries: DataFrame, events: DataFrame, batch_mark: int) -
     )
 
 
+def corrections(deliveries: DataFrame, events: DataFrame) -> DataFrame:
+    """The newest valid delivery of each loaded batch that was sent again after it was loaded."""
+    loaded = events.groupBy("batch_id").agg(F.max("extraction_date").alias("__loaded"))
+    later = F.col("extraction_date").isNotNull() & F.coalesce(F.col("extraction_date") > F.col("__loaded"), F.lit(True))
+    resent = with_validation(deliveries.join(loaded, "batch_id").where(later))
+    valid = keep_rows(resent, F.col("reason").isNull(), "batch_id", "extraction_date", "json_data")
+    return valid.groupBy("batch_id").agg(F.max(F.struct("extraction_date", "json_data")).alias("__last")).select("batch_id", "__last.*")
+
+
+def replace_corrected(wh: Warehouse) -> DataFrame:
+    """Replace the events of corrected batches by those of the correction; returns the new events.
+
+    Old events go and new ones come in one commit. New events are numbered
+    after the largest event id, and all other events keep theirs.
+    """
+    events = wh.table(ENTITY_EXTRACT)
+    last = high_water_marks(events, "entity_event_id")["entity_event_id"]
+    resent = corrections(wh.table(BATCH_EXTRACT, spread=True), events).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if resent.limit(1).count():
+            kept = events.join(resent.select("batch_id"), "batch_id", "left_anti")
+            wh.replace(ENTITY_EXTRACT, kept.unionByName(flatten_new_deliveries(resent, last)))
+    finally:
+        resent.unpersist()
+    return wh.table(ENTITY_EXTRACT).where(F.col("entity_event_id") > F.lit(last))
+
+
 def load_in_instalments(wh: Warehouse, instalment: int) -> DataFrame:
     """Catch up a backlog: load the next `instalment` distinct batch ids per round.
 
@@ -251,6 +278,11 @@ def backfill_late_batches(spark: SparkSession, root: str) -> DataFrame:
     return load_late_deliveries(Warehouse(spark, root))
 
 
+def replace_resent_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Bring corrected deliveries of loaded batches into the raw layer."""
+    return replace_corrected(Warehouse(spark, root))
+
+
 def catch_up_load_in_instalments(spark: SparkSession, root: str, instalment: int = 50) -> DataFrame:
     """Load the backlog in ascending instalments of 50 batch ids until none remain."""
     return load_in_instalments(Warehouse(spark, root), instalment)

@@ -52,9 +52,9 @@ def volume_anomalies(deliveries: DataFrame) -> DataFrame:
     """
     checked = with_validation(deliveries.where(F.col("batch_id") > 0))
     types = F.transform(
-        J.delivery_elements(F.col("json_data"), F.col("__doc")), lambda e: e.getField("entity_type")
+        J.delivery_elements(F.col("__doc")), lambda e: e.getField("entity_type")
     )
-    source = F.try_variant_get(F.col("__doc"), "$.source_system", "string")
+    source = J.scalar(F.col("__doc.source_system"))
     feats = keep_rows(
         checked,
         F.col("reason").isNull(),

@@ -49,7 +49,7 @@ def _exact_staged(events: DataFrame) -> DataFrame:
 
 def batch_size_profile(spark: SparkSession, root: str) -> DataFrame:
     """Element counts per entity kind and payload size of every valid delivery."""
-    types = F.transform(J.delivery_elements(F.col("json_data"), F.col("__doc")), lambda e: e.getField("entity_type"))
+    types = F.transform(J.delivery_elements(F.col("__doc")), lambda e: e.getField("entity_type"))
     valid = _valid_documents(
         Warehouse(spark, root).table(BATCH_EXTRACT, spread=True),
         "batch_id", "extraction_date", "json_data", types.alias("__types"),
@@ -86,7 +86,7 @@ def approx_batch_size_quantiles(spark: SparkSession, root: str, accuracy: int =
     so its rank error is at most 1/accuracy of the population; the maximum is
     exact.
     """
-    size = F.coalesce(F.size(F.try_variant_get(F.col("__doc"), "$.batch_data", "array<variant>")), F.lit(0))
+    size = F.coalesce(F.size("__doc.batch_data"), F.lit(0))
     sizes = _valid_documents(
         Warehouse(spark, root).table(BATCH_EXTRACT, spread=True).where(F.col("batch_id") > 0),
         F.greatest(size, F.lit(0)).cast("bigint").alias("n"),
@@ -132,22 +132,16 @@ def dedupe_batch_deliveries(spark: SparkSession, root: str) -> DataFrame:
 def batch_envelope_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Valid deliveries whose envelope batch id disagrees with the batch id column."""
     checked = with_validation(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True).where(F.col("batch_id").isNotNull()))
-    member = F.variant_get(F.col("__doc"), "$.batch_id", "variant")
-    is_int = F.schema_of_variant(member) == "BIGINT"
-    envelope_id = F.when(is_int, F.variant_get(member, "$", "bigint"))
-    # The member's JSON text; integers print their digits, strings keep quotes.
-    text = F.from_json("json_data", "struct<batch_id: string>").getField("batch_id")
-    kind = J.variant_kind(member)
-    shown = F.when(member.isNull(), F.lit(None)).when(kind == "string", F.to_json(member)).when(kind == "null", F.lit("null")).otherwise(text)
     valid = J.delivery_is_valid(F.col("json_data"), F.col("__doc"))
-    mismatch = member.isNull() | ~is_int | (envelope_id != F.col("batch_id"))
+    mismatch = ~J.envelope_id(F.col("__doc")).eqNullSafe(F.col("batch_id"))
+    shown = J.envelope_id_text(F.col("json_data"), F.col("__doc"))
     return keep_rows(checked, valid & mismatch, "batch_id", shown.alias("envelope_batch_id"))
 
 
 def empty_batches(spark: SparkSession, root: str) -> DataFrame:
     """Valid deliveries that yield no events: batch_data absent, null or empty."""
     checked = with_validation(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True))
-    state = J.batch_data_state(F.col("__doc"))
+    state = J.batch_data_state(F.col("json_data"), F.col("__doc"))
     valid = J.delivery_is_valid(F.col("json_data"), F.col("__doc"))
     return keep_rows(checked, valid & (state != "elements"), "batch_id", "extraction_date", state.alias("reason"))
 

@@ -393,6 +393,33 @@ def value_mismatch_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def batch_value_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per value rule and batch: pairs compared and pairs that differ, to show which deliveries carried corrupted values."""
+    wh = Warehouse(spark, root)
+    counts = compared_pairs(wh, value_rules(wh)).groupBy("rule", "reference_id", "batch_id", "target_object", "target_column").agg(
+        F.count(F.lit(1)).alias("compared_pairs"), F.count(F.when(F.col("differs"), 1)).alias("mismatches")
+    )
+    return counts.drop("rule")
+
+
+def value_audit_run(wh: Warehouse) -> DataFrame:
+    """Every value mismatch as a row of the detail audit history, stamped as its next run."""
+    rules = value_rules(wh)
+    named = literal_rows(
+        wh.spark, [(i, r.load_phase, r.source_object, r.source_column) for i, r in enumerate(rules)],
+        "rule INT, load_phase STRING, source_object STRING, source_column STRING",
+    )
+    found = compared_pairs(wh, rules).where("differs").join(named, "rule").withColumn("audit_result", F.lit(VALUE_MISMATCH))
+    order = ["reference_id", "batch_id", KEY_COLUMN, "source_value", "target_value", "target_object", "target_column", "source_column", "load_phase"]
+    return stamp_run(found, wh.table(RECON_DETAIL), order).select(*DETAIL_COLUMNS)
+
+
+def value_audit_detail_run(spark: SparkSession, root: str) -> DataFrame:
+    """Append all value mismatches to the detail audit history as one run; returns the appended rows."""
+    wh = Warehouse(spark, root)
+    return wh.append(RECON_DETAIL, value_audit_run(wh)).select(*DETAIL_COLUMNS)
+
+
 def stamp_audit_run(spark: SparkSession, root: str) -> DataFrame:
     """Stamp this run's value mismatches as one detail audit run."""
     wh = Warehouse(spark, root)

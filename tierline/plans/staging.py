@@ -186,8 +186,8 @@ def full_refresh_staging(spark: SparkSession, root: str) -> DataFrame:
     return staging_report(stage_all_new_events(wh), with_batches=True)
 
 
-def all_missing_staged_events(wh: Warehouse) -> DataFrame:
-    """Events of every staged type at or below its table's mark whose id that table lacks.
+def all_missing_staged_events(wh: Warehouse, due_only: bool = True) -> DataFrame:
+    """Events of every staged type whose id its table lacks; with `due_only`, at or below that table's mark.
 
     Adds `__table`, the staging table an event belongs to. One scan of the
     raw layer serves every type, and one anti join on (table, event id)
@@ -199,7 +199,7 @@ def all_missing_staged_events(wh: Warehouse) -> DataFrame:
     for spec in STAGE_SPECS:
         hit = F.col("entity_type") == F.lit(spec.entity_type)
         route = F.when(hit, F.lit(spec.table)) if route is None else route.when(hit, F.lit(spec.table))
-        one = hit & (F.col("batch_id") <= F.lit(marks[spec.table]))
+        one = hit & (F.col("batch_id") <= F.lit(marks[spec.table])) if due_only else hit
         wanted = one if wanted is None else wanted | one
     events = wh.table(ENTITY_EXTRACT).where(wanted).withColumn("__table", route)
     keys = reduce(lambda a, b: a.unionByName(b), [
@@ -235,6 +235,73 @@ def repair_staging_losses(spark: SparkSession, root: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def explain_staging_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Why each customer or product event is missing from staging.
+
+    'rejected' events break a width or the price rule, 'not_due' ones lie above
+    the table's batch mark. Of the others, 'batch_lost' means that staging holds
+    nothing of the batch and 'row_lost' that it holds other rows of it; those
+    are the ones that `repair_staging_losses` restages.
+    """
+    wh = Warehouse(spark, root)
+    missing = all_missing_staged_events(wh, due_only=False)
+    members = sorted({f.member for spec in STAGE_SPECS for f in spec.fields})
+    judged = missing.withColumn("__texts", J.scalar_texts(F.col("entity_json_data"), members))
+    known = F.lit(None).cast("string")
+    for spec in STAGE_SPECS:
+        mark = high_water_marks(wh.table(spec.table), "batch_id")["batch_id"]
+        known = F.when(
+            F.col("__table") == F.lit(spec.table),
+            F.when(staging_problems(spec, F.col("__texts")).isNotNull(), "rejected").when(F.col("batch_id") > mark, "not_due"),
+        ).otherwise(known)
+    judged = judged.select(F.col("__table").alias("target_object"), "batch_id", "entity_event_id", known.alias("__known"))
+    held = reduce(lambda a, b: a.unionByName(b), [
+        wh.table(spec.table).select(F.lit(spec.table).alias("__bt"), F.col("batch_id").alias("__b")) for spec in STAGE_SPECS
+    ]).distinct()
+    on = (F.col("target_object") == F.col("__bt")) & F.col("batch_id").eqNullSafe(F.col("__b"))
+    cause = F.coalesce("__known", F.when(F.col("__bt").isNull(), "batch_lost").otherwise("row_lost"))
+    return judged.join(held, on, "left").select("target_object", "batch_id", "entity_event_id", cause.alias("cause"))
+
+
+def faulty_batches(staged: DataFrame, expected: DataFrame) -> DataFrame:
+    """Batches whose staged rows differ from the expected ones as multisets, with the rows of both sides.
+
+    Equal rows are counted first, so a huge batch is spread by its rows.
+    """
+    both = staged.select("*", F.lit(1).alias("__s"), F.lit(0).alias("__e")).unionByName(
+        expected.select("*", F.lit(0).alias("__s"), F.lit(1).alias("__e")))
+    rows = both.groupBy(*staged.columns).agg(F.sum("__s").alias("__s"), F.sum("__e").alias("__e"))
+    return rows.groupBy("batch_id").agg(
+        F.sum("__s").alias("removed_rows"), F.sum("__e").alias("restaged_rows"), F.max(F.col("__s") != F.col("__e")).alias("__faulty")
+    ).where("__faulty").drop("__faulty")
+
+
+def restage_batches(wh: Warehouse, spec: StageSpec) -> DataFrame:
+    """Replace the rows of every faulty batch up to the table's mark; returns those batches.
+
+    The table is rewritten in one commit, so an interrupted repair changes nothing.
+    """
+    table = wh.table(spec.table)
+    mark = high_water_marks(table, "batch_id")["batch_id"]
+    due = F.col("batch_id") <= F.lit(mark)
+    events = route_by_type(wh.table(ENTITY_EXTRACT, spread=True), spec.entity_type).where(due)
+    expected = type_events(events, spec).where("reason IS NULL").select(*_staged_columns(spec)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        faulty = wh.append(f"restaged_{spec.table}", faulty_batches(table.where(due), expected))
+        if faulty.limit(1).count():
+            ids = faulty.select("batch_id")
+            wh.replace(spec.table, table.join(ids, "batch_id", "left_anti").unionByName(expected.join(ids, "batch_id", "left_semi")))
+    finally:
+        expected.unpersist()
+    return faulty.select(F.lit(spec.table).alias("target_object"), "batch_id", "removed_rows", "restaged_rows")
+
+
+def restage_faulty_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Repair staging without a full refresh: restage only batches with lost, repeated, corrupted or orphaned rows."""
+    wh = Warehouse(spark, root)
+    return reduce(lambda a, b: a.unionByName(b), [restage_batches(wh, spec) for spec in STAGE_SPECS])
+
+
 def staging_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Per staging table: its batch mark and the raw events of its type waiting above it.
 
