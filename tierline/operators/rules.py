@@ -9,6 +9,7 @@ of a lazily built plan.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,22 @@ class Rule:
     def has_join(self) -> bool:
         return self.join_query is not None and self.join_query.strip() != ""
 
+    @property
+    def joins_rows(self) -> bool:
+        """Whether the join gives joined rows, not only a choice of source rows (semi and anti joins)."""
+        joins = lambda kind: len(re.findall(rf"\b{kind}JOIN\b", self.join_query, re.I))
+        return self.has_join and joins("") > joins(r"(?:SEMI|ANTI)\s+")
+
+    @property
+    def source_filter(self) -> Column | None:
+        """The predicate that is left to apply after `apply_rule_join`."""
+        return F.expr(self.filter_query) if self.has_filter and not self.joins_rows else None
+
+    @property
+    def joined_source(self) -> tuple[str | None, ...]:
+        """What `apply_rule_join` reads and does: rules that agree on it can share one pass."""
+        return (self.source_object, self.join_query if self.has_join else None, self.filter_query if self.joins_rows else None)
+
 
 def group_rules(rules: DataFrame, fields: tuple[str, ...] = RULE_FIELDS) -> DataFrame:
     """One row per distinct rule definition, represented by its smallest reference_id.
@@ -99,34 +116,21 @@ def apply_rule_filter(source: DataFrame, rule: Rule) -> DataFrame:
 def apply_rule_join(source: DataFrame, rule: Rule, tables: dict[str, DataFrame]) -> DataFrame:
     """Apply the rule's lookup join with the source aliased `src`.
 
-    Every join keeps each matching source row once and never multiplies rows:
-    the clause runs as written when it is a semi or anti join, and otherwise
-    only decides which source rows survive (a semi join on its condition).
+    Semi and anti joins run as written, and the rule's filter is left to the
+    caller. Other joins may repeat a source row and bring columns that the
+    filter reads, so the filter is applied here, to the joined rows: a source
+    row is kept once if any of its joined rows passes.
     """
     if not rule.has_join:
         return source
-    spark = source.sparkSession
-    view = f"src_{abs(hash((rule.reference_id, rule.join_query))) % 10**12}"
-    source.createOrReplaceTempView(view)
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    clause = rule.join_query.strip()
-    upper = clause.upper()
-    if "SEMI JOIN" in upper or "ANTI JOIN" in upper:
-        sql = f"SELECT src.* FROM {view} src {clause}"
-    else:
-        # An inner or outer lookup could repeat source rows: keep the rows
-        # that find a partner, each once.
-        idx = upper.find("JOIN")
-        sql = f"SELECT src.* FROM {view} src LEFT SEMI {clause[idx:]}"
-    return spark.sql(sql)
-
-
-def filtered_source(source: DataFrame, rule: Rule, tables: dict[str, DataFrame] | None = None,
-                    use_join: bool = False) -> DataFrame:
-    src = apply_rule_join(source, rule, tables or {}) if use_join else source
-    return apply_rule_filter(src, rule)
-
-
-def rule_literals(rule: Rule) -> list[Column]:
-    return [F.lit(getattr(rule, f)).cast("string").alias(f) for f in RULE_FIELDS]
+    named = [n for n in tables if re.search(rf"\b{re.escape(n)}\b", rule.join_query)]
+    lookups = ", ".join(f"`{n}` AS (SELECT * FROM {{t{i}}})" for i, n in enumerate(named))
+    literal = lambda text: text.replace("{", "{{").replace("}", "}}")
+    query = f"{f'WITH {lookups} ' if named else ''}SELECT src.* FROM {{source}} src {literal(rule.join_query)}"
+    frames = {f"t{i}": tables[n] for i, n in enumerate(named)}
+    if not rule.joins_rows:
+        return source.sparkSession.sql(query, source=source, **frames)
+    if rule.has_filter:
+        query += f" WHERE {literal(rule.filter_query)}"
+    tagged = source.withColumn("__row", F.monotonically_increasing_id())
+    return source.sparkSession.sql(query, source=tagged, **frames).dropDuplicates(["__row"]).drop("__row")

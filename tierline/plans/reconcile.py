@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tierline.functions import json as J
 from tierline.functions.rows import literal_rows
 from tierline.model import (
+    BATCH_EXTRACT,
     ENTITY_EXTRACT,
     KEY_COLUMN,
     MATCH,
@@ -116,8 +117,7 @@ def overview_counts(wh: Warehouse, rules: list[Rule], use_join: bool = False) ->
     sources: dict[tuple, list[tuple[int, Rule]]] = {}
     targets: dict[str, list[tuple[int, Rule]]] = {}
     for i, r in enumerate(rules):
-        join = r.join_query if (use_join and r.has_join) else None
-        sources.setdefault((r.source_object, join), []).append((i, r))
+        sources.setdefault(r.joined_source if use_join else (r.source_object,), []).append((i, r))
         targets.setdefault(r.target_object, []).append((i, r))
 
     def side(df: DataFrame, specs, prefix: str) -> DataFrame:
@@ -129,11 +129,10 @@ def overview_counts(wh: Warehouse, rules: list[Rule], use_join: bool = False) ->
         )
 
     raw = []
-    for (name, _), rs in sources.items():
-        df = tables[name]
-        if use_join and rs[0][1].has_join:
-            df = apply_rule_join(df, rs[0][1], tables)
-        raw.append(side(df, [(i, F.expr(r.filter_query) if r.has_filter else None, r.source_column) for i, r in rs], "raw"))
+    for (name, *_), rs in sources.items():
+        df = apply_rule_join(tables[name], rs[0][1], tables) if use_join else tables[name]
+        own = lambda r: r.source_filter if use_join else F.expr(r.filter_query) if r.has_filter else None
+        raw.append(side(df, [(i, own(r), r.source_column) for i, r in rs], "raw"))
     stg = [side(tables[name], [(i, None, r.target_column) for i, r in rs], "stg") for name, rs in targets.items()]
     labels = literal_rows(
         wh.spark,
@@ -651,6 +650,36 @@ def reconcile_with_rule_joins(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def audit_joined(tables: dict[str, DataFrame], rule: Rule, source_batch: str, target_batch: str) -> DataFrame:
+    """Counts of both sides of a rule with a lookup join, by the batch column of each side, and the source rows lost."""
+    source, target = apply_rule_join(tables[rule.source_object], rule, tables), tables[rule.target_object]
+    if rule.source_filter is not None:
+        source = source.where(rule.source_filter)
+    lost = missing_in_target(source, target, rule.source_column, rule.target_column).agg(F.count(F.lit(1)).alias("missing_records"))
+    sides = [
+        df.agg(F.count_distinct(batch).alias(f"{name}_batches"), F.count(key).alias(f"{name}_records"))
+        for df, batch, key, name in ((source, source_batch, rule.source_column, "raw"), (target, target_batch, rule.target_column, "stg"))
+    ]
+    return sides[0].crossJoin(sides[1]).crossJoin(lost).select("raw_batches", "stg_batches", "raw_records", "stg_records", "missing_records")
+
+
+def audit_landed_and_archived_events(spark: SparkSession, root: str) -> DataFrame:
+    """Audit staging apart for customers whose delivery is still landed (1) and products whose delivery is gone (2)."""
+    wh = Warehouse(spark, root)
+    tables = {name: wh.table(name) for name in (BATCH_EXTRACT, ENTITY_EXTRACT, CUSTOMERS.table, PRODUCTS.table)}
+    delivery = f"JOIN {BATCH_EXTRACT} b ON b.batch_id = src.batch_id"
+    cases = [
+        (CUSTOMERS, delivery, "src.entity_type = 'customer'"),
+        (PRODUCTS, f"LEFT {delivery}", "src.entity_type = 'product' AND b.batch_id IS NULL"),
+    ]
+    return _union([
+        audit_joined(
+            tables, Rule(i, None, None, ENTITY_EXTRACT, KEY_COLUMN, join, condition, None, spec.table, KEY_COLUMN), "entity_id", spec.id_column,
+        ).select(F.lit(i).alias("rule_id"), "*")
+        for i, (spec, join, condition) in enumerate(cases, 1)
+    ])
+
+
 def reconcile_overview_all_rules(spark: SparkSession, root: str) -> DataFrame:
     """The count audit for every distinct rule, not only key rules.
 
@@ -691,15 +720,15 @@ def rule_source_rows(spark: SparkSession, root: str) -> DataFrame:
     groups: dict[tuple, list[tuple[int, Rule]]] = {}
     for i, r in enumerate(rules):
         if r.source_object in tables:
-            groups.setdefault((r.source_object, r.join_query if r.has_join else None), []).append((i, r))
+            groups.setdefault(r.joined_source, []).append((i, r))
     frames = []
     has_values = {}
-    for (name, _), rs in groups.items():
+    for (name, *_), rs in groups.items():
         source = apply_rule_join(tables[name], rs[0][1], tables).withColumn("__one", F.lit(1))
         present = {c.lower() for c in source.columns}
         specs = []
         for i, r in rs:
-            pred = F.expr(r.filter_query) if r.has_filter else None
+            pred = r.source_filter
             has_values[i] = r.source_column is not None and r.source_column.lower() in present
             specs.append((2 * i, pred, "__one"))
             specs.append((2 * i + 1, pred, r.source_column if has_values[i] else None))
