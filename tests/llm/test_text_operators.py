@@ -132,6 +132,18 @@ def test_lines_common_on_a_site_are_dropped_there_only(spark):
     assert drop_boilerplate(df.where("false")).count() == 0
 
 
+def test_copies_do_not_pass_for_a_site_template(spark):
+    shared = [f"shared {k}" for k in range(6)]
+    exact = ["\n".join(["Menu", *shared])] * 20
+    near = ["\n".join(["Menu", *shared, f"edit {i}"]) for i in range(20)]
+    own = [f"Menu\nown {i}" for i in range(80)]
+    texts = exact + near + own
+    out = {r.doc_id: r.text for r in drop_boilerplate(documents(spark, texts, source="s")).collect()}
+    assert out == {i: t.removeprefix("Menu\n") for i, t in enumerate(texts)}
+    copies = ["\n".join(shared)] * 90 + own[:10]
+    assert {r.text for r in drop_boilerplate(documents(spark, copies, source="s")).collect()} == {"\n".join(shared), *(t.removeprefix("Menu\n") for t in own[:10])}
+
+
 def test_archives_round_trip(spark):
     long = "é" * 600
     rows = [(1, "u", long), (2, None, long), (3, "u", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u", "\r\n\r\nContent-Length: 9\r\n\r\n" * 60)]

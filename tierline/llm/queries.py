@@ -88,7 +88,7 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that its source repeats on a hundredth of its documents or more."""
+    """Every document without the lines that its source repeats on 8 of 100 different documents or more."""
     return drop_boilerplate(table(spark, folder, "documents"))
 
 
