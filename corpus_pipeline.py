@@ -41,9 +41,21 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates (five-word shingles alike by 0.8)."""
-    extra = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates (five-word shingles alike by 0.8), the one with the smallest id.
+
+    Rows are compared under numbers of their own, as an id may be stored twice,
+    with one text or with two. Texts without words are alike only under one id.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), new_run_folder(spark, "rows"), "numbered")
+    groups = near_duplicates(rows.where("doc_id IS NOT NULL").select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("_group"))
+    first = (
+        rows.select("doc_id", "_row").join(groups, "_row")
+        .groupBy("_group", F.when(F.col("_group").isNull(), F.col("doc_id"))).agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+        .select("first._row")
+    )
+    kept = first.union(rows.where("doc_id IS NULL").select("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

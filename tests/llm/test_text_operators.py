@@ -230,3 +230,11 @@ def test_pipeline_keeps_the_columns_and_clean_documents(spark, data_dir):
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
     encoded = corpus.run(spark, folder)
     assert encoded.where("NOT round_trip").count() == 0 and encoded.count() > 100
+
+
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark, data_dir):
+    corpus = pytest.importorskip("corpus_pipeline")
+    a, b = (" ".join(f"{k}{i}" for i in range(50)) for k in "ab")
+    rows = [(1, a), (2, a), (2, b), (3, "once more"), (3, "once more"), (4, ""), (4, ""), (5, ""), (None, a), (None, a)]
+    kept = corpus.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), data_dir).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (3, "once more"), (4, ""), (5, ""), (None, a), (None, a)])
