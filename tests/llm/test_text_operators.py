@@ -221,6 +221,15 @@ def test_main_text_of_a_page():
     assert [html_text.main_text(t, tree) for t in (None, "", "<p", "<script>x")] == [""] * 4
 
 
+@pytest.mark.parametrize(("wrapper", "kept"), [
+    ('<div class="content-sidebar-wrap">', True), ("<div class='page has-sidebar'>", True), ('<div class="sidebar"><main>', True),
+    ('<div class="sidebar"><article>', True), ("<div hidden><article>", False), ('<div id="comments"><article>', False), ('<div class="left-sidebar">', False),
+])
+def test_layout_classes_do_not_hide_the_article(wrapper, kept):
+    text = " ".join(["word"] * 60)
+    assert html_text.main_text(f"{wrapper}<p>{text}</p><p>{text}</p>", html_text.trained_tree()) == (f"{text}\n\n{text}" if kept else "")
+
+
 def test_pipeline_keeps_the_columns_and_clean_documents(spark, data_dir):
     corpus = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(data_dir, "sf0.001")

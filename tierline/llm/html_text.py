@@ -46,10 +46,15 @@ ASIDE_WORDS = {
     "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Words that make a class tell of the layout around an element, as in "has-sidebar" or "content-sidebar-wrap".
+LAYOUT_WORDS = {"has", "with", "without", "no", "layout", "grid", "columns"}
+WRAPPERS = {"wrap", "wrapper", "container"}
 ARTICLE = {"article", "main"}
 
-#: Kinds of region.
-BESIDE, UNKNOWN, INSIDE = -1, 0, 1
+#: Kinds of region. An article inside one that is APART (hidden, or comments, teasers and the like) is no main text.
+APART, BESIDE, UNKNOWN, INSIDE = -2, -1, 0, 1
+APART_ELEMENTS = {"nav", "footer", "aside", "dialog"}
+APART_WORDS = {"comment", "comments", "disqus", "replies", "related", "recommended", "promo", "promotion", "sponsored"}
 
 
 class Block(NamedTuple):
@@ -59,17 +64,25 @@ class Block(NamedTuple):
     region: int
 
 
+def named_aside(attributes: str) -> set[str]:
+    """The words by which an element's class, id or role names it as no article text."""
+    found = set()
+    for value in NAMES.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = [w.lower() for w in WORD.findall(name)]
+            if not LAYOUT_WORDS.intersection(words) and not ("content" in words and words[-1] in WRAPPERS):
+                found |= ASIDE_WORDS.intersection(words)
+    return found
+
+
 def region_of(name: str, attributes: str, around: int) -> int:
-    if name in ARTICLE:
-        return around if around == BESIDE else INSIDE
+    if around == APART or name in APART_ELEMENTS or attributes and HIDDEN.search(attributes):
+        return APART
     if name in ASIDE or name == "header" and around != INSIDE:
         return BESIDE
-    if attributes:
-        if HIDDEN.search(attributes):
-            return BESIDE
-        if name not in ("body", "html") and any(w.lower() in ASIDE_WORDS for value in NAMES.findall(attributes) for w in WORD.findall(value)):
-            return BESIDE
-    return around
+    if attributes and name not in ("body", "html", "main") and (words := named_aside(attributes)):
+        return APART if words & APART_WORDS else BESIDE
+    return INSIDE if name in ARTICLE else around
 
 
 def blocks(html: str) -> list[Block]:
