@@ -154,6 +154,7 @@ def test_archives_round_trip(spark):
     for i, _, html in rows:
         raw = (html or "").encode()
         assert (got[i].payload_bytes, got[i].payload_digest) == (len(raw), hashlib.sha1(raw).hexdigest())
+        assert (got[i].url, got[i].payload) == ("about:blank" if i == 2 else "u", None if got[i].refers_to else raw)
 
 
 def test_normaliser_gives_each_record_its_own_member():

@@ -93,10 +93,17 @@ def site_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Archives every page, gives each record its own gzip member and index line, and reads all records back."""
+    """Archives every page, gives each record its own gzip member and index line, and reads all records back.
+
+    Length and digest are those of the payload read; a record without one gives what its headers say.
+    """
     files = new_run_folder(spark, "warc")
     streams = warc.write_streams(table(spark, folder, "pages"), files, SHARED_BYTES)
-    return warc.read_archives(warc.normalise_archives(streams, files), files)
+    read = warc.read_archives(warc.normalise_archives(streams, files), files)
+    return read.select(
+        "page_id", "url", F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type", "refers_to",
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ task writes files of its own name, and only names that a finished task reports
 are read: a lost executor leaves at worst an unused file.
 
 Defined results: a null page counts as empty. A page without an id is archived
-under a random record id and read back without one.
+under a random record id and read back without one. A URL is archived without
+white space and control characters, a missing one as about:blank.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ END = b"\r\n\r\n"
 PIECE = 1 << 20
 #: An archive is closed once it holds this many bytes of records before compression.
 ARCHIVE_BYTES = 256 << 20
+#: Records read back are passed on once they hold this many bytes.
+READ_BYTES = 8 << 20
 CAPTURED = "2026-01-01T00:00:00Z"
 
 _length = re.compile(rb"^Content-Length: *(\d+)", re.I | re.M)
@@ -62,14 +65,18 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
     return "\r\n".join(head).encode() + END + block + END
 
 
-def parsed(member: bytes) -> tuple[int | None, int, str, str, int | None]:
-    """Page id, payload bytes, payload digest (hex), record type and the page referred to."""
+def parsed(member: bytes) -> tuple[int | None, str, bytes | None, int, str, str, int | None]:
+    """Page id, URL, payload (none in a revisit record), its length and digest (hex) by the headers, record type and the page referred to."""
     head, _, block = member.partition(END)
     fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n")[1:])
     page = lambda name: int(m[1]) if (m := re.fullmatch(rb"<urn:page:(-?\d+)>", fields.get(name, b""))) else None
     digest = base64.b32decode(fields[b"WARC-Payload-Digest"].removeprefix(b"sha1:")).hex()
-    size = int(_length.search(block.partition(END)[0])[1])
-    return page(b"WARC-Record-ID"), size, digest, fields[b"WARC-Type"].decode(), page(b"WARC-Refers-To")
+    http, _, payload = block.removesuffix(END).partition(END)
+    kind = fields[b"WARC-Type"].decode()
+    return (
+        page(b"WARC-Record-ID"), fields[b"WARC-Target-URI"].decode(), None if kind == "revisit" else payload,
+        int(_length.search(http)[1]), digest, kind, page(b"WARC-Refers-To"),
+    )
 
 
 def records(stream: BinaryIO) -> Iterator[bytes]:
@@ -171,19 +178,30 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """One row for each record of normalised archives, fetched through their indexes."""
+    """One row for each record of normalised archives, fetched through their indexes.
+
+    `payload` is the page as stored, null where the record refers to another
+    page; `payload_bytes` and `payload_digest` are what the headers say of it.
+    """
+    columns = ["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    table = lambda found: pd.DataFrame(found, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, _ = opened(folder)
         for rows in batches:
             for path in rows.path:
                 with store.open_input_stream(f"{path}.idx") as index, store.open_input_file(path) as archive:
-                    found = []
+                    found, size = [], 0
                     for line in index.read().splitlines():
                         offset, length = map(int, line.split())
                         archive.seek(offset)
-                        found.append(parsed(zlib.decompress(archive.read(length), 31)))
-                yield pd.DataFrame(found, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]).astype({"page_id": "Int64", "refers_to": "Int64"})
-
-    schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+                        item = zlib.decompress(archive.read(length), 31)
+                        found.append(parsed(item))
+                        size += len(item)
+                        if size >= READ_BYTES:
+                            yield table(found)
+                            found, size = [], 0
+                yield table(found)
+
+    schema = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
     return by_archive(archives).mapInPandas(run, schema)
