@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from tierline.llm import bpe, html_text, line_rules, quality, toxicity, warc
 from tierline.llm.decontamination import contained_items
+from tierline.llm.filter_audit import filter_interactions
 from tierline.llm.labelled import fold, labelled_sample
 from tierline.llm.line_dedup import drop_boilerplate
 from tierline.llm.near_duplicates import near_duplicates
 from tierline.llm.token_counts import section_tokens
+from tierline.llm.vector_search import nearest
 from tierline.session import new_run_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -121,3 +123,20 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     pages = table(spark, folder, "pages").select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five corpus filters remove from each language, under all 120 orders of applying them."""
+    return filter_interactions(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def whole_vectors(embeddings: DataFrame) -> DataFrame:
+    """`vec_id` and `vector`, each component as a whole number of 1024ths, rounded down; vectors with a component that is no finite number are left out."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    return embeddings.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("long")).alias("vector"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors of highest inner product for every vector whose id is divisible by 100."""
+    vectors = whole_vectors(table(spark, folder, "embeddings"))
+    return nearest(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
