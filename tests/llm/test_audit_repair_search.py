@@ -1,15 +1,17 @@
 """Filter orders, conversation repair and vector search against brute force. All rows are made up for the tests."""
 
+import os
 import re
 from itertools import permutations
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tierline.llm import queries
 from tierline.llm.conversation_repair import BLOCK, cheapest, repair_conversations, repair_plan, SOUND
-from tierline.llm.filter_audit import filter_interactions
+from tierline.llm.filter_audit import ORDERS_SQL, filter_interactions
 from tierline.llm.vector_search import nearest
 
 
@@ -143,3 +145,16 @@ def test_few_or_no_vectors(spark):
 def test_components_become_whole_numbers(spark):
     df = spark.createDataFrame([(1, [0.5, -0.0001]), (2, [float("nan")]), (3, [float("inf")]), (4, [None]), (5, None)], "vec_id long, embedding array<float>")
     assert [(r.vec_id, r.vector) for r in queries.whole_vectors(df).collect()] == [(1, [512, -1])]
+
+
+@pytest.mark.parametrize(("job", "sql", "tables"), [
+    (queries.filter_order_audit, ORDERS_SQL, ["documents", "labels"]), (queries.nearest_vectors, queries.NEAREST_SQL, ["embeddings"]),
+])
+def test_whole_tables_equal_sql(spark, data_dir, job, sql, tables):
+    folder = os.path.join(data_dir, "sf0.01")
+    known = duckdb.connect()
+    for name in tables:
+        known.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+    want = known.sql(sql)
+    got = job(spark, folder).select(want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(want.fetchall())

@@ -120,3 +120,33 @@ def filter_interactions(documents: DataFrame, labels: DataFrame, part: str = "la
     """
     schema = "part string, filter_order string, step int, " + ", ".join(f"{c} long" for c in [*COUNTS, "shapley"])
     return counts_by_mask(documents, labels, part).groupBy("part").applyInPandas(steps_of_part, schema)
+
+
+#: What `filter_interactions` returns by language, over views named `documents` (unique ids) and `labels`.
+ORDERS_SQL = r"""
+WITH words AS (
+  SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS w FROM documents
+), fails AS (
+  SELECT part, coalesce(quality = 1, false) AS good, coalesce(toxic = 1, false) AS toxic, map {
+    'A': len(w) < 100, 'B': 100 * len(list_distinct(w)) < 80 * len(w),
+    'C': 100 * length(regexp_replace(text, '[^A-Z]', '', 'g')) > 10 * length(text),
+    'D': regexp_matches(text, '[#$%&*|]'), 'E': doc_id > min(doc_id) OVER (PARTITION BY text)} AS f
+  FROM words LEFT JOIN labels USING (doc_id)
+), kinds AS (
+  SELECT part, good, toxic, f, len(list_filter(map_values(f), lambda x: x)) AS fails, count(*) AS n FROM fails GROUP BY ALL
+), letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x), orders AS (
+  SELECT a.x || b.x || c.x || d.x || e.x AS filter_order FROM letters a, letters b, letters c, letters d, letters e
+  WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+), steps AS (
+  SELECT part, filter_order, step, filter_order[step] AS own, good, toxic, n, f[filter_order[step]] AS failed, fails,
+    len(list_filter(range(1, step), lambda i: f[filter_order[i]])) > 0 AS gone
+  FROM kinds, orders, range(1, 6) AS r(step)
+), counted AS (
+  SELECT part, filter_order, step, own,
+    sum(CASE WHEN NOT gone AND NOT failed THEN n ELSE 0 END) AS kept, sum(CASE WHEN NOT gone AND failed THEN n ELSE 0 END) AS removed,
+    sum(CASE WHEN gone AND failed THEN n ELSE 0 END) AS redundant, sum(CASE WHEN failed AND fails = 1 THEN n ELSE 0 END) AS unique_fails,
+    sum(CASE WHEN NOT gone AND failed AND good THEN n ELSE 0 END) AS good_lost, sum(CASE WHEN NOT gone AND failed AND toxic THEN n ELSE 0 END) AS toxic_lost
+  FROM steps GROUP BY ALL
+)
+SELECT * EXCLUDE (own), sum(removed) OVER (PARTITION BY part, own) AS shapley FROM counted
+"""

@@ -140,3 +140,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors of highest inner product for every vector whose id is divisible by 100."""
     vectors = whole_vectors(table(spark, folder, "embeddings"))
     return nearest(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+#: What `nearest_vectors` returns, over a view named `embeddings`.
+NEAREST_SQL = """
+WITH whole AS (
+  SELECT vec_id, list_transform(embedding, lambda x: floor(x::DOUBLE * 1024)) AS v FROM embeddings
+  WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scored AS (
+  SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score FROM whole q JOIN whole c ON q.vec_id % 100 = 0 AND q.vec_id <> c.vec_id
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank, vec_id, score FROM scored QUALIFY rank <= 10
+"""
