@@ -144,6 +144,42 @@ def test_copies_do_not_pass_for_a_site_template(spark):
     assert {r.text for r in drop_boilerplate(documents(spark, copies, source="s")).collect()} == {"\n".join(shared), *(t.removeprefix("Menu\n") for t in own[:10])}
 
 
+def test_a_template_is_dropped_from_thin_pages(spark):
+    shared = [f"line {k} of a template that stands on every page" for k in range(20)]
+    own = [" ".join(f"own{i}x{j}" for j in range(12)) for i in range(300)]
+    out = {r.doc_id: r.text for r in drop_boilerplate(documents(spark, ["\n".join([*shared, t]) for t in own], source="s", _lines="clash", _site=1)).collect()}
+    assert out == dict(enumerate(own))
+
+
+def test_small_sites_go_by_their_ratio(spark):
+    text = "\n".join(f"sentence {k} of a page that has a near copy" for k in range(30))
+    rows = [(0, "two", "Menu\n" + "first page " * 20), (1, "two", "Menu\n" + "another text " * 20), (2, "copy", text), (3, "copy", text + "\nprinted"), (4, "one", "Menu")]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    out = {r.doc_id: r.text for r in drop_boilerplate(df).collect()}
+    assert out == {i: t.removeprefix("Menu\n") for i, _, t in rows}
+
+
+def line_shares(rows, ratio):
+    """Lines on at least `ratio` of the pages of a site, by counting; no page is a copy of another."""
+    sites = {}
+    for _, site, text in rows:
+        sites.setdefault(site, []).append({line.strip() for line in text.split("\n")})
+    return {s: {x for page in pages for x in page if x and sum(x in p for p in pages) >= max(2, ratio * len(pages))} for s, pages in sites.items()}
+
+
+def test_dropped_lines_equal_brute_force(spark):
+    draw = np.random.default_rng(6)
+    rows = []
+    for i in range(240):
+        own = [" ".join(f"w{draw.integers(10**6)}" for _ in range(60)) for _ in range(3)]
+        often = [f"line {k}" for k in range(8) if draw.random() < (k + 1) / 20]
+        rows.append((i, ["a", "b", None][i % 3], "\n".join(draw.permutation([*own, *often, ""]))))
+    drop = line_shares(rows, 0.2)
+    out = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string"), ratio=0.2).collect()}
+    wrong = [(site, line) for i, site, text in rows for line in text.split("\n") if (line in out[i].split("\n")) == (line in drop[site])]
+    assert not wrong and any(drop.values())
+
+
 def test_archives_round_trip(spark):
     long = "é" * 600
     rows = [(1, "u", long), (2, None, long), (3, "u", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u", "\r\n\r\nContent-Length: 9\r\n\r\n" * 60)]
@@ -225,12 +261,22 @@ def test_main_text_of_a_page():
 @pytest.mark.parametrize(("wrapper", "kept"), [
     ('<div class="content-sidebar-wrap">', True), ("<div class='page has-sidebar'>", True), ('<div class="sidebar"><main>', True),
     ('<div class="sidebar"><article>', True), ("<div hidden><article>", False), ('<div id="comments"><article>', False), ('<div class="left-sidebar">', False),
+    ('<article class="post category-social">', True), ('<article class="post tag-cookies comments-open">', True), ('<main class="search">', True),
+    ('<div class="share-story">', True), ('<div class="search-results-article">', True), ('<div class="tag-cookies">', True), ("<article hidden>", False),
+    ('<article class="post"><article class="comment">', False), ('<div class="related-posts">', False), ('<div class="sidebarWrapper">', False),
+    ('<form action="/"><header>Site</header><div>', True), ("<form><label>Mail</label>", False),
 ])
 def test_layout_classes_do_not_hide_the_article(wrapper, kept):
     text = " ".join(["word"] * 60)
     assert html_text.main_text(f"{wrapper}<p>{text}</p><p>{text}</p>", html_text.trained_tree()) == (f"{text}\n\n{text}" if kept else "")
 
 
+def test_links_in_an_article_are_part_of_it():
+    text = " ".join(["word"] * 40)
+    page = f"<nav><ul><li><a>Home</a><li><a>News</a></ul></nav><article><p>{text}</p><ul><li><a>First source</a><li><a>Second</a><li><a>Third one</a></ul></article>"
+    assert html_text.main_text(page, html_text.trained_tree()) == f"{text}\n\nFirst source\n\nSecond\n\nThird one"
+
+
 def test_pipeline_keeps_the_columns_and_clean_documents(spark, data_dir):
     corpus = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(data_dir, "sf0.001")
@@ -246,5 +292,7 @@ def test_one_row_of_each_group_is_kept_whatever_its_id(spark, data_dir):
     corpus = pytest.importorskip("corpus_pipeline")
     a, b = (" ".join(f"{k}{i}" for i in range(50)) for k in "ab")
     rows = [(1, a), (2, a), (2, b), (3, "once more"), (3, "once more"), (4, ""), (4, ""), (5, ""), (None, a), (None, a)]
-    kept = corpus.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), data_dir).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus.keep_one_of_each_group(spark, docs, data_dir).collect()
+    assert corpus.keep_one_of_each_group(spark, docs.withColumn("_row", F.lit(1)), data_dir).count() == len(kept)
     assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (3, "once more"), (4, ""), (5, ""), (None, a), (None, a)])

@@ -45,11 +45,20 @@ ASIDE_WORDS = {
     "newsletter", "notice", "pagination", "popup", "promo", "promotion", "recommended", "related", "replies", "search", "share", "sharing", "sidebar",
     "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Words that say where an element stands or how it is built. A name of ASIDE_WORDS and these alone names the whole element,
+#: as in "left-sidebar" or "related-posts"; any other word makes it a name of something else, as in "share-story".
+PLACE_WORDS = {
+    "area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "col", "column", "content", "fixed", "form", "global", "group", "icons",
+    "inner", "item", "items", "left", "link", "links", "list", "main", "message", "outer", "overlay", "page", "panel", "posts", "primary", "right", "row",
+    "secondary", "section", "site", "slot", "sticky", "stories", "thread", "top", "unit",
+}
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-#: Words that make a class tell of the layout around an element, as in "has-sidebar" or "content-sidebar-wrap".
-LAYOUT_WORDS = {"has", "with", "without", "no", "layout", "grid", "columns"}
+#: Last words of a name that put an element around others: it is an aside only if nothing else is named.
 WRAPPERS = {"wrap", "wrapper", "container"}
 ARTICLE = {"article", "main"}
+#: What a form holds only if it goes around a whole page.
+FORM_END = re.compile(r"</form\b", re.I)
+PAGE_PARTS = re.compile(r"<(?:nav|header|footer|main|article|aside|h1)\b", re.I)
 
 #: Kinds of region. An article inside one that is APART (hidden, or comments, teasers and the like) is no main text.
 APART, BESIDE, UNKNOWN, INSIDE = -2, -1, 0, 1
@@ -65,24 +74,47 @@ class Block(NamedTuple):
 
 
 def named_aside(attributes: str) -> set[str]:
-    """The words by which an element's class, id or role names it as no article text."""
+    """The words by which a class, id or role names the whole element as no article text."""
     found = set()
     for value in NAMES.findall(attributes):
         for name in value.strip("\"'").split():
             words = [w.lower() for w in WORD.findall(name)]
-            if not LAYOUT_WORDS.intersection(words) and not ("content" in words and words[-1] in WRAPPERS):
-                found |= ASIDE_WORDS.intersection(words)
+            own = ASIDE_WORDS.intersection(words)
+            others = set(words) - own - (set() if words and words[-1] in WRAPPERS else PLACE_WORDS)
+            if own and others <= WRAPPERS:
+                found |= own
     return found
 
 
-def region_of(name: str, attributes: str, around: int) -> int:
+def region_of(name: str, attributes: str, around: int, in_article: bool, whole_page: bool) -> int:
+    """The region that an element opens.
+
+    Articles and the main element count by what they are, whatever their
+    class, unless they are hidden; an article inside an article may be a
+    comment. A form around a whole page is no form to fill in.
+    """
     if around == APART or name in APART_ELEMENTS or attributes and HIDDEN.search(attributes):
         return APART
-    if name in ASIDE or name == "header" and around != INSIDE:
+    if name in ARTICLE:
+        return APART if in_article and named_aside(attributes) & APART_WORDS else INSIDE
+    if name in ASIDE and not whole_page or name == "header" and around != INSIDE:
         return BESIDE
-    if attributes and name not in ("body", "html", "main") and (words := named_aside(attributes)):
+    if attributes and name not in ("body", "html") and not whole_page and (words := named_aside(attributes)):
         return APART if words & APART_WORDS else BESIDE
-    return INSIDE if name in ARTICLE else around
+    return around
+
+
+class Ahead:
+    """Where a pattern occurs next, for positions that only grow."""
+
+    def __init__(self, pattern: re.Pattern, html: str):
+        self.pattern, self.html, self.found = pattern, html, -1
+
+    def after(self, at: int) -> int:
+        if self.found < at:
+            match = self.pattern.search(self.html, at)
+            self.found = match.start() if match else len(self.html)
+        return self.found
 
 
 def blocks(html: str) -> list[Block]:
@@ -91,6 +123,8 @@ def blocks(html: str) -> list[Block]:
     parts: list[str] = []
     linked, links = 0, 0
     around: list[tuple[str, int]] = [("", UNKNOWN)]
+    articles = 0
+    form_end, page_part = Ahead(FORM_END, html), Ahead(PAGE_PARTS, html)
 
     def close() -> None:
         nonlocal linked
@@ -132,6 +166,7 @@ def blocks(html: str) -> list[Block]:
         if closing:
             for depth in range(len(around) - 1, 0, -1):
                 if around[depth][0] == name:
+                    articles -= sum(n == "article" for n, _ in around[depth:])
                     del around[depth:]
                     break
         elif name not in INLINE or tag[3]:
@@ -139,7 +174,9 @@ def blocks(html: str) -> list[Block]:
             if name in ("p", "li") and around[-1][0] == name:
                 around.pop()  # the next paragraph or item ends the last
                 before = around[-1][1]
-            around.append((name, region_of(name, tag[3], before)))
+            whole_page = name == "form" and page_part.after(at) < form_end.after(at)
+            around.append((name, region_of(name, tag[3], before, articles > 0, whole_page)))
+            articles += name == "article"
     close()
     return found
 
@@ -151,14 +188,15 @@ LABELLED = [
     (35, 0.1, 90, 0.0, 12, 0.0, -1, 0), (9, 0.0, 70, 0.0, 0, 0.0, -1, 0), (3, 0.0, 40, 0.0, 25, 0.0, -1, 0), (120, 0.0, 80, 0.0, 60, 0.0, -1, 0),
     (6, 0.0, 12, 0.0, 80, 0.0, 1, 1), (1, 0.0, 60, 0.0, 50, 0.0, 1, 1), (90, 0.0, 7, 0.0, 2, 0.0, 1, 1), (40, 0.1, 60, 0.0, 9, 0.0, 1, 1),
     (25, 0.4, 50, 0.0, 45, 0.1, 1, 1), (2, 0.0, 3, 0.0, 2, 0.0, 1, 1), (300, 0.0, 5, 0.0, 20, 0.0, 1, 1), (3, 1.0, 50, 0.0, 60, 0.0, 1, 1),
-    (2, 1.0, 3, 1.0, 2, 1.0, 1, 0), (4, 1.0, 2, 1.0, 5, 1.0, 1, 0), (3, 1.0, 4, 1.0, 0, 0.0, 1, 0), (5, 1.0, 3, 1.0, 30, 0.0, 1, 0),
+    (2, 1.0, 3, 1.0, 2, 1.0, 1, 1), (4, 1.0, 2, 1.0, 5, 1.0, 1, 1), (3, 1.0, 4, 1.0, 0, 0.0, 1, 1), (5, 1.0, 3, 1.0, 30, 0.0, 1, 1),
     (2, 1.0, 2, 1.0, 60, 0.0, -1, 0), (1, 1.0, 1, 1.0, 300, 0.0, -1, 0), (40, 1.0, 50, 0.0, 90, 0.0, -1, 0), (30, 0.6, 80, 0.0, 70, 0.0, -1, 0),
-    (5, 1.0, 3, 1.0, 80, 0.0, 0, 0), (2, 1.0, 2, 1.0, 120, 0.0, 1, 0), (2, 1.0, 70, 0.0, 3, 1.0, 1, 0), (8, 1.0, 45, 0.0, 55, 0.0, 1, 1),
+    (5, 1.0, 3, 1.0, 80, 0.0, 0, 0), (2, 1.0, 2, 1.0, 120, 0.0, 1, 1), (2, 1.0, 70, 0.0, 3, 1.0, 1, 1), (8, 1.0, 45, 0.0, 55, 0.0, 1, 1),
     (4, 1.0, 60, 0.0, 3, 1.0, -1, 0), (6, 1.0, 120, 0.0, 0, 0.0, -1, 0), (8, 1.0, 50, 0.0, 55, 0.0, -1, 0), (3, 1.0, 90, 0.0, 2, 1.0, 0, 0),
     (5, 1.0, 30, 0.0, 28, 0.0, -1, 0), (7, 0.8, 200, 0.0, 40, 0.2, -1, 0), (9, 1.0, 35, 0.1, 90, 0.0, -1, 0), (4, 1.0, 75, 0.0, 65, 0.0, 1, 1),
     (1, 1.0, 0, 0.0, 1, 1.0, 0, 0), (3, 1.0, 2, 1.0, 2, 1.0, 0, 0), (4, 0.8, 3, 1.0, 7, 0.0, 0, 0), (20, 0.9, 5, 1.0, 15, 0.9, 0, 0),
     (5, 0.0, 2, 1.0, 3, 1.0, 0, 0), (4, 0.0, 3, 0.9, 2, 0.9, 0, 0), (7, 0.0, 1, 1.0, 1, 1.0, 0, 0), (12, 0.7, 60, 0.0, 4, 1.0, 0, 0),
     (70, 0.0, 6, 0.0, 40, 0.0, 0, 1), (45, 0.1, 70, 0.0, 5, 0.0, 0, 1), (6, 0.0, 3, 1.0, 55, 0.0, 0, 1), (8, 0.0, 50, 0.0, 65, 0.0, 0, 1),
+    (60, 0.0, 55, 0.0, 0, 0.0, 0, 1), (45, 0.0, 0, 0.0, 60, 0.0, 0, 1), (25, 0.1, 40, 0.0, 0, 0.0, 0, 1), (50, 0.0, 0, 0.0, 0, 0.0, 0, 1),
     (30, 0.0, 2, 1.0, 3, 1.0, 0, 1), (18, 0.1, 22, 0.0, 30, 0.0, 0, 1), (3, 0.0, 35, 0.0, 28, 0.0, 0, 1), (150, 0.2, 4, 0.0, 3, 1.0, 0, 1),
 ]
 

@@ -41,6 +41,8 @@ PLANES = 4
 HUBS = 3
 #: Texts of each side that meet in one part of a comparison.
 TOGETHER = 500
+#: Parts that the rows of one block are dealt into before they learn the block's size.
+SALTS = 64
 #: Shingles whose signatures are built at once.
 AT_ONCE = 200_000
 
@@ -124,11 +126,18 @@ def dealt_in_blocks(asking: DataFrame, asked: DataFrame) -> DataFrame:
     def parts(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("block").agg(F.ceil(F.count("*") / TOGETHER).cast("int").alias(name))
 
-    sizes = parts(asking, "rows").join(parts(asked, "columns"), "block")
+    hashed = F.xxhash64("doc_id")
+    large = parts(asking, "rows").join(parts(asked, "columns"), "block").where("rows > 1 OR columns > 1")
+    sizes = large.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+    def sized(side: DataFrame) -> DataFrame:
+        salted = side.select("block", "doc_id", "root", F.pmod(hashed, F.lit(SALTS)).cast("int").alias("salt"))
+        return salted.join(sizes, ["block", "salt"], "left").fillna(1, ["rows", "columns"])
+
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    own = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
-    a = asking.join(sizes, "block").select("block", "doc_id", "root", own("rows").alias("row"), every("columns").alias("column"), F.lit(0).alias("role"))
-    b = asked.join(sizes, "block").select("block", "doc_id", "root", every("rows").alias("row"), own("columns").alias("column"), F.lit(1).alias("role"))
+    own = lambda count: F.pmod(hashed, F.col(count)).cast("int")
+    a = sized(asking).select("block", "doc_id", "root", own("rows").alias("row"), every("columns").alias("column"), F.lit(0).alias("role"))
+    b = sized(asked).select("block", "doc_id", "root", every("rows").alias("row"), own("columns").alias("column"), F.lit(1).alias("role"))
     return a.union(b)
 
 

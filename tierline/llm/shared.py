@@ -18,6 +18,14 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{folder}/{name}")
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores before it until no column is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def few(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Series]:
     """The same values in smaller batches, so that results of long texts leave the worker sooner."""
     for batch in batches:
