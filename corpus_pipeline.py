@@ -20,15 +20,16 @@ from tierline.llm.decontamination import contained_items
 from tierline.llm.line_dedup import drop_boilerplate
 from tierline.llm.near_duplicates import near_duplicates
 from tierline.llm.quality import quality_score
-from tierline.llm.shared import stored
+from tierline.llm.shared import spare_name, stored
 from tierline.session import new_run_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     weights = queries.quality_model(spark, docs, queries.table(spark, sf_dir, "labels"))
-    scored = docs.withColumn("_score", quality_score(F.col("text"), weights))
-    return scored.where(F.col("_score") >= queries.GOOD).select(*[F.col(f"`{c}`") for c in docs.columns])
+    score = spare_name(docs, "_score")
+    scored = docs.withColumn(score, quality_score(F.col("text"), weights))
+    return scored.where(F.col(score) >= queries.GOOD).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -46,16 +47,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows are compared under numbers of their own, as an id may be stored twice,
     with one text or with two. Texts without words are alike only under one id.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), new_run_folder(spark, "rows"), "numbered")
-    groups = near_duplicates(rows.where("doc_id IS NOT NULL").select(F.col("_row").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("_row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("_group"))
+    row = spare_name(docs, "_row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), new_run_folder(spark, "rows"), "numbered")
+    groups = near_duplicates(rows.where("doc_id IS NOT NULL").select(F.col(row).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(row), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("_group"))
     first = (
-        rows.select("doc_id", "_row").join(groups, "_row")
-        .groupBy("_group", F.when(F.col("_group").isNull(), F.col("doc_id"))).agg(F.min(F.struct("doc_id", "_row")).alias("first"))
-        .select("first._row")
+        rows.select("doc_id", row).join(groups, row)
+        .groupBy("_group", F.when(F.col("_group").isNull(), F.col("doc_id"))).agg(F.min(F.struct("doc_id", row)).alias("first"))
+        .select(f"first.{row}")
     )
-    kept = first.union(rows.where("doc_id IS NULL").select("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    kept = first.union(rows.where("doc_id IS NULL").select(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
