@@ -29,6 +29,12 @@ def test_oversized_delivery_is_flagged(spark):
     assert out[99]["expected_elements"] in (10.0, 11.0)
 
 
+def test_nothing_is_scored_before_the_first_staging(spark):
+    wh = Warehouse(spark, None, tempfile.mkdtemp(prefix="first-night-"))
+    wh.append(ENTITY_EXTRACT, spark.createDataFrame([(1, 1, 1, dt.datetime(2026, 3, 1), "product", "{}")], SCHEMAS[ENTITY_EXTRACT]))
+    assert loss_risk(wh).collect() == []
+
+
 def test_model_ranks_planted_losses_higher(spark):
     # Made-up history: products with a non-integer price were reported lost.
     wh = Warehouse(spark, None, tempfile.mkdtemp(prefix="risk-"))

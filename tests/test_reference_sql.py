@@ -65,9 +65,6 @@ JOBS = {
     "upsert_current_products": history.upsert_current_products,
 }
 
-# Where two stored rows tie on the smallest audit_id the report may keep either.
-AMBIGUOUS_ON = {("audit_history_trend", "odd")}
-
 
 def test_every_reference_has_a_job():
     assert set(available()) <= set(JOBS) | {"landed_reach_staging_check"}
@@ -76,8 +73,6 @@ def test_every_reference_has_a_job():
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference(spark, data_dir, name, scale):
-    if (name, scale) in AMBIGUOUS_ON:
-        pytest.skip("stored history has two different rows for one smallest audit_id")
     root = os.path.join(data_dir, scale)
     if not os.path.isdir(root):
         pytest.skip(f"{root} not present")

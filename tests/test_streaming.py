@@ -1,11 +1,13 @@
 """Continuous loads give the batch results however rows split into triggers."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from tierline.model import BATCH_EXTRACT, ENTITY_EXTRACT, STAGE_SPECS, STG_CUSTOMERS, STG_PRODUCTS
+from tierline.model import BATCH_EXTRACT, ENTITY_EXTRACT, SCHEMAS, STAGE_SPECS, STG_CUSTOMERS, STG_PRODUCTS
 from tierline.operators.compare import compare_counts
 from tierline.operators.routing import route_by_type
 from tierline.plans.ingest import load_new_events
@@ -55,6 +57,19 @@ def test_late_alerts_do_not_depend_on_triggers(spark, data_dir):
     assert sorted(map(repr, wh.table(loads.LATE_ALERTS).collect())) == sorted(map(repr, one))
 
 
+@pytest.mark.parametrize("triggers", [1, 2, 5])
+def test_late_alerts_with_deliveries_of_one_time(spark, triggers):
+    # Made-up deliveries: batches 7 and 9 share a time, and so do 3 and 8.
+    rows = [(5, 1), (9, 2), (7, 2), (8, 3), (3, 3)]
+    wh = Warehouse(spark, None, tempfile.mkdtemp(prefix="late-"))
+    landing = tempfile.mkdtemp(prefix="land-")
+    for i in range(triggers):
+        part = [(b, dt.datetime(2026, 3, day), None) for b, day in rows[i * len(rows) // triggers:(i + 1) * len(rows) // triggers]]
+        spark.createDataFrame(part, SCHEMAS[BATCH_EXTRACT]).coalesce(1).write.mode("append").parquet(landing)
+    loads.stream_late_alerts_into(wh, landing, tempfile.mkdtemp(prefix="ckpt-"), max_files=1)
+    assert sorted((r.batch_id, r.highest_seen) for r in wh.table(loads.LATE_ALERTS).collect()) == [(3, 9), (8, 9)]
+
+
 def test_stream_counts_equal_batch_counts(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     got = {r["target_object"]: r for r in loads.stream_reconcile_counts(spark, root).collect()}

@@ -22,10 +22,12 @@ MALFORMED_JSON = "malformed_json"
 BAD_BATCH_DATA = "bad_batch_data"
 BAD_ELEMENT = "bad_element"
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 # A number outside strings, after whatever comes before it.
 _NUMBER = r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+# A member's string, after whatever comes before it.
+_MEMBER_STRING = r'\G((?:[^":]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|:(?!\s*+"))*+:\s*+")([^"\\]*+(?:\\.[^"\\]*+)*+")'
 # Characters that occur in no text. They mark numbers (on both sides) and strings (at the start).
 _DIGITS, _STRING = "\ufdd0", "\ufdd1"
 # Any option keeps the optimizer from parsing once for every field that is read.
@@ -57,23 +59,6 @@ def scalar(text: Column) -> Column:
     )
 
 
-def variant_kind(v: Column) -> Column:
-    """The JSON kind of variant `v`: string, number, boolean, null, object or array.
-
-    Returns SQL NULL when `v` itself is SQL NULL (an absent member).
-    """
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s == "VOID", "null")
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
-
-
 ENVELOPE = (
     "struct<batch_id: string, source_system: string, "
     "batch_data: array<struct<entity_id: string, entity_type: string, entity: string>>>"
@@ -196,23 +181,20 @@ def int_error(text: Column) -> Column:
 
 
 def member_kinds(body: Column) -> Column:
-    """Array of (member, kind) for each top-level member of a JSON object body.
+    """Array of the different (member, kind) of the top-level members of a JSON object body.
 
     Kinds are 'string', 'integer' (a number without fraction or exponent),
     'decimal' (any other number), 'boolean', 'null', 'object' and 'array'.
-    Integer and decimal are told apart on the delivered digits.
+    A body may repeat a member; each kind that it has then counts.
     """
-    members = F.try_variant_get(F.try_parse_json(body), "$", "map<string,variant>")
-    texts = F.from_json(body, "map<string,string>")
-
-    def kind(k: Column, v: Column) -> Column:
-        base = variant_kind(v)
-        return F.when(
-            base == "number",
-            F.when(texts[k].rlike(_INTEGER_TEXT), "integer").otherwise("decimal"),
-        ).otherwise(base)
-
-    return F.transform(
-        F.map_entries(members),
-        lambda e: F.struct(e.getField("key").alias("member"), kind(e.getField("key"), e.getField("value")).alias("kind")),
-    )
+    strings = F.regexp_replace(body, F.lit(_MEMBER_STRING), F.lit(f"$1{_STRING}$2"))
+    marked = F.regexp_replace(strings, F.lit(_NUMBER), F.lit(f'$1"{_DIGITS}$2{_DIGITS}"'))
+
+    def kind(v: Column) -> Column:
+        return (
+            F.when(v.isNull(), "null").when(_is_string(v), "string").when(v.startswith("{"), "object").when(v.startswith("["), "array")
+            .when(~v.startswith(_DIGITS), "boolean").when(scalar(v).rlike(_INTEGER_TEXT), "integer").otherwise("decimal")
+        )
+
+    members = F.map_entries(F.from_json(marked, "map<string,string>", _OPTIONS))
+    return F.array_distinct(F.transform(members, lambda e: F.struct(e["key"].alias("member"), kind(e["value"]).alias("kind"))))

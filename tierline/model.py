@@ -106,7 +106,7 @@ SCHEMAS: dict[str, StructType] = {
     LATE_ALERTS: columns(
         "batch_id BIGINT, extraction_date TIMESTAMP_NTZ, highest_seen BIGINT"
     ),
-    LATE_STATE: columns("highest BIGINT"),
+    LATE_STATE: columns("latest TIMESTAMP_NTZ, highest_before BIGINT, highest_at BIGINT"),
     STREAM_COUNTS: columns(
         "target_object STRING, raw_batch_id_count BIGINT, stg_batch_id_count BIGINT, "
         "raw_records_count BIGINT, stg_records_count BIGINT"

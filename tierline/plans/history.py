@@ -139,11 +139,14 @@ def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _first_per_job(overview: DataFrame) -> DataFrame:
-    """Per (target_object, audit_job_id), the row with the smallest audit_id."""
-    cols = [c for c in overview.columns if c not in ("target_object", "audit_job_id", "audit_id")]
-    best = F.min(F.struct("audit_id", *cols))
-    return overview.groupBy("target_object", "audit_job_id").agg(best.alias("__w")).select(
-        "target_object", "audit_job_id", "__w.*"
+    """Per (target_object, audit_job_id), the row with the smallest audit_id.
+
+    Rows that share it go by time, the two differences and the result, NULLs last.
+    """
+    order = ["created_date", "batch_id_audit_difference", "records_audit_difference", "records_audit_result"]
+    keys = [k for i, c in enumerate(order) for k in (F.col(c).isNull().alias(f"__n{i}"), F.col(c))]
+    return overview.groupBy("target_object", "audit_job_id").agg(F.min(F.struct("audit_id", *keys)).alias("__w")).select(
+        "target_object", "audit_job_id", *[f"__w.{c}" for c in ["audit_id", *order]]
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions import json as J
-from tierline.functions.rows import keep_rows
+from tierline.functions.rows import keep_rows, literal_rows
 from tierline.model import BATCH_EXTRACT, ENTITY_EXTRACT, MISSING_IN_TARGET, RECON_DETAIL, STAGE_SPECS
 from tierline.operators.incremental import high_water_marks
 from tierline.plans.ingest import with_validation
@@ -133,7 +133,8 @@ def loss_risk(wh: Warehouse) -> DataFrame:
     audit of its staging table. Training rows are the events at or below
     their table's staging mark (staging has seen them); new events are those
     above it. The model is a logistic regression fitted with MLlib, which
-    trains on the partitioned rows without collecting them.
+    trains on the partitioned rows without collecting them. As long as staging
+    has seen no events, nothing can be learned and nothing is scored.
     """
     events = wh.table(ENTITY_EXTRACT)
     feats = event_features(events)
@@ -157,6 +158,8 @@ def loss_risk(wh: Warehouse) -> DataFrame:
     )
     train = labelled.where(F.col("batch_id") <= F.col("__mark"))
     score = labelled.where(F.col("batch_id") > F.col("__mark"))
+    if train.isEmpty():
+        return literal_rows(wh.spark, [], "target_object STRING, batch_id BIGINT, entity_event_id BIGINT, loss_probability DOUBLE")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features"),

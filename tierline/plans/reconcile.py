@@ -104,7 +104,9 @@ def overview_counts(wh: Warehouse, rules: list[Rule], use_join: bool = False) ->
     Rules are grouped by the table they read: every rule over one source
     (after its optional lookup join) is counted in one pass with its filter as
     a condition, and every rule over one target table in another pass, so a
-    run scans each audited table once however many rules it has.
+    run scans each audited table once however many rules it has. A side whose
+    table is NULL or unknown has NULL counts, and one whose column is NULL or
+    not in its table has no key count.
     """
     tables = rule_tables(wh, rules)
     if not rules:
@@ -120,20 +122,29 @@ def overview_counts(wh: Warehouse, rules: list[Rule], use_join: bool = False) ->
         sources.setdefault(r.joined_source if use_join else (r.source_object,), []).append((i, r))
         targets.setdefault(r.target_object, []).append((i, r))
 
-    def side(df: DataFrame, specs, prefix: str) -> DataFrame:
-        batch = "batch_id" if "batch_id" in df.columns else None
-        return counts_per_condition(df, specs, batch).select(
+    def side(df: DataFrame | None, specs, prefix: str) -> DataFrame:
+        if df is None:
+            counts = literal_rows(wh.spark, [(i, None, None) for i, _, _ in specs], "id BIGINT, batch_count BIGINT, key_count BIGINT")
+            known = []
+        else:
+            present = {c.lower() for c in df.columns}
+            specs = [(i, p, k if k is not None and k.lower() in present else None) for i, p, k in specs]
+            counts = counts_per_condition(df, specs, "batch_id" if "batch_id" in present else None)
+            known = [i for i, _, k in specs if k is not None]
+        return counts.select(
             F.col("id").alias("__rule"),
             F.col("batch_count").alias(f"{prefix}_batch_id_count"),
-            F.col("key_count").alias(f"{prefix}_records_count"),
+            F.when(F.col("id").isin(known), F.col("key_count")).alias(f"{prefix}_records_count"),
         )
 
     raw = []
     for (name, *_), rs in sources.items():
-        df = apply_rule_join(tables[name], rs[0][1], tables) if use_join else tables[name]
+        df = tables.get(name)
+        if use_join and df is not None:
+            df = apply_rule_join(df, rs[0][1], tables)
         own = lambda r: r.source_filter if use_join else F.expr(r.filter_query) if r.has_filter else None
         raw.append(side(df, [(i, own(r), r.source_column) for i, r in rs], "raw"))
-    stg = [side(tables[name], [(i, None, r.target_column) for i, r in rs], "stg") for name, rs in targets.items()]
+    stg = [side(tables.get(name), [(i, None, r.target_column) for i, r in rs], "stg") for name, rs in targets.items()]
     labels = literal_rows(
         wh.spark,
         [(i, r.reference_id, r.load_phase,
@@ -279,15 +290,17 @@ def compared_pairs(wh: Warehouse, rules: list[Rule]) -> DataFrame:
 
     Rules that share a source filter and target share one join: the rules'
     comparisons become an array of structs that is inlined after the join, so
-    a table pair is joined once however many columns are compared.
+    a table pair is joined once however many columns are compared. A rule that
+    names a NULL or unknown table or column compares nothing.
     """
+    source_all = wh.table(ENTITY_EXTRACT)
+    known = {r.target_object for r in rules if r.target_object in SCHEMAS or r.target_object is not None and wh.exists(r.target_object)}
     groups: dict[tuple, list[tuple[int, Rule]]] = {}
     for i, r in enumerate(rules):
-        if r.target_object is None or r.source_column is None:
+        if r.target_object not in known or r.source_column not in source_all.columns:
             continue
         groups.setdefault((r.source_object, r.filter_query if r.has_filter else None, r.target_object), []).append((i, r))
     frames = []
-    source_all = wh.table(ENTITY_EXTRACT)
     for (src_name, _, tgt_name), rs in groups.items():
         target = wh.table(tgt_name)
         source = apply_rule_filter(source_all, rs[0][1]).alias("s")
@@ -685,21 +698,20 @@ def reconcile_overview_all_rules(spark: SparkSession, root: str) -> DataFrame:
 
     Rules are grouped on every field but reference_id (join included, though
     joins are not applied here). All rules over one table share one pass over
-    it, as in the key-rule overview. A side whose column is NULL counts no
-    values and reports NULL.
+    it, as in the key-rule overview. A side whose table or column is NULL or
+    unknown reports NULL, and a NULL count matches nothing, not even another.
     """
     wh = Warehouse(spark, root)
     rules = collect_rules(group_rules(wh.table(RECON_RULES), RULE_FIELDS + ("join_query",)))
     counts = overview_counts(wh, rules)
-    raw = F.when(F.col("source_column").isNotNull(), F.col("raw_records_count"))
-    stg = F.when(F.col("target_column").isNotNull(), F.col("stg_records_count"))
+    raw, stg = F.col("raw_records_count"), F.col("stg_records_count")
     return counts.select(
         "reference_id",
         "raw_batch_id_count",
         "stg_batch_id_count",
         raw.cast("bigint").alias("raw_values"),
         stg.cast("bigint").alias("stg_values"),
-        verdict(raw, stg).alias("values_result"),
+        F.when(raw == stg, MATCH).otherwise(MISMATCH).alias("values_result"),
     )
 
 

@@ -11,6 +11,9 @@ resumes from it.
 
 from __future__ import annotations
 
+import datetime as dt
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -173,31 +176,58 @@ def summarise_counts(state: DataFrame, targets: list[str]) -> DataFrame:
     )
 
 
-def late_alerts(batch: DataFrame, highest_before: int) -> DataFrame:
-    """Late deliveries of one micro-batch given the highest batch id seen before it.
+class Seen(NamedTuple):
+    """The latest extraction time of a stream, the highest batch id before it, and the highest at it."""
+
+    latest: dt.datetime | None
+    before: int
+    at: int
+
+
+def dated_batches(batch: DataFrame) -> DataFrame:
+    return batch.where(F.col("batch_id").isNotNull() & F.col("extraction_date").isNotNull()).select("batch_id", "extraction_date")
+
 
-    Within the micro-batch, H of a delivery is the larger of `highest_before`
-    and the largest batch id among its deliveries with a strictly earlier
-    extraction time. That running maximum is taken over range partitions of
-    the extraction times, so a large micro-batch is never one task.
+def late_alerts(batch: DataFrame, seen: Seen) -> DataFrame:
+    """Late deliveries of one micro-batch given what was seen before it.
+
+    H of a delivery is the largest batch id with a strictly earlier extraction
+    time, in this micro-batch or before. The running maximum inside it is taken
+    over range partitions of the extraction times, so a large micro-batch is
+    never one task.
     """
-    rows = batch.where(F.col("batch_id").isNotNull() & F.col("extraction_date").isNotNull()).select(
-        "batch_id", "extraction_date"
-    )
-    before = max_before(rows, "extraction_date", "batch_id", "__h")
-    h = F.greatest(F.lit(highest_before), F.coalesce(F.col("__h"), F.lit(highest_before)))
-    return before.select("batch_id", "extraction_date", h.cast("bigint").alias("highest_seen")).where(
+    before = max_before(dated_batches(batch), "extraction_date", "batch_id", "__h")
+    known = F.lit(seen.before)
+    if seen.latest is not None:
+        later = F.col("extraction_date") > F.lit(seen.latest.isoformat()).cast("timestamp_ntz")
+        known = F.when(later, F.lit(max(seen.before, seen.at))).otherwise(known)
+    return before.select("batch_id", "extraction_date", F.greatest(known, "__h").cast("bigint").alias("highest_seen")).where(
         F.col("batch_id") <= F.col("highest_seen")
     )
 
 
+def seen_after(batch: DataFrame, seen: Seen) -> Seen:
+    """What has been seen once a micro-batch is over."""
+    rows = dated_batches(batch)
+    newest = rows.agg(F.max("extraction_date")).first()[0]
+    if newest is None:
+        return seen
+    latest = newest if seen.latest is None else max(newest, seen.latest)
+    at_end = F.col("extraction_date") == F.lit(latest.isoformat()).cast("timestamp_ntz")
+    high = rows.agg(F.max(F.when(~at_end, F.col("batch_id"))).alias("before"), F.max(F.when(at_end, F.col("batch_id"))).alias("at")).first()
+    before, at = ([seen.before, seen.at], []) if latest != seen.latest else ([seen.before], [seen.at])
+    highest = lambda ids: max([i for i in ids if i is not None], default=0)
+    return Seen(latest, highest([*before, high["before"]]), highest([*at, high["at"]]))
+
+
 def stream_late_alerts_into(
     wh: Warehouse, source: str, checkpoint: str, max_files: int | None = None, until_done: bool = True,
 ) -> StreamingQuery:
     """Alert on deliveries landing with a batch id no higher than one already seen.
 
-    Files are expected to land in extraction-time order. The running maximum
-    batch id is the stream's only state: one number, stored per micro-batch.
+    Files are expected to land in extraction-time order; deliveries of one time
+    may be split over micro-batches. The stream's only state is one small row
+    for each micro-batch.
     """
     start = _kept_marks(wh, "late-start", [ENTITY_EXTRACT])[ENTITY_EXTRACT]
 
@@ -205,14 +235,14 @@ def stream_late_alerts_into(
         tag = f"late{epoch:09d}"
         if wh.committed_tag(LATE_STATE, tag) is not None:
             return
-        before = start
+        seen = Seen(None, start, start)
         if wh.exists(LATE_STATE):
-            row = wh.table(LATE_STATE).agg(F.max("highest").alias("h")).first()
-            before = max(start, int(row["h"])) if row["h"] is not None else start
-        wh.append(LATE_ALERTS, late_alerts(batch, before), tag=tag)
-        seen = batch.where("extraction_date IS NOT NULL").agg(F.max("batch_id").alias("m")).first()["m"]
-        highest = max(before, int(seen)) if seen is not None else before
-        wh.append(LATE_STATE, literal_rows(wh.spark, [(highest,)], "highest BIGINT"), tag=tag)
+            last = wh.table(LATE_STATE).agg(F.max(F.struct("latest", "highest_before", "highest_at"))).first()[0]
+            seen = Seen(*last) if last is not None else seen
+        wh.append(LATE_ALERTS, late_alerts(batch, seen), tag=tag)
+        latest, before, at = seen_after(batch, seen)
+        row = (None if latest is None else latest.isoformat(), before, at)
+        wh.append(LATE_STATE, literal_rows(wh.spark, [row], SCHEMAS[LATE_STATE]), tag=tag)
 
     stream = _reader(wh.spark, BATCH_EXTRACT, source, max_files)
     return _run(stream.writeStream.foreachBatch(per_batch), checkpoint, until_done)
