@@ -4,11 +4,20 @@ import os
 
 import pytest
 
-from tierline.plans import catalog, history, ingest, nightly, profiles, reconcile, staging
+from tierline.plans import catalog, deliveries, differences, history, ingest, losses, matching, nightly, profiles, reconcile, staging
 from tierline.plans.sql import available, reference_sql
+from tierline.streaming import sessions
 from tierline.testing.compare import diff, duckdb_rows
 
 JOBS = {
+    "audit_cube": losses.audit_cube,
+    "customers_under_two_ids": matching.customers_under_two_ids,
+    "silent_sources_together": deliveries.silent_sources_together,
+    "stream_delivery_sessions": sessions.stream_delivery_sessions,
+    "trailing_week_volume": deliveries.trailing_week_volume,
+    "audit_by_hash_tree": differences.audit_by_hash_tree,
+    "difference_digest": differences.difference_digest,
+    "price_in_force": history.price_in_force,
     "approx_reconcile_overview": reconcile.approx_reconcile_overview,
     "audit_history_trend": history.audit_history_trend,
     "audit_job_diff": history.audit_job_diff,

@@ -1,18 +1,19 @@
 """Continuous loads give the batch results however rows split into triggers."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from tierline.model import BATCH_EXTRACT, ENTITY_EXTRACT, SCHEMAS, STAGE_SPECS, STG_CUSTOMERS, STG_PRODUCTS
+from tierline.model import BATCH_EXTRACT, DELIVERY_SESSIONS, ENTITY_EXTRACT, SCHEMAS, STAGE_SPECS, STG_CUSTOMERS, STG_PRODUCTS
 from tierline.operators.compare import compare_counts
 from tierline.operators.routing import route_by_type
 from tierline.plans.ingest import load_new_events
 from tierline.sources.warehouse import Warehouse
-from tierline.streaming import loads
+from tierline.streaming import loads, sessions
 
 COLS = ["batch_id", "entity_id", "extraction_date", "entity_type", "entity_json_data"]
 
@@ -70,6 +71,26 @@ def test_late_alerts_with_deliveries_of_one_time(spark, triggers):
     assert sorted((r.batch_id, r.highest_seen) for r in wh.table(loads.LATE_ALERTS).collect()) == [(3, 9), (8, 9)]
 
 
+@pytest.mark.parametrize("triggers", [1, 3, 7])
+def test_bursts_do_not_depend_on_triggers_or_restarts(spark, triggers):
+    # Made-up deliveries: "a" pauses for exactly a day, then for a microsecond more; "b" delivers twice at one time.
+    start, day, tick = dt.datetime(2026, 3, 1), dt.timedelta(days=1), dt.timedelta(microseconds=1)
+    times = [("a", start), ("b", start), ("b", start), (None, start + day), ("a", start + day), ("a", start + 2 * day + tick), ("b", start + 5 * day)]
+    wh = Warehouse(spark, None, tempfile.mkdtemp(prefix="bursts-"))
+    landing, clock, ckpt = (tempfile.mkdtemp(prefix=f"{n}-") for n in ("land", "clock", "ckpt"))
+    sessions.tell_time(spark, clock, None)
+    for i in range(triggers):
+        part = [(1, at, json.dumps({"source_system": s} if s else {})) for s, at in times[i * len(times) // triggers:(i + 1) * len(times) // triggers]]
+        spark.createDataFrame(part, SCHEMAS[BATCH_EXTRACT]).coalesce(1).write.mode("append").parquet(landing)
+        if i == triggers // 2:
+            sessions.stream_sessions_into(wh, landing, clock, ckpt, max_files=1)
+    sessions.stream_sessions_into(wh, landing, clock, ckpt, max_files=1)
+    sessions.tell_time(spark, clock, start + 7 * day)
+    sessions.stream_sessions_into(wh, landing, clock, ckpt, max_files=1)
+    assert sorted(map(tuple, wh.table(DELIVERY_SESSIONS).collect())) == [
+        ("a", start, start + day, 2), ("a", start + 2 * day + tick, start + 2 * day + tick, 1), ("b", start, start, 2), ("b", start + 5 * day, start + 5 * day, 1)]
+
+
 def test_stream_counts_equal_batch_counts(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     got = {r["target_object"]: r for r in loads.stream_reconcile_counts(spark, root).collect()}

@@ -76,6 +76,12 @@ def parse_delivery(json_text: Column) -> Column:
     return F.when(alone & json_text.rlike(r"^\s*\{"), F.from_json(marked, ENVELOPE, _OPTIONS))
 
 
+def source_system(json_text: Column) -> Column:
+    """The delivery's top-level string member of that name, verbatim; NULL without one and for malformed text."""
+    text = parse_delivery(json_text).getField("source_system")
+    return F.when(_is_string(text), scalar(text))
+
+
 def delivery_reason(batch_id: Column, json_text: Column, doc: Column) -> Column:
     """First reason a delivery can never load, or NULL when it is valid.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,3 +41,8 @@ def literal_rows(spark: SparkSession, rows: list[tuple] | list[list], schema: st
         for row in rows
     ]
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
+
+
+def listed_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """Up to some thousand rows of numbers and strings, held in the plan as one JSON literal."""
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DecimalType,
     IntegerType,
     LongType,
     StringType,
@@ -26,6 +27,7 @@ _TYPES: dict[str, DataType] = {
     "STRING": StringType(),
     "BOOLEAN": BooleanType(),
     "TIMESTAMP_NTZ": TimestampNTZType(),
+    "DECIMAL": DecimalType(38, 0),
 }
 
 
@@ -50,10 +52,14 @@ QUARANTINE_DELIVERIES = "quarantine_deliveries"
 QUARANTINE_CUSTOMERS = "quarantine_customers"
 QUARANTINE_PRODUCTS = "quarantine_products"
 
+# Hashes of id ranges, stored for every committed part of the audited tables.
+RANGE_HASHES = "range_hashes"
+
 # Tables written by the continuous (streaming) jobs.
 LATE_ALERTS = "late_batch_alerts"
 LATE_STATE = "late_batch_state"
 STREAM_COUNTS = "stream_reconcile_counts"
+DELIVERY_SESSIONS = "delivery_sessions"
 
 SCHEMAS: dict[str, StructType] = {
     BATCH_EXTRACT: columns(
@@ -107,6 +113,10 @@ SCHEMAS: dict[str, StructType] = {
         "batch_id BIGINT, extraction_date TIMESTAMP_NTZ, highest_seen BIGINT"
     ),
     LATE_STATE: columns("latest TIMESTAMP_NTZ, highest_before BIGINT, highest_at BIGINT"),
+    RANGE_HASHES: columns(
+        "segment STRING, level INT, target_object STRING, range_start BIGINT, expected BOOLEAN, rows BIGINT, hash DECIMAL"
+    ),
+    DELIVERY_SESSIONS: columns("source_system STRING, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ, deliveries BIGINT"),
     STREAM_COUNTS: columns(
         "target_object STRING, raw_batch_id_count BIGINT, stg_batch_id_count BIGINT, "
         "raw_records_count BIGINT, stg_records_count BIGINT"

@@ -80,3 +80,40 @@ def max_before(df: DataFrame, order: str, value: str, out: str, partitions: int
     )
     joined = df.join(result, df[order] == result["__o"], "left")
     return joined.select(*[df[c] for c in df.columns], F.col(out))
+
+
+def last_known(rows: DataFrame, values: DataFrame, key: str, seq: str, cols: list[str], partitions: int | None = None) -> DataFrame:
+    """Add to each row `cols` and `known_<seq>` of the last of `values` with its key and a `seq` no greater than its own.
+
+    `values` has one row per key and `seq`. Rows without a key or `seq`, and
+    rows before the first value of their key, get NULLs. Both sides are laid
+    out together by key and `seq` over range partitions, so a key with very
+    many rows is spread over several. Inside a partition the last value is
+    carried along; across the border it comes from one row per partition.
+    """
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = F.struct(F.col(key).alias("k"), F.col(seq).alias("s"), *[F.col(c).alias(f"v{i}") for i, c in enumerate(cols)])
+    row = F.struct(*[F.col(c) for c in rows.columns])
+    placed = F.col(key).isNotNull() & F.col(seq).isNotNull()
+    both = values.where(placed).select(F.col(key).alias("__k"), F.col(seq).alias("__s"), found.alias("__value")).unionByName(
+        rows.where(placed).select(F.col(key).alias("__k"), F.col(seq).alias("__s"), row.alias("__row")), allowMissingColumns=True)
+    is_row = F.col("__row").isNotNull()
+    ranged = (
+        both.withColumn("__tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, "__k", "__s", is_row, "__tie")
+        .withColumn("__p", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    so_far = Window.partitionBy("__p").orderBy("__k", "__s", is_row).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    # The greatest value by key and `seq` is the last one of all partitions so far.
+    carried = ranged.groupBy("__p").agg(F.max("__value").alias("__last")).select("__p", F.max("__last").over(before).alias("__carried"))
+    known = F.coalesce(F.last("__value", ignorenulls=True).over(so_far), "__carried")
+    filled = ranged.join(F.broadcast(carried), "__p").withColumn("__known", known).where(is_row)
+    own = F.col("__known.k") == F.col("__k")
+    names = [*cols, f"known_{seq}"]
+    fields = [*[f"v{i}" for i in range(len(cols))], "s"]
+    out = filled.select("__row.*", *[F.when(own, F.col(f"__known.{f}")).alias(c) for f, c in zip(fields, names, strict=True)])
+    return out.unionByName(rows.where(~placed), allowMissingColumns=True)

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierline.model import RECON_DETAIL, RECON_OVERVIEW, MISSING_IN_TARGET, STG_CUSTOMERS, STG_PRODUCTS
-from tierline.operators.sequence import with_previous
+from tierline.model import ENTITY_EXTRACT, PRODUCTS, RECON_DETAIL, RECON_OVERVIEW, MISSING_IN_TARGET, STG_CUSTOMERS, STG_PRODUCTS
+from tierline.operators.sequence import last_known, with_previous
+from tierline.operators.routing import route_by_type
 from tierline.sources.warehouse import Warehouse
 
 CURRENT_CUSTOMERS = "current_customers"
@@ -138,6 +139,19 @@ def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def price_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw product event with the last staged price of its product up to it, and the event that set that price.
+
+    A staged NULL price replaces nothing; of copies of one event with
+    different prices the lowest counts.
+    """
+    wh = Warehouse(spark, root)
+    prices = wh.table(STG_PRODUCTS).where("unit_price IS NOT NULL").groupBy("product_id", "entity_event_id").agg(F.min("unit_price").alias("unit_price"))
+    events = route_by_type(wh.table(ENTITY_EXTRACT), PRODUCTS.entity_type).select("batch_id", "entity_event_id", F.col("entity_id").alias("product_id"))
+    priced = last_known(events, prices, "product_id", "entity_event_id", ["unit_price"])
+    return priced.withColumnRenamed("known_entity_event_id", "price_event_id")
+
+
 def _first_per_job(overview: DataFrame) -> DataFrame:
     """Per (target_object, audit_job_id), the row with the smallest audit_id.
 
