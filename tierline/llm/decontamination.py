@@ -97,7 +97,7 @@ def contained_items(documents: DataFrame, items: DataFrame, words: int = 5, perc
     lengths = sorted({w for _, w in classes})
     sizes = sorted({s for s, _ in classes})
     marks = known.select("size", "item_id", F.explode("marks").alias("value"))
-    held = known.select("item_id", F.size("held").alias("n_shingles"), F.explode("held").alias("value"))
+    held = known.select(F.explode("held").alias("value"))
     tests = spark.sparkContext.broadcast(({s: bitmap(marks.where(F.col("size") == s)) for s in sizes}, bitmap(held)))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,10 +119,8 @@ def contained_items(documents: DataFrame, items: DataFrame, words: int = 5, perc
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     hits = stored(documents.mapInPandas(search, "doc_id long, hits array<struct<size: int, value: long>>, found array<long>"), folder, "hits")
     candidates = hits.select("doc_id", F.inline("hits")).join(marks, ["size", "value"]).select("doc_id", "item_id").distinct()
-    shared = (
-        hits.select("doc_id", F.explode("found").alias("value")).distinct()
-        .join(held.distinct(), "value").groupBy("doc_id", "item_id")
-        .agg(F.count("*").alias("shared"), F.max("n_shingles").cast("long").alias("n_shingles"))
-        .where(F.col("shared") * 100 >= F.col("n_shingles") * percent)
-    )
-    return shared.join(candidates, ["doc_id", "item_id"], "left_semi").withColumn("containment", F.col("shared") / F.col("n_shingles"))
+    # One row for each candidate, however many items and documents have a phrase in common.
+    merged = lambda c: F.array_distinct(F.flatten(F.collect_list(c))).alias(c)
+    both = candidates.join(hits.groupBy("doc_id").agg(merged("found")), "doc_id").join(known.groupBy("item_id").agg(merged("held")), "item_id")
+    shared = both.select("doc_id", "item_id", F.size(F.array_intersect("found", "held")).cast("long").alias("shared"), F.size("held").cast("long").alias("n_shingles"))
+    return shared.where(F.col("shared") * 100 >= F.col("n_shingles") * percent).withColumn("containment", F.col("shared") / F.col("n_shingles"))
