@@ -4,6 +4,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
+from tierline.plans import ingest, staging
 from tierline.sources.files import land_delivery_files
 from tierline.sources.warehouse import Warehouse
 
@@ -34,3 +37,39 @@ def test_files_land_once_with_their_text(spark):
     _write(folder, 10, "20260108000000000000", 1, '{"batch_id": 10}')
     assert [r["batch_id"] for r in land_delivery_files(wh, folder).collect()] == [10]
     assert wh.table("batch_extract").count() == 5
+
+
+def test_a_stopped_landing_repeats_nothing(spark, monkeypatch):
+    """Made-up stop: the write leaves its rows without ever being committed."""
+    folder = tempfile.mkdtemp(prefix="files-")
+    for i in range(1, 4):
+        _write(folder, i, "20260105080000000000", 1, "{}")
+    wh = Warehouse(spark, None, tempfile.mkdtemp(prefix="land-"))
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        land_delivery_files(wh, folder)
+    finally:
+        conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    assert wh.table("batch_extract").count() == 0
+    assert land_delivery_files(wh, folder).count() == 3 and land_delivery_files(wh, folder).count() == 0
+    wh.replace("batch_extract", wh.table("batch_extract").where("batch_id > 1"))
+    assert land_delivery_files(wh, folder).count() == 0 and wh.table("batch_extract").count() == 2
+
+
+def test_a_failed_refresh_keeps_the_old_rows(spark, data_dir, monkeypatch, tmp_path):
+    root, work = os.path.join(data_dir, "sf0.001"), str(tmp_path / "work")
+    before = Warehouse(spark, root, work).table("entity_extract").count()
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(ingest, "number_events", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        ingest.full_refresh_entity_events(spark, root, work)
+    assert Warehouse(spark, root, work).table("entity_extract").count() == before
+    fresh = ingest.full_refresh_entity_events(spark, root, work)
+    assert fresh.agg({"entity_event_id": "min"}).first()[0] == 1
+
+
+def test_jobs_go_on_from_each_other_in_one_work_folder(spark, data_dir, tmp_path):
+    root, work = os.path.join(data_dir, "sf0.001"), str(tmp_path / "work")
+    assert ingest.load_entity_events(spark, root, work).count() > 0
+    assert ingest.load_entity_events(spark, root, work).count() == 0
+    assert staging.stage_customers(spark, root, work).count() > staging.stage_customers(spark, root).count()

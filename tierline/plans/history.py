@@ -109,21 +109,21 @@ def version_history(rows: DataFrame, key: str, attrs: list[str]) -> DataFrame:
 # -- jobs over a folder of tables -------------------------------------------
 
 
-def upsert_current_customers(spark: SparkSession, root: str) -> DataFrame:
+def upsert_current_customers(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Merge staged customers into the current customer table, latest event winning."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, work)
     return merge_current(wh, CURRENT_CUSTOMERS, wh.table(STG_CUSTOMERS), "customer_id", ["fname", "lname", "gender"])
 
 
-def upsert_current_products(spark: SparkSession, root: str) -> DataFrame:
+def upsert_current_products(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Merge staged products into the current product table, latest event winning."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, work)
     return merge_current(wh, CURRENT_PRODUCTS, wh.table(STG_PRODUCTS), "product_id", ["product_name", "unit_price"])
 
 
-def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+def customer_history_scd2(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Versioned customer history (type 2): one row per run of equal attributes."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, work)
     history = version_history(wh.table(STG_CUSTOMERS), "customer_id", ["fname", "lname", "gender"])
     return wh.replace(CUSTOMER_HISTORY, history)
 

@@ -122,9 +122,14 @@ def flatten_new_deliveries(deliveries: DataFrame, last_event_id: int) -> DataFra
     return number_events(explode_deliveries(deliveries, require_valid_id=True), last_event_id)
 
 
-def load_deliveries(wh: Warehouse, deliveries: DataFrame, last_event_id: int, tag: str | None = None) -> DataFrame:
+def load_deliveries(
+    wh: Warehouse, deliveries: DataFrame, last_event_id: int, tag: str | None = None, refresh: bool = False,
+) -> DataFrame:
     """Quarantine the invalid deliveries and append the numbered events of the rest.
 
+    With `refresh` these events become the whole table instead, in the same one
+    commit: until then, and if the load fails, the old rows stay visible.
+
     Each payload is parsed once: the parsed deliveries are kept on the
     executors (memory, then disk) for the quarantine write, the sampling of
     the numbering and its shuffle. Losing an executor only means recomputing
@@ -133,12 +138,13 @@ def load_deliveries(wh: Warehouse, deliveries: DataFrame, last_event_id: int, ta
     parsed = parse_deliveries(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wh.append(QUARANTINE_DELIVERIES, parsed.where(F.col("reason").isNotNull()), tag=tag)
-        return wh.append(ENTITY_EXTRACT, number_events(elements_of(parsed), last_event_id), tag=tag)
+        store = wh.replace if refresh else wh.append
+        return store(ENTITY_EXTRACT, number_events(elements_of(parsed), last_event_id), tag=tag)
     finally:
         parsed.unpersist()
 
 
-def load_new_events(wh: Warehouse, deliveries_filter=None) -> DataFrame:
+def load_new_events(wh: Warehouse) -> DataFrame:
     """Load every valid delivery above the raw mark; returns the appended rows.
 
     The marks are read once and pinned as literals before anything is
@@ -147,8 +153,6 @@ def load_new_events(wh: Warehouse, deliveries_filter=None) -> DataFrame:
     """
     marks = high_water_marks(wh.table(ENTITY_EXTRACT), "batch_id", "entity_event_id")
     deliveries = above_mark(wh.table(BATCH_EXTRACT, spread=True), marks["batch_id"])
-    if deliveries_filter is not None:
-        deliveries = deliveries.where(deliveries_filter)
     return load_deliveries(wh, deliveries, marks["entity_event_id"])
 
 
@@ -204,40 +208,25 @@ def replace_corrected(wh: Warehouse) -> DataFrame:
 def load_in_instalments(wh: Warehouse, instalment: int) -> DataFrame:
     """Catch up a backlog: load the next `instalment` distinct batch ids per round.
 
-    Each round appends before the next starts, and rounds stop when no
-    delivery above the mark remains. A round made only of invalid or empty
-    deliveries leaves the mark where it was, so the next round starts above
-    the last batch id it considered instead. The ids of one round are read
-    from the distinct batch ids above the cursor: a small, bounded result.
+    The backlog is cut into instalments once; the driver keeps the first and
+    last batch id of each. Every round then reads only its own range of the
+    landing table and numbers its events after those of the round before. A
+    round made only of invalid or empty deliveries adds nothing.
     """
     if instalment < 1:
         raise ValueError("instalment must be at least 1")
-    appended = []
-    cursor = high_water_marks(wh.table(ENTITY_EXTRACT), "batch_id")["batch_id"]
-    while True:
-        ids = (
-            wh.table(BATCH_EXTRACT)
-            .where(F.col("batch_id") > F.lit(cursor))
-            .select("batch_id")
-            .distinct()
-            .orderBy("batch_id")
-            .limit(instalment)
-            .agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi"))
-            .first()
-        )
-        if ids is None or ids["hi"] is None:
-            break
-        lo, hi = int(ids["lo"]), int(ids["hi"])
-        rows = load_new_events(wh, (F.col("batch_id") >= F.lit(lo)) & (F.col("batch_id") <= F.lit(hi)))
-        appended.append(rows)
-        cursor = max(hi, high_water_marks(wh.table(ENTITY_EXTRACT), "batch_id")["batch_id"])
-    spark = wh.spark
-    if not appended:
-        return literal_rows(spark, [], SCHEMAS[ENTITY_EXTRACT])
-    out = appended[0]
-    for df in appended[1:]:
-        out = out.unionByName(df)
-    return out
+    marks = high_water_marks(wh.table(ENTITY_EXTRACT), "batch_id", "entity_event_id")
+    last = marks["entity_event_id"]
+    ids = above_mark(wh.table(BATCH_EXTRACT), marks["batch_id"]).select("batch_id").distinct()
+    rounds = assign_ids(ids, ["batch_id"], -1, "n").groupBy(F.floor(F.col("n") / instalment).alias("round")).agg(
+        F.min("batch_id").alias("low"), F.max("batch_id").alias("high"))
+    appended = literal_rows(wh.spark, [], SCHEMAS[ENTITY_EXTRACT])
+    for r in rounds.orderBy("round").collect():
+        deliveries = wh.table(BATCH_EXTRACT, spread=True).where(F.col("batch_id").between(r["low"], r["high"]))
+        rows = load_deliveries(wh, deliveries, last)
+        last = max(last, high_water_marks(rows, "entity_event_id")["entity_event_id"])
+        appended = appended.unionByName(rows)
+    return appended
 
 
 # -- jobs over a folder of tables -------------------------------------------
@@ -260,32 +249,30 @@ def unseen_batches(spark: SparkSession, root: str) -> DataFrame:
     return above_mark(wh.table(BATCH_EXTRACT), mark)
 
 
-def load_entity_events(spark: SparkSession, root: str) -> DataFrame:
+def load_entity_events(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Flatten every valid delivery above the raw mark and append it to entity_extract."""
-    return load_new_events(Warehouse(spark, root))
+    return load_new_events(Warehouse(spark, root, work))
 
 
-def full_refresh_entity_events(spark: SparkSession, root: str) -> DataFrame:
-    """Empty entity_extract and reload it from every delivery; ids restart at 1."""
-    wh = Warehouse(spark, root)
-    wh.truncate(ENTITY_EXTRACT)
-    load_new_events(wh)
-    return wh.table(ENTITY_EXTRACT)
+def full_refresh_entity_events(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Replace entity_extract by the events of every delivery, in one commit; ids restart at 1."""
+    wh = Warehouse(spark, root, work)
+    return load_deliveries(wh, above_mark(wh.table(BATCH_EXTRACT, spread=True), 0), 0, refresh=True)
 
 
-def backfill_late_batches(spark: SparkSession, root: str) -> DataFrame:
+def backfill_late_batches(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Load late deliveries that incremental loads skip, numbered after the maximum."""
-    return load_late_deliveries(Warehouse(spark, root))
+    return load_late_deliveries(Warehouse(spark, root, work))
 
 
-def replace_resent_batches(spark: SparkSession, root: str) -> DataFrame:
+def replace_resent_batches(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Bring corrected deliveries of loaded batches into the raw layer."""
-    return replace_corrected(Warehouse(spark, root))
+    return replace_corrected(Warehouse(spark, root, work))
 
 
-def catch_up_load_in_instalments(spark: SparkSession, root: str, instalment: int = 50) -> DataFrame:
+def catch_up_load_in_instalments(spark: SparkSession, root: str, instalment: int = 50, work: str | None = None) -> DataFrame:
     """Load the backlog in ascending instalments of 50 batch ids until none remain."""
-    return load_in_instalments(Warehouse(spark, root), instalment)
+    return load_in_instalments(Warehouse(spark, root, work), instalment)
 
 
 def late_batches(spark: SparkSession, root: str) -> DataFrame:

@@ -80,6 +80,6 @@ def landed_reach_staging_check(spark: SparkSession, root: str) -> DataFrame:
     return landed_reach_staging(Warehouse(spark, root).table(BATCH_EXTRACT, spread=True))
 
 
-def nightly_load_and_audit(spark: SparkSession, root: str) -> DataFrame:
+def nightly_load_and_audit(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Run the whole layered load and both audits; returns this run's overview rows."""
-    return nightly_run(Warehouse(spark, root))
+    return nightly_run(Warehouse(spark, root, work))

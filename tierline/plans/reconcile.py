@@ -65,6 +65,7 @@ from tierline.operators.rules import (
 from tierline.sources.warehouse import Warehouse
 
 OVERVIEW_COLUMNS = [f.name for f in SCHEMAS[RECON_OVERVIEW].fields if f.name != "created_date"]
+RULE_NOTE = "rule_position"
 DETAIL_COLUMNS = [f.name for f in SCHEMAS[RECON_DETAIL].fields if f.name != "created_date"]
 
 
@@ -253,12 +254,13 @@ def detail_run(wh: Warehouse, job_id: int | None = None) -> DataFrame:
     lost = lost_rows(wh, rules)
     numbered = assign_ids(lost, ["__rule", "batch_id", "__key", "source_value"], marks["audit_id"], "audit_id")
     return numbered.select(
-        "audit_id", F.lit(job).cast("bigint").alias("audit_job_id"), *DETAIL_COLUMNS[2:], "reference_id"
+        "audit_id", F.lit(job).cast("bigint").alias("audit_job_id"), *DETAIL_COLUMNS[2:], "reference_id", F.col("__rule").alias(RULE_NOTE)
     )
 
 
 def append_detail(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    return wh.append(RECON_DETAIL, rows.drop("reference_id"))
+    """Append detail rows; the position of each row's rule is noted beside it."""
+    return wh.append(RECON_DETAIL, rows.drop("reference_id"), notes=(RULE_NOTE,))
 
 
 # -- values ------------------------------------------------------------------
@@ -285,15 +287,17 @@ def _source_value(r: Rule, texts: Column) -> tuple[Column, Column, Column] | Non
     return col.cast("string"), col, F.lit(True)
 
 
-def compared_pairs(wh: Warehouse, rules: list[Rule]) -> DataFrame:
+def compared_pairs(wh: Warehouse, rules: list[Rule], chosen: Column | None = None) -> DataFrame:
     """One row per (value rule, source-target pair joined on entity_event_id).
 
     Rules that share a source filter and target share one join: the rules'
     comparisons become an array of structs that is inlined after the join, so
     a table pair is joined once however many columns are compared. A rule that
-    names a NULL or unknown table or column compares nothing.
+    names a NULL or unknown table or column compares nothing. `chosen` may pick
+    events by their id, on both sides before the join.
     """
-    source_all = wh.table(ENTITY_EXTRACT)
+    chosen = F.lit(True) if chosen is None else chosen
+    source_all = wh.table(ENTITY_EXTRACT).where(chosen)
     known = {r.target_object for r in rules if r.target_object in SCHEMAS or r.target_object is not None and wh.exists(r.target_object)}
     groups: dict[tuple, list[tuple[int, Rule]]] = {}
     for i, r in enumerate(rules):
@@ -302,7 +306,7 @@ def compared_pairs(wh: Warehouse, rules: list[Rule]) -> DataFrame:
         groups.setdefault((r.source_object, r.filter_query if r.has_filter else None, r.target_object), []).append((i, r))
     frames = []
     for (src_name, _, tgt_name), rs in groups.items():
-        target = wh.table(tgt_name)
+        target = wh.table(tgt_name).where(chosen)
         source = apply_rule_filter(source_all, rs[0][1]).alias("s")
         members = sorted({f.member for spec in STAGE_SPECS for f in spec.fields})
         source = source.withColumn("__texts", J.scalar_texts(F.col("entity_json_data"), members)).alias("s")
@@ -367,16 +371,16 @@ def stamp_run(results: DataFrame, history: DataFrame, order: list[str]) -> DataF
 # -- jobs over a folder of tables -------------------------------------------
 
 
-def reconcile_overview(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_overview(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Count audit per distinct key rule, appended to recon_overview as one new run."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, work)
     rows = overview_run(wh)
     return append_overview(wh, rows).select(*OVERVIEW_COLUMNS)
 
 
-def reconcile_detail(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_detail(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Every lost source row per distinct key rule, appended to recon_detail as one run."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, work)
     return append_detail(wh, detail_run(wh)).select(*DETAIL_COLUMNS)
 
 
@@ -426,9 +430,9 @@ def value_audit_run(wh: Warehouse) -> DataFrame:
     return stamp_run(found, wh.table(RECON_DETAIL), order).select(*DETAIL_COLUMNS)
 
 
-def value_audit_detail_run(spark: SparkSession, root: str) -> DataFrame:
+def value_audit_detail_run(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Append all value mismatches to the detail audit history as one run; returns the appended rows."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, work)
     return wh.append(RECON_DETAIL, value_audit_run(wh)).select(*DETAIL_COLUMNS)
 
 
@@ -442,9 +446,9 @@ def stamp_audit_run(spark: SparkSession, root: str) -> DataFrame:
     return stamped.select("audit_id", "audit_job_id", "reference_id", "entity_event_id")
 
 
-def append_audit_rows(spark: SparkSession, root: str) -> DataFrame:
+def append_audit_rows(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Append one overview run to the history and return the whole table."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, work)
     append_overview(wh, overview_run(wh))
     return wh.table(RECON_OVERVIEW)
 
@@ -625,8 +629,7 @@ def publish_audit_report(spark: SparkSession, root: str, report_dir: str | None
     rules = key_rules(wh)
     overview_rows = overview_run(wh)
     written = append_overview(wh, overview_rows)
-    detail_rows = detail_run(wh)
-    append_detail(wh, detail_rows)
+    job = high_water_marks(append_detail(wh, detail_run(wh)), "audit_job_id")["audit_job_id"]
     marks_first = written.agg(F.min("audit_id")).first()[0]
     labels = literal_rows(
         spark,
@@ -637,7 +640,8 @@ def publish_audit_report(spark: SparkSession, root: str, report_dir: str | None
         (F.col("audit_id") - F.lit(marks_first or 0)).alias("__rule"),
         "batch_id_audit_result", "records_audit_result", "records_audit_difference",
     )
-    per_rule = _detail_per_rule(lost_rows(wh, rules))
+    noted = wh.notes(RECON_DETAIL, f"audit_job_id BIGINT, batch_id BIGINT, {RULE_NOTE} BIGINT").where(F.col("audit_job_id") == job)
+    per_rule = _detail_per_rule(noted.withColumnRenamed(RULE_NOTE, "__rule"))
     report = (
         labels.join(verdicts, "__rule")
         .join(per_rule, "__rule", "left")
@@ -793,16 +797,18 @@ def approx_reconcile_overview(spark: SparkSession, root: str, rsd: float = 0.01)
 
 
 def sampled_value_audit(spark: SparkSession, root: str, fraction: float = 0.2, seed: int = 7) -> DataFrame:
-    """Estimate value mismatches per rule from a Bernoulli sample of matched pairs.
+    """Estimate value mismatches per rule from the pairs of randomly chosen events.
 
     Sampling is the point of this report: a quick estimate for very large
-    tables. Each pair is kept with probability `fraction`; the estimate scales
+    tables. An event is chosen with probability `fraction`, by a hash of its id,
+    so both sides are thinned out before anything is joined or parsed; the estimate scales
     the sampled mismatches back by 1 / fraction, and the rate is the sampled
     ratio.
     """
     wh = Warehouse(spark, root)
     rules = value_rules(wh)
-    sampled = compared_pairs(wh, rules).sample(withReplacement=False, fraction=fraction, seed=seed)
+    steps = 1_000_000
+    sampled = compared_pairs(wh, rules, F.pmod(F.xxhash64(KEY_COLUMN, F.lit(seed)), F.lit(steps)) < int(fraction * steps))
     agg = sampled.groupBy("reference_id", "target_column").agg(
         F.count(F.lit(1)).alias("sampled_pairs"), F.count(F.when(F.col("differs"), 1)).alias("sampled_mismatches")
     )

@@ -98,17 +98,21 @@ def _quarantine_frame(typed: DataFrame, spec: StageSpec) -> DataFrame:
     return bad
 
 
-def stage_rows(wh: Warehouse, spec: StageSpec, events: DataFrame, tag: str | None = None) -> tuple[DataFrame, DataFrame]:
+def stage_rows(
+    wh: Warehouse, spec: StageSpec, events: DataFrame, tag: str | None = None, refresh: bool = False,
+) -> tuple[DataFrame, DataFrame]:
     """Type `events` for `spec`, append good rows and quarantine the rest.
 
     Returns (staged rows, quarantined rows) as read back from what was written.
     The typed rows are kept on executors between the two writes so that the
-    bodies are parsed once.
+    bodies are parsed once. With `refresh` the good rows become the whole table,
+    in one commit, and the old ones stay visible until then.
     """
+    store = wh.replace if refresh else wh.append
     typed = type_events(events, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantined = wh.append(spec.quarantine_table, _quarantine_frame(typed, spec), tag=tag)
-        staged = wh.append(spec.table, typed.where(F.col("reason").isNull()).select(*_staged_columns(spec)), tag=tag)
+        staged = store(spec.table, typed.where(F.col("reason").isNull()).select(*_staged_columns(spec)), tag=tag)
     finally:
         typed.unpersist()
     return staged, quarantined
@@ -120,22 +124,24 @@ def stage_new_events(wh: Warehouse, spec: StageSpec) -> tuple[DataFrame, DataFra
     return stage_rows(wh, spec, stageable(wh.table(ENTITY_EXTRACT, spread=True), spec, mark))
 
 
-def stage_all_new_events(wh: Warehouse) -> dict[str, tuple[DataFrame, DataFrame]]:
+def stage_all_new_events(wh: Warehouse, refresh: bool = False) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Stage every staged type above its own table's mark, reading the raw layer once.
 
     One scan selects the events of every type above that type's mark (the
     filter reaches the Parquet reader); the selection is kept on the
     executors (memory, then disk) while each table types its share and writes
     its staged and quarantined rows. Returns {table: (staged, quarantined)}.
+    With `refresh` all events are staged and replace what each table held.
     """
-    marks = {spec.table: high_water_marks(wh.table(spec.table), "batch_id")["batch_id"] for spec in STAGE_SPECS}
+    marks = dict.fromkeys([spec.table for spec in STAGE_SPECS], 0) if refresh else {
+        spec.table: high_water_marks(wh.table(spec.table), "batch_id")["batch_id"] for spec in STAGE_SPECS}
     wanted = None
     for spec in STAGE_SPECS:
         one = (F.col("entity_type") == F.lit(spec.entity_type)) & (F.col("batch_id") > F.lit(marks[spec.table]))
         wanted = one if wanted is None else wanted | one
     events = wh.table(ENTITY_EXTRACT, spread=True).where(wanted).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return {spec.table: stage_rows(wh, spec, route_by_type(events, spec.entity_type)) for spec in STAGE_SPECS}
+        return {spec.table: stage_rows(wh, spec, route_by_type(events, spec.entity_type), refresh=refresh) for spec in STAGE_SPECS}
     finally:
         events.unpersist()
 
@@ -160,30 +166,28 @@ def staging_report(results: dict[str, tuple[DataFrame, DataFrame]], with_batches
 # -- jobs over a folder of tables -------------------------------------------
 
 
-def stage_customers(spark: SparkSession, root: str) -> DataFrame:
+def stage_customers(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Type customer events above the customer mark and append them to stg_customers."""
-    staged, _ = stage_new_events(Warehouse(spark, root), CUSTOMERS)
+    staged, _ = stage_new_events(Warehouse(spark, root, work), CUSTOMERS)
     return staged
 
 
-def stage_products(spark: SparkSession, root: str) -> DataFrame:
+def stage_products(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Type product events above the product mark and append them to stg_products."""
-    staged, _ = stage_new_events(Warehouse(spark, root), PRODUCTS)
+    staged, _ = stage_new_events(Warehouse(spark, root, work), PRODUCTS)
     return staged
 
 
-def stage_entities(spark: SparkSession, root: str) -> DataFrame:
+def stage_entities(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stage customers and products in one job; report staged and quarantined rows."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, work)
     return staging_report(stage_all_new_events(wh))
 
 
-def full_refresh_staging(spark: SparkSession, root: str) -> DataFrame:
-    """Empty both staging tables and restage them from every raw event."""
-    wh = Warehouse(spark, root)
-    for spec in STAGE_SPECS:
-        wh.truncate(spec.table)
-    return staging_report(stage_all_new_events(wh), with_batches=True)
+def full_refresh_staging(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Replace each staging table by what all raw events give."""
+    wh = Warehouse(spark, root, work)
+    return staging_report(stage_all_new_events(wh, refresh=True), with_batches=True)
 
 
 def all_missing_staged_events(wh: Warehouse, due_only: bool = True) -> DataFrame:
@@ -210,13 +214,13 @@ def all_missing_staged_events(wh: Warehouse, due_only: bool = True) -> DataFrame
     return events.join(keys, on, "left_anti")
 
 
-def repair_staging_losses(spark: SparkSession, root: str) -> DataFrame:
+def repair_staging_losses(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Restage events at or below each staging mark that are missing from staging.
 
     The missing events of all tables are found in one pass and kept on the
     executors while each table types and appends its share.
     """
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, work)
     missing = all_missing_staged_events(wh).persist(StorageLevel.MEMORY_AND_DISK)
     frames = []
     try:
@@ -296,9 +300,9 @@ def restage_batches(wh: Warehouse, spec: StageSpec) -> DataFrame:
     return faulty.select(F.lit(spec.table).alias("target_object"), "batch_id", "removed_rows", "restaged_rows")
 
 
-def restage_faulty_batches(spark: SparkSession, root: str) -> DataFrame:
+def restage_faulty_batches(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Repair staging without a full refresh: restage only batches with lost, repeated, corrupted or orphaned rows."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, work)
     return reduce(lambda a, b: a.unionByName(b), [restage_batches(wh, spec) for spec in STAGE_SPECS])
 
 

@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.functions.rows import literal_rows
+from tierline.functions.rows import listed_rows, literal_rows
 from tierline.model import BATCH_EXTRACT
 from tierline.session import HadoopFS
 from tierline.sources.warehouse import Warehouse
 
-LANDED_FILES = "landed_files"
 NAME_TIME_FORMAT = "yyyyMMddHHmmssSSSSSS"
 
 
@@ -41,25 +40,30 @@ def land_batches(
     )
 
 
-def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: batch_id, extraction_date, json_data and the file path.
+def delivery_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_path` of each delivery file and whether it is `empty`; no file is opened.
 
-    The binary-file source yields one row per non-empty file, with its bytes
-    decoded as UTF-8 and not parsed. File scans create no split for a
-    zero-length file, so empty files are taken from the file listing (the
-    same metadata Spark lists to plan the scan) and land with an empty text.
+    File scans create no split for a zero-length file, so empty files are taken
+    from the file listing, the same metadata Spark lists to plan the scan.
     """
     base = folder.rstrip("/")
-    raw = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.json")
-        .option("basePath", base)
-        .load(f"{base}/batch_id=*")
-        .select("path", F.decode(F.col("content"), "UTF-8").alias("text"))
-    )
+    full = _binary(spark).option("basePath", base).load(f"{base}/batch_id=*").select(F.col("path").alias("file_path"), F.lit(False).alias("empty"))
     empty = HadoopFS(spark).empty_files(f"{base}/batch_id=*/*.json")
-    if empty:
-        raw = raw.unionByName(literal_rows(spark, [(p, "") for p in empty], "path STRING, text STRING"))
+    return full.unionByName(listed_rows(spark, [{"file_path": p, "empty": True} for p in empty], "file_path string, empty boolean")) if empty else full
+
+
+def _binary(spark: SparkSession):
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
+
+
+def read_delivery_files(spark: SparkSession, full: list[str], empty: list[str]) -> DataFrame:
+    """One row per file: batch_id, extraction_date, json_data and the file path.
+
+    Bytes are decoded as UTF-8 and not parsed; an empty file has an empty text.
+    """
+    raw = listed_rows(spark, [{"path": p, "text": ""} for p in empty], "path string, text string")
+    if full:
+        raw = raw.unionByName(_binary(spark).load(full).select("path", F.decode(F.col("content"), "UTF-8").alias("text")))
     path = F.col("path")
     # yyyyMMddHHmmssSSSSSS has no separators, which the datetime parser
     # cannot split reliably; the fields are cut out at fixed offsets instead.
@@ -79,16 +83,11 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
 def land_delivery_files(wh: Warehouse, folder: str, tag: str | None = None) -> DataFrame:
     """Append files not landed before to batch_extract; returns the landed rows.
 
-    The paths of landed files are kept in a log table; files already in the
-    log are skipped, so a rerun over the same files lands nothing new.
+    Each row is stored with the path of its file, in the same commit. So a stop
+    at any point lands every file once, and a rerun opens only new files. The
+    driver holds the paths of the new files, as it does to plan any scan.
     """
-    files = read_delivery_files(wh.spark, folder)
-    if wh.exists(LANDED_FILES):
-        files = files.join(wh.table(LANDED_FILES).select("file_path"), "file_path", "left_anti")
-    files = files.persist()
-    try:
-        landed = wh.append(BATCH_EXTRACT, files.drop("file_path"), tag=tag)
-        wh.append(LANDED_FILES, files.select("file_path"), tag=tag)
-    finally:
-        files.unpersist()
-    return landed
+    landed = wh.notes(BATCH_EXTRACT, "file_path STRING").where("file_path IS NOT NULL")
+    new = delivery_files(wh.spark, folder).join(landed, "file_path", "left_anti").collect()
+    full, empty = ([r["file_path"] for r in new if r["empty"] == is_empty] for is_empty in (False, True))
+    return wh.append(BATCH_EXTRACT, read_delivery_files(wh.spark, full, empty), tag=tag, notes=("file_path",))

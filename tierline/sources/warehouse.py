@@ -158,24 +158,31 @@ class Warehouse:
                 return seg
         return None
 
-    def _write(self, name: str, df: DataFrame, kind: str, tag: str | None = None) -> DataFrame:
+    def _write(self, name: str, df: DataFrame, kind: str, tag: str | None = None, notes: tuple[str, ...] = ()) -> DataFrame:
         schema = SCHEMAS.get(name, df.schema)
         if tag is not None:
             done = self.committed_tag(name, tag)
             if done is not None:
                 return self.spark.read.schema(schema).parquet(done)
-        out = conform(df, schema, name)
+        out = conform(df, StructType([*schema.fields, *[df.schema[c] for c in notes]]), name)
         path = self._next_segment(name, kind) + (f"-{tag}" if tag else "")
         out.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(schema).parquet(path)
 
-    def append(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
+    def append(self, name: str, df: DataFrame, tag: str | None = None, notes: tuple[str, ...] = ()) -> DataFrame:
         """Append `df` by column name in one committed write; returns the new rows.
 
         With a `tag` (such as a stream's batch id) the append happens at most
         once: a retried write whose tag is already committed is skipped.
+        Columns named in `notes` are stored beside those of the table; only
+        `notes` reads them.
         """
-        return self._write(name, df, "append", tag)
+        return self._write(name, df, "append", tag, notes)
+
+    def notes(self, name: str, schema: str) -> DataFrame:
+        """What appends stored beside the rows of a table, also of rows that were replaced since."""
+        segments = self._segments(name)
+        return self.spark.read.schema(schema).parquet(*segments) if segments else literal_rows(self.spark, [], schema)
 
     def replace(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Make `df` the whole table; older rows stay on disk but are no longer read."""

@@ -72,17 +72,23 @@ def stream_entity_events_into(
 
     The batch mark is read when the stream starts, as the incremental load
     reads it. Each micro-batch numbers its events after the largest event id
-    written so far, so ids stay unique and above the starting maximum.
+    written so far, which is stored with every trigger, so that none has to
+    look through the raw layer for it.
     """
     marks_key = f"{label}-start"
     start = _start_marks(wh, marks_key)
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         tag = f"{label}{epoch:09d}"
-        deliveries = above_mark(batch, start["batch_id"])
-        if wh.committed_tag(ENTITY_EXTRACT, tag) is None:
-            last = high_water_marks(wh.table(ENTITY_EXTRACT), "entity_event_id")["entity_event_id"]
-            load_deliveries(wh, deliveries, last, tag=tag)
+        marks = f"stream_marks_{label}"
+        if wh.committed_tag(marks, tag) is not None:
+            return
+        last = wh.table(marks).agg(F.max("entity_event_id")).first()[0] if wh.exists(marks) else start["entity_event_id"]
+        done = wh.committed_tag(ENTITY_EXTRACT, tag)
+        added = wh.spark.read.schema(SCHEMAS[ENTITY_EXTRACT]).parquet(done) if done else load_deliveries(
+            wh, above_mark(batch, start["batch_id"]), last, tag=tag)
+        newest = max(last, high_water_marks(added, "entity_event_id")["entity_event_id"])
+        wh.append(marks, literal_rows(wh.spark, [(newest,)], "entity_event_id BIGINT"), tag=tag)
 
     stream = _reader(wh.spark, BATCH_EXTRACT, source, max_files)
     return _run(stream.writeStream.foreachBatch(per_batch), checkpoint, until_done)
