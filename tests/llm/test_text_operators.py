@@ -115,6 +115,31 @@ def test_text_statistics_equal_brute_force():
         assert got[5] == (len(words) < 10 or 100 * len(covered) > 20 * len(words)) and not (got[5] and got[6])
 
 
+CONTENT_TEXTS = {
+    "instructions": "Before you leave the cabin\n- close the shutters\n- empty the water tank\n- take the key to the farm\n- bring the ashes outside",
+    "french list": "À emporter :\n1. deux couvertures épaisses\n2. une lampe à huile\n3. du pain pour trois jours\n4. une corde",
+    "verse": "The mill wheel turns, the water sings,\nA heron folds its heavy wings,\nAnd down the lane the children run\nTo catch the last of all the sun",
+    "german verse": "Der Schnee fällt leise auf das Feld\nEin Fuchs schleicht um das letzte Haus\nUnd alles was das Dorf noch hält\nGeht mit dem Licht im Fenster aus",
+    "program": "def mean(values):\n    if not values:\n        return 0\n    total = sum(values)\n    return total / len(values)",
+    "wrapped Spanish": "Cuando llegaron al pueblo ya no quedaba\nnadie en la plaza, y el reloj de la iglesia\nseguía parado en la misma hora que el día\nde la tormenta.",
+}
+MENU_TEXTS = {
+    "English": "Home\nAbout us\nShop\nNews\nContact\nPrivacy policy\nSubscribe to our newsletter today",
+    "German": "Startseite\nÜber uns\nAngebote\nKontakt\nImpressum\nDatenschutz\nAlle Rechte vorbehalten seit dem Jahr 2011",
+    "French": "Accueil\nNos produits\nActualités\nContact\nMentions légales\nTous droits réservés depuis 2009 par la société",
+    "one long line": "We use a cookie here. Subscribe to the newsletter, log in or sign up. " * 2 + " | ".join(["Home", "News", "Sport", "Contact", "Privacy policy", "Terms of use"] * 4),
+}
+
+
+@pytest.mark.parametrize(("text", "kept"), [
+    *[pytest.param(t, True, id=n) for n, t in CONTENT_TEXTS.items()], *[pytest.param(t, False, id=n) for n, t in MENU_TEXTS.items()],
+])
+def test_kinds_of_text_outside_training(text, kept):
+    assert not any(line in line_rules.LABELLED for line in text.splitlines() if len(line) > 25)
+    *_, share = line_rules.judged(text, line_rules.train(), WordHashes())
+    assert (share >= line_rules.CONTENT_SHARE) == kept, share
+
+
 def test_viterbi_finds_the_best_sequence():
     draw = np.random.default_rng(1)
     for _ in range(30):

@@ -3,7 +3,7 @@
 A linear-chain conditional random field labels the lines of a text as content
 or boilerplate: signs of each line count together with the labels of its
 neighbours, and Viterbi decoding finds the best sequence. The field is trained
-here on a few labelled texts. A document is kept if enough of its words stand
+here on labelled texts of several kinds and languages. A document is kept if enough of its words stand
 in content lines and it passes the plain statistics.
 
 Defined results: a null text counts as empty; an empty text has no words, fails
@@ -33,7 +33,19 @@ CONTENT_SHARE = 0.5
 BOILERPLATE, CONTENT = 0, 1
 
 _ends = re.compile(r"[.!?…。！？][\"')»”’\]]*\s*$")
-_phrases = re.compile(r"cookie|copyright|©|rights reserved|licen[sc]ed? under|log ?in|sign (?:in|up)|subscribe|newsletter|click here|share (?:this|on)|privacy policy|terms of (?:use|service)", re.I)
+#: Signs between the entries of a menu.
+DIVIDERS = [" | ", " · ", " • ", " » ", " › "]
+#: A list item, and a line of program text.
+_item = re.compile(r"\s*(?:[-*•–+]|\(?[0-9]{1,3}[.)]|[a-z]\))\s+\S")
+_code = re.compile(r"\s*(?:(?:def|class|for|if|elif|while|function|var|let|const|public|private|void|int)\b[^.!?]*[:;{)]\s*\Z|(?:else|try)\s*[:{]|return\b[^.!?]*\Z|[\w.\[\]]+\s*[-+*/:]?=\s*\S)")
+#: Notices of web pages, in English, French, German, Spanish, Italian and Portuguese.
+PHRASES = [
+    "cookie", "copyright", "©", "rights reserved", "licensed under", "licenced under", "log in", "login", "sign in", "sign up", "subscribe", "newsletter",
+    "click here", "share this", "share on", "privacy policy", "terms of use", "terms of service",
+    "droits réservés", "mentions légales", "s'abonner", "cliquez ici", "politique de confidentialité",
+    "rechte vorbehalten", "impressum", "datenschutz", "anmelden", "hier klicken",
+    "derechos reservados", "aviso legal", "suscríbete", "haga clic", "política de privaci", "diritti riservati", "iscriviti", "direitos reservados",
+]
 
 #: Texts made up for training; lines that begin with "-" are boilerplate.
 LABELLED = """
@@ -87,24 +99,143 @@ It was planted in May (after the last frost), and by July the beans stood 2 metr
 The cost came to $40 in all, or 35 % less than the year before.
 -Privacy policy
 -Terms of use
+
+How to plant a hedge
+- dig a trench two spades deep
+- soak the roots overnight
+- set one plant every forty centimetres
+- firm the soil with your heel
+- water it well in the first summer
+
+What you need for the soup:
+1. four large onions
+2. a spoon of butter
+3. stock from the day before
+4. old bread
+
+Pour réparer la chaise
+- enlever les vieux clous
+- poncer les pieds
+- coller le barreau et attendre une nuit
+
+Was in den Rucksack gehört:
+* eine warme Jacke
+* Brot und Käse
+* eine Karte der Gegend
+
+Para el viaje
+• dos mantas de lana
+• una linterna con pilas nuevas
+• agua para tres días
+
+The lamp is out, the street is still,
+The snow lies deep on roof and sill,
+And no one walks the road tonight
+But one old dog in borrowed light
+
+Le vent se lève sur la plaine
+Et porte au loin le bruit des pas
+Je compte encore une semaine
+Avant que tu ne viennes pas
+
+Der Mond steht überm stillen Teich
+Die Frösche rufen wie im Traum
+Und alles wird dem andern gleich
+Am Ufer unterm Weidenbaum
+
+La noche guarda su secreto
+detrás de un muro de jazmín
+y el patio duerme, blanco y quieto,
+como un barco que llega al fin
+
+def area(width, height):
+    if width < 0:
+        return 0
+    total = width * height
+    return total
+
+for (int i = 0; i < rows; i++) {
+    sum += cells[i];
+}
+print(sum);
+
+They had walked since dawn along the old
+canal, and by the time the locks came into
+sight neither of them wanted to speak about
+the letter that lay folded in the younger
+brother's coat.
+
+On avait prévenu les voisins que le pont
+serait fermé pendant tout l'hiver, mais
+personne n'avait pensé aux enfants qui le
+prenaient chaque matin pour aller à l'école.
+
+Als die Tante endlich kam, war der Kuchen
+schon aufgegessen und der Tee kalt, und so
+setzte sie sich ans Fenster und erzählte von
+der Reise.
+
+El capitán miró el mapa otra vez y dijo que
+no había ninguna isla en aquel lugar, aunque
+todos la veían desde la cubierta.
+
+-Home
+-About us
+-Products
+-Contact
+-Search
+We moved the workshop to the other side of the river in spring.
+
+-Accueil
+-Qui sommes-nous
+-Nos services
+-Contact
+-Mentions légales
+-Tous droits réservés
+
+-Startseite
+-Über uns
+-Leistungen
+-Impressum
+-Datenschutz
+-Alle Rechte vorbehalten
+
+-Inicio
+-Quiénes somos
+-Servicios
+-Contacto
+-Aviso legal
+-Todos los derechos reservados
+
+-Accueil | Actualités | Sport | Culture | Contact
+-Startseite · Politik · Wirtschaft · Kultur · Wetter
+-Inicio » Noticias » Deportes » Opinión
 """
 
 
+SIGNS = 14
+
+
 def signs(lines: list[str], words_by_line: list[list[str]]) -> np.ndarray:
     """Features of each line, 0 to 1; the first is always 1."""
     rows, seen = [], set()
-    present = [c for c in SYMBOLS if any(c in line for line in lines)]
+    whole = "\n".join(lines)
+    present, lower = [c for c in SYMBOLS if c in whole], whole.lower()
+    phrases, dividers = [p for p in PHRASES if p in lower], [d for d in DIVIDERS if d in whole]
     for line, words in zip(lines, words_by_line, strict=True):
         n = max(1, len(words))
         marks = sum(map(line.count, present)) if present else 0
+        item = _item.match(line) is not None
+        code = not item and (line.endswith((";", "{", "}")) or _code.match(line) is not None)
+        notices = sum(map(line.lower().count, phrases)) if phrases else 0
         rows.append((
-            1.0, len(words) <= 3, len(words) >= 8, _ends.search(line[-12:]) is not None,
-            min(1.0, 3 * marks / n), min(1.0, 2 * line.count(" | ") / n), min(1.0, line.count("!!") / n),
+            1.0, len(words) <= 3, 4 <= len(words) < 8, len(words) >= 8, _ends.search(line[-12:]) is not None,
+            0.0 if code else min(1.0, 3 * marks / n), min(1.0, 2 * sum(map(line.count, dividers)) / n) if dividers else 0.0, min(1.0, line.count("!!") / n),
             len(line) > 6 and line.isupper(), 1 - len(set(words)) / n if n > 5 else 0.0,
-            line in seen, len(line) < 200 and _phrases.search(line) is not None,
+            line in seen, min(1.0, 10 * notices / n), item, code,
         ))
         seen.add(line)
-    return np.array(rows, dtype=float).reshape(len(rows), 11)
+    return np.array(rows, dtype=float).reshape(len(rows), SIGNS)
 
 
 def forward(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
