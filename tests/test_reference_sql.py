@@ -10,6 +10,7 @@ from tierline.streaming import sessions
 from tierline.testing.compare import diff, duckdb_rows
 
 JOBS = {
+    "infer_column_mappings": catalog.infer_column_mappings,
     "audit_cube": losses.audit_cube,
     "customers_under_two_ids": matching.customers_under_two_ids,
     "silent_sources_together": deliveries.silent_sources_together,

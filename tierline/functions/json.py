@@ -186,6 +186,19 @@ def int_error(text: Column) -> Column:
     )
 
 
+def _marked_members(body: Column) -> Column:
+    """Entries (key, value) of a JSON object's top-level members, with strings and numbers marked; repeated members stay."""
+    strings = F.regexp_replace(body, F.lit(_MEMBER_STRING), F.lit(f"$1{_STRING}$2"))
+    marked = F.regexp_replace(strings, F.lit(_NUMBER), F.lit(f'$1"{_DIGITS}$2{_DIGITS}"'))
+    return F.map_entries(F.from_json(marked, "map<string,string>", _OPTIONS))
+
+
+def member_texts(body: Column) -> Column:
+    """Array of (member, text) of the top-level members that are strings, numbers or booleans."""
+    texts = F.transform(_marked_members(body), lambda e: F.struct(e["key"].alias("member"), scalar(e["value"]).alias("text")))
+    return F.filter(texts, lambda e: e["text"].isNotNull())
+
+
 def member_kinds(body: Column) -> Column:
     """Array of the different (member, kind) of the top-level members of a JSON object body.
 
@@ -193,14 +206,10 @@ def member_kinds(body: Column) -> Column:
     'decimal' (any other number), 'boolean', 'null', 'object' and 'array'.
     A body may repeat a member; each kind that it has then counts.
     """
-    strings = F.regexp_replace(body, F.lit(_MEMBER_STRING), F.lit(f"$1{_STRING}$2"))
-    marked = F.regexp_replace(strings, F.lit(_NUMBER), F.lit(f'$1"{_DIGITS}$2{_DIGITS}"'))
-
     def kind(v: Column) -> Column:
         return (
             F.when(v.isNull(), "null").when(_is_string(v), "string").when(v.startswith("{"), "object").when(v.startswith("["), "array")
             .when(~v.startswith(_DIGITS), "boolean").when(scalar(v).rlike(_INTEGER_TEXT), "integer").otherwise("decimal")
         )
 
-    members = F.map_entries(F.from_json(marked, "map<string,string>", _OPTIONS))
-    return F.array_distinct(F.transform(members, lambda e: F.struct(e["key"].alias("member"), kind(e["value"]).alias("kind"))))
+    return F.array_distinct(F.transform(_marked_members(body), lambda e: F.struct(e["key"].alias("member"), kind(e["value"]).alias("kind"))))

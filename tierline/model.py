@@ -52,6 +52,12 @@ QUARANTINE_DELIVERIES = "quarantine_deliveries"
 QUARANTINE_CUSTOMERS = "quarantine_customers"
 QUARANTINE_PRODUCTS = "quarantine_products"
 
+# Deliveries moved out of the landing table.
+BATCH_ARCHIVE = "batch_archive"
+# The events that the staging gate judged at its last run, and the batches that it held back, by type.
+GATED_EVENTS = "gated_events"
+HELD_BATCHES = "held_batches"
+
 # Hashes of id ranges, stored for every committed part of the audited tables.
 RANGE_HASHES = "range_hashes"
 
@@ -113,6 +119,12 @@ SCHEMAS: dict[str, StructType] = {
         "batch_id BIGINT, extraction_date TIMESTAMP_NTZ, highest_seen BIGINT"
     ),
     LATE_STATE: columns("latest TIMESTAMP_NTZ, highest_before BIGINT, highest_at BIGINT"),
+    BATCH_ARCHIVE: columns("batch_id BIGINT, extraction_date TIMESTAMP_NTZ, json_data STRING"),
+    GATED_EVENTS: columns(
+        "batch_id BIGINT, entity_event_id BIGINT, entity_id BIGINT, "
+        "extraction_date TIMESTAMP_NTZ, entity_type STRING, entity_json_data STRING, reason STRING"
+    ),
+    HELD_BATCHES: columns("batch_id BIGINT, entity_type STRING"),
     RANGE_HASHES: columns(
         "segment STRING, level INT, target_object STRING, range_start BIGINT, expected BOOLEAN, rows BIGINT, hash DECIMAL"
     ),

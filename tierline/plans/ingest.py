@@ -39,8 +39,8 @@ def with_validation(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def parse_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per delivery: its reason (NULL when valid) and its element structs.
+def parse_deliveries(deliveries: DataFrame, *others: str) -> DataFrame:
+    """One row per delivery: its reason (NULL when valid), its element structs and the columns `others`.
 
     The payload text is kept only for invalid deliveries, for the quarantine
     table; valid ones carry their parsed elements instead.
@@ -53,6 +53,7 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
         "reason",
         F.when(~valid, F.col("json_data")).alias("json_data"),
         F.when(valid, J.delivery_elements(F.col("__doc"))).alias("elements"),
+        *others,
     )
 
 

@@ -239,15 +239,14 @@ def repair_staging_losses(spark: SparkSession, root: str, work: str | None = Non
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def explain_staging_losses(spark: SparkSession, root: str) -> DataFrame:
-    """Why each customer or product event is missing from staging.
+def staging_losses(wh: Warehouse) -> DataFrame:
+    """Each customer or product event missing from staging, with its time and the `cause`.
 
     'rejected' events break a width or the price rule, 'not_due' ones lie above
     the table's batch mark. Of the others, 'batch_lost' means that staging holds
     nothing of the batch and 'row_lost' that it holds other rows of it; those
     are the ones that `repair_staging_losses` restages.
     """
-    wh = Warehouse(spark, root)
     missing = all_missing_staged_events(wh, due_only=False)
     members = sorted({f.member for spec in STAGE_SPECS for f in spec.fields})
     judged = missing.withColumn("__texts", J.scalar_texts(F.col("entity_json_data"), members))
@@ -258,13 +257,18 @@ def explain_staging_losses(spark: SparkSession, root: str) -> DataFrame:
             F.col("__table") == F.lit(spec.table),
             F.when(staging_problems(spec, F.col("__texts")).isNotNull(), "rejected").when(F.col("batch_id") > mark, "not_due"),
         ).otherwise(known)
-    judged = judged.select(F.col("__table").alias("target_object"), "batch_id", "entity_event_id", known.alias("__known"))
+    judged = judged.select(F.col("__table").alias("target_object"), "batch_id", "extraction_date", "entity_event_id", known.alias("__known"))
     held = reduce(lambda a, b: a.unionByName(b), [
         wh.table(spec.table).select(F.lit(spec.table).alias("__bt"), F.col("batch_id").alias("__b")) for spec in STAGE_SPECS
     ]).distinct()
     on = (F.col("target_object") == F.col("__bt")) & F.col("batch_id").eqNullSafe(F.col("__b"))
     cause = F.coalesce("__known", F.when(F.col("__bt").isNull(), "batch_lost").otherwise("row_lost"))
-    return judged.join(held, on, "left").select("target_object", "batch_id", "entity_event_id", cause.alias("cause"))
+    return judged.join(held, on, "left").select("target_object", "batch_id", "extraction_date", "entity_event_id", cause.alias("cause"))
+
+
+def explain_staging_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Why each customer or product event is missing from staging."""
+    return staging_losses(Warehouse(spark, root)).drop("extraction_date")
 
 
 def faulty_batches(staged: DataFrame, expected: DataFrame) -> DataFrame:
