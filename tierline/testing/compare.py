@@ -8,20 +8,15 @@ import math
 import os
 from collections import Counter
 
-TABLES = (
-    "batch_extract", "entity_extract", "stg_customers", "stg_products",
-    "recon_rules", "recon_overview", "recon_detail",
-)
-
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     import duckdb
 
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in sorted(os.listdir(folder)):
+        table, kind = os.path.splitext(name)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
