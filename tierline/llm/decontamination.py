@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.shared import WordHashes, mixed, shingles, stored
+from tierline.llm.shared import WordHashes, shingles, stored
 from tierline.session import new_run_folder
 
 #: Items up to this many shingles are searched by all of them: too few for a sample.
