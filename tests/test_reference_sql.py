@@ -4,12 +4,14 @@ import os
 
 import pytest
 
-from tierline.plans import catalog, deliveries, differences, history, ingest, losses, matching, nightly, profiles, reconcile, staging
+from tierline.plans import catalog, contacts, deliveries, differences, erasure, history, ingest, losses, matching, nightly, profiles, reconcile, staging
 from tierline.plans.sql import available, reference_sql
 from tierline.streaming import sessions
 from tierline.testing.compare import diff, duckdb_rows
 
 JOBS = {
+    "erase_customers": erasure.erase_customers,
+    "add_contact_columns": contacts.add_contact_columns,
     "infer_column_mappings": catalog.infer_column_mappings,
     "audit_cube": losses.audit_cube,
     "customers_under_two_ids": matching.customers_under_two_ids,

@@ -10,6 +10,7 @@ into a size-limited type, and repeated member names are accepted.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -132,17 +133,56 @@ def delivery_elements(doc: Column) -> Column:
     NULL unless an object).
     """
     def element(e: Column) -> Column:
-        id_text = F.replace(e.getField("entity_id"), F.lit(_DIGITS), F.lit(""))
-        kind, body = e.getField("entity_type"), e.getField("entity")
-        return F.struct(
-            F.when(id_text.rlike(_INTEGER_TEXT), id_text.try_cast("bigint")).alias("entity_id"),
-            F.when(_is_string(kind), scalar(kind)).alias("entity_type"),
-            F.when(body.startswith("{"), _as_delivered(body)).alias("entity_json_data"),
-        )
+        body = e.getField("entity")
+        return F.struct(*_id_and_type(e), F.when(body.startswith("{"), _as_delivered(body)).alias("entity_json_data"))
 
     return F.coalesce(F.transform(doc.getField("batch_data"), element), F.array())
 
 
+def _id_and_type(e: Column) -> tuple[Column, Column]:
+    """An element's `entity_id` and `entity_type` from its marked members."""
+    id_text, kind = scalar(e.getField("entity_id")), e.getField("entity_type")
+    return (
+        F.when(id_text.rlike(_INTEGER_TEXT), id_text.try_cast("bigint")).alias("entity_id"),
+        F.when(_is_string(kind), scalar(kind)).alias("entity_type"),
+    )
+
+
+def delivery_members(json_text: Column) -> Column:
+    """Array of (member, value, elements) of a valid delivery's top-level members, for `delivery_text`.
+
+    `value` is marked text. `elements` is NULL but for arrays named
+    `batch_data`, of which it holds the `text`, `entity_id` and `entity_type`
+    of each element.
+    """
+    def element(text: Column) -> Column:
+        return F.struct(text.alias("text"), *_id_and_type(F.from_json(text, "struct<entity_id: string, entity_type: string>", _OPTIONS)))
+
+    def member(m: Column) -> Column:
+        listed = F.when((m["key"] == "batch_data") & m["value"].startswith("["), F.from_json(m["value"], "array<string>", _OPTIONS))
+        return F.struct(m["key"].alias("member"), m["value"].alias("value"), F.transform(listed, element).alias("elements"))
+
+    return F.transform(_marked_members(json_text), member)
+
+
+def delivery_text(members: Column) -> Column:
+    """The JSON text of a document from its `delivery_members`, with the delivered digits and order."""
+    def text(m: Column) -> Column:
+        value = m["value"]
+        return (
+            F.when(m["elements"].isNotNull(), F.concat(F.lit("["), F.array_join(F.transform(m["elements"], lambda e: _as_delivered(e["text"])), ","), F.lit("]")))
+            .when(value.isNull(), "null").when(_is_string(value), _quoted(scalar(value)))
+            .otherwise(F.coalesce(scalar(value), _as_delivered(value)))
+        )
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(members, lambda m: F.concat(_quoted(m["member"]), F.lit(":"), text(m))), ","), F.lit("}"))
+
+
+def _quoted(text: Column) -> Column:
+    """`text` as a JSON string."""
+    return F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1)
+
+
 def envelope_id(doc: Column) -> Column:
     """The envelope's batch id when it is a JSON integer."""
     text = doc.getField("batch_id")
@@ -152,24 +192,31 @@ def envelope_id(doc: Column) -> Column:
 def envelope_id_text(json_text: Column, doc: Column) -> Column:
     """The JSON text of the envelope's batch id; strings keep their quotes, and an absent member gives NULL."""
     text = doc.getField("batch_id")
-    quoted = F.regexp_extract(F.to_json(F.array(scalar(text))), r"(?s)^\[(.*)\]$", 1)
     return (
-        F.when(_is_string(text), quoted)
+        F.when(_is_string(text), _quoted(scalar(text)))
         .when(text.isNotNull(), F.coalesce(scalar(text), _as_delivered(text)))
         .when(has_member(json_text, "batch_id"), "null")
     )
 
 
 def scalar_texts(body: Column, members: tuple[str, ...] | list[str]) -> Column:
-    """Struct of the scalar JSON text of each top-level member of `body`.
+    """Struct of the scalar JSON text of each member of `body`; `a.b` is member b of the object a.
 
     Strings come back verbatim, numbers and booleans as their JSON text with
     their digits. Absent, null, object and array members give NULL, and so
     does a NULL body.
     """
-    schema = "struct<" + ", ".join(f"`{m}`: string" for m in members) + ">"
-    texts = F.from_json(_marked(body, list(members)), schema, _OPTIONS)
-    return F.struct(*[scalar(texts.getField(m)).alias(m) for m in members])
+    paths = {m: m.split(".") for m in members}
+    tree: dict = {}
+    for path in paths.values():
+        reduce(lambda node, name: node.setdefault(name, {}), path, tree)
+    texts = F.from_json(_marked(body, [path[-1] for path in paths.values()]), _struct_of(tree), _OPTIONS)
+    return F.struct(*[scalar(reduce(Column.getField, path, texts)).alias(m) for m, path in paths.items()])
+
+
+def _struct_of(tree: dict) -> str:
+    """The schema of nested objects whose innermost members are text."""
+    return "struct<" + ", ".join(f"`{name}`: {_struct_of(below) if below else 'string'}" for name, below in tree.items()) + ">"
 
 
 def strict_int(text: Column) -> Column:

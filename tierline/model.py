@@ -58,6 +58,10 @@ BATCH_ARCHIVE = "batch_archive"
 GATED_EVENTS = "gated_events"
 HELD_BATCHES = "held_batches"
 
+# What each erasure of customers removed, and the deliveries that it could not read.
+ERASED_CUSTOMERS = "erased_customers"
+UNREAD_DELIVERIES = "unread_deliveries"
+
 # Hashes of id ranges, stored for every committed part of the audited tables.
 RANGE_HASHES = "range_hashes"
 
@@ -125,6 +129,8 @@ SCHEMAS: dict[str, StructType] = {
         "extraction_date TIMESTAMP_NTZ, entity_type STRING, entity_json_data STRING, reason STRING"
     ),
     HELD_BATCHES: columns("batch_id BIGINT, entity_type STRING"),
+    ERASED_CUSTOMERS: columns("customer_id BIGINT, landed_elements BIGINT, raw_events BIGINT, staged_rows BIGINT"),
+    UNREAD_DELIVERIES: columns("batch_id BIGINT, extraction_date TIMESTAMP_NTZ, reason STRING, json_data STRING"),
     RANGE_HASHES: columns(
         "segment STRING, level INT, target_object STRING, range_start BIGINT, expected BOOLEAN, rows BIGINT, hash DECIMAL"
     ),
@@ -174,7 +180,7 @@ BATCH_COLUMN = "batch_id"
 
 @dataclass(frozen=True)
 class StagedField:
-    """One staged column: the JSON member it comes from and how it is typed."""
+    """One staged column: the JSON member it comes from (dots lead into objects) and how it is typed."""
 
     column: str
     member: str
@@ -184,13 +190,17 @@ class StagedField:
 
 @dataclass(frozen=True)
 class StageSpec:
-    """How raw events of one entity type become rows of one staging table."""
+    """How raw events of one entity type become rows of one staging table.
+
+    `optional` fields are filled once the stored table has been widened by them.
+    """
 
     entity_type: str
     table: str
     id_column: str
     fields: tuple[StagedField, ...] = field(default_factory=tuple)
     quarantine_table: str = ""
+    optional: tuple[StagedField, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -207,6 +217,11 @@ CUSTOMERS = StageSpec(
         StagedField("gender", "gender", width=1),
     ),
     quarantine_table=QUARANTINE_CUSTOMERS,
+    optional=(
+        StagedField("email", "email"),
+        StagedField("phone", "phone"),
+        StagedField("loyalty_tier", "loyalty.tier"),
+    ),
 )
 
 PRODUCTS = StageSpec(
@@ -238,7 +253,7 @@ def member_for_column(table: str, column: str) -> StagedField | None:
     spec = spec_for_table(table)
     if spec is None:
         return None
-    for f in spec.fields:
+    for f in spec.fields + spec.optional:
         if f.column == column:
             return f
     return None

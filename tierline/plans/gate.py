@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions import json as J
-from tierline.model import CUSTOMERS, ENTITY_EXTRACT, GATED_EVENTS, HELD_BATCHES, PRODUCTS, SCHEMAS, STAGE_SPECS
+from tierline.model import CUSTOMERS, ENTITY_EXTRACT, GATED_EVENTS, HELD_BATCHES, PRODUCTS, STAGE_SPECS
 from tierline.operators.incremental import high_water_marks
 from tierline.operators.routing import route_by_type
-from tierline.plans.staging import staging_problems, type_events
+from tierline.plans.staging import spec_in_use, staged_columns, staging_problems, type_events
 from tierline.sources.warehouse import Warehouse
 
 
@@ -42,8 +42,8 @@ def finish_publishing(wh: Warehouse) -> None:
     held = events.where("reason IS NOT NULL").select("batch_id").distinct()
     good = events.join(held, "batch_id", "left_anti")
     for spec in STAGE_SPECS:
-        typed = type_events(route_by_type(good, spec.entity_type), spec)
-        wh.append(spec.table, typed.select(*[f.name for f in SCHEMAS[spec.table].fields]), tag=tag)
+        used = spec_in_use(wh, spec)
+        wh.append(spec.table, type_events(route_by_type(good, spec.entity_type), used).select(*staged_columns(used)), tag=tag)
     wh.replace(HELD_BATCHES, events.join(held, "batch_id", "left_semi").select("batch_id", "entity_type").distinct(), tag=tag)
 
 

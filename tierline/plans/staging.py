@@ -11,6 +11,7 @@ scan, a filter pushed into the scan, a projection and a write.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -23,7 +24,6 @@ from tierline.model import (
     CUSTOMERS,
     ENTITY_EXTRACT,
     PRODUCTS,
-    SCHEMAS,
     STAGE_SPECS,
     STAGED_MEMBERS,
     STG_CUSTOMERS,
@@ -87,13 +87,19 @@ def stageable(events: DataFrame, spec: StageSpec, batch_mark: int | None) -> Dat
     return rows
 
 
-def _staged_columns(spec: StageSpec) -> list[str]:
-    return [f.name for f in SCHEMAS[spec.table].fields]
+def spec_in_use(wh: Warehouse, spec: StageSpec) -> StageSpec:
+    """`spec` with those of its optional fields by which the stored table was widened."""
+    stored = wh.schema(spec.table).fieldNames()
+    return replace(spec, fields=spec.fields + tuple(f for f in spec.optional if f.column in stored), optional=())
+
+
+def staged_columns(spec: StageSpec) -> list[str]:
+    return ["batch_id", "entity_event_id", spec.id_column, *spec.columns]
 
 
 def _quarantine_frame(typed: DataFrame, spec: StageSpec) -> DataFrame:
     bad = typed.where(F.col("reason").isNotNull())
-    if spec is PRODUCTS:
+    if spec.table == PRODUCTS.table:
         bad = bad.withColumn("price_text", F.col("__unit_price_text"))
     return bad
 
@@ -109,10 +115,11 @@ def stage_rows(
     in one commit, and the old ones stay visible until then.
     """
     store = wh.replace if refresh else wh.append
+    spec = spec_in_use(wh, spec)
     typed = type_events(events, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantined = wh.append(spec.quarantine_table, _quarantine_frame(typed, spec), tag=tag)
-        staged = store(spec.table, typed.where(F.col("reason").isNull()).select(*_staged_columns(spec)), tag=tag)
+        staged = store(spec.table, typed.where(F.col("reason").isNull()).select(*staged_columns(spec)), tag=tag)
     finally:
         typed.unpersist()
     return staged, quarantined
@@ -289,11 +296,11 @@ def restage_batches(wh: Warehouse, spec: StageSpec) -> DataFrame:
 
     The table is rewritten in one commit, so an interrupted repair changes nothing.
     """
-    table = wh.table(spec.table)
+    spec, table = spec_in_use(wh, spec), wh.table(spec.table)
     mark = high_water_marks(table, "batch_id")["batch_id"]
     due = F.col("batch_id") <= F.lit(mark)
     events = route_by_type(wh.table(ENTITY_EXTRACT, spread=True), spec.entity_type).where(due)
-    expected = type_events(events, spec).where("reason IS NULL").select(*_staged_columns(spec)).persist(StorageLevel.MEMORY_AND_DISK)
+    expected = type_events(events, spec).where("reason IS NULL").select(*staged_columns(spec)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         faulty = wh.append(f"restaged_{spec.table}", faulty_batches(table.where(due), expected))
         if faulty.limit(1).count():

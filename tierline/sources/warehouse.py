@@ -25,6 +25,9 @@ from tierline.functions.rows import literal_rows
 from tierline.model import CREATED_AT_DEFAULT, SCHEMAS, WIDTHS
 from tierline.session import HadoopFS, new_run_folder
 
+#: Ends the name of a folder whose columns are those of the table from then on.
+WIDENED = "-widened"
+
 
 def conform(df: DataFrame, schema: StructType, table: str = "") -> DataFrame:
     """Select `schema`'s columns by name, cast to their declared types.
@@ -98,6 +101,10 @@ class Warehouse:
         return bool(self.paths(name))
 
     def schema(self, name: str) -> StructType:
+        """The table's declared schema, or that of its last widening."""
+        widened = [s for s in self._segments(name) if s.endswith(WIDENED)]
+        if widened:
+            return self.spark.read.parquet(widened[-1]).schema
         if name in SCHEMAS:
             return SCHEMAS[name]
         paths = self.paths(name)
@@ -115,7 +122,7 @@ class Warehouse:
         partitions and is left as it is. The check is free: a bare scan
         runs no job to report its partitions.
         """
-        schema = SCHEMAS.get(name)
+        schema = self.schema(name) if name in SCHEMAS else None
         paths = self.paths(name)
         if not paths:
             if schema is None:
@@ -159,7 +166,7 @@ class Warehouse:
         return None
 
     def _write(self, name: str, df: DataFrame, kind: str, tag: str | None = None, notes: tuple[str, ...] = ()) -> DataFrame:
-        schema = SCHEMAS.get(name, df.schema)
+        schema = self.schema(name) if name in SCHEMAS else df.schema
         if tag is not None:
             done = self.committed_tag(name, tag)
             if done is not None:
@@ -188,7 +195,16 @@ class Warehouse:
         """Make `df` the whole table; older rows stay on disk but are no longer read."""
         return self._write(name, df, "replace", tag)
 
+    def widen(self, name: str, df: DataFrame) -> DataFrame:
+        """Make `df`, which has more columns than the table, the whole table; later writes fill these columns too.
+
+        Columns that a later write lacks are NULL in its rows.
+        """
+        path = self._next_segment(name, "replace") + WIDENED
+        conform(df, df.schema, name).write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def truncate(self, name: str) -> None:
         """Empty a table, so that its marks restart from zero."""
-        schema = SCHEMAS[name]
+        schema = self.schema(name)
         self._write(name, literal_rows(self.spark, [], schema), "replace")
