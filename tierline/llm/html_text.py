@@ -8,6 +8,7 @@ labelled blocks, tells article text from menus, adverts and the like.
 Defined results: a null or empty page has no text. References are decoded, runs
 of white space inside a block become one space, and blocks are joined by a
 blank line. Unclosed tags, comments and scripts end with the page.
+Repeated rows give equal texts.
 """
 
 from __future__ import annotations

@@ -29,7 +29,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
 
 
 def fit_in_one_task(sample: DataFrame, fit, order: str = "doc_id") -> bytes:
-    """The model that `fit(texts, labels)` gives as bytes; a bounded sample is fitted by one task in id order."""
+    """The model that `fit(texts, labels)` gives as bytes; a bounded sample is fitted by one task in id order.
+
+    Without labelled texts it is what `fit` makes of none.
+    """
 
     def run(batches):
         rows = [*batches]
@@ -37,4 +40,5 @@ def fit_in_one_task(sample: DataFrame, fit, order: str = "doc_id") -> bytes:
         rows = rows.sort_values([order, "label"], kind="stable")
         yield pd.DataFrame({"model": [fit(rows.text.fillna("").tolist(), rows.label.astype(int).tolist())]})
 
-    return bytes(sample.select("doc_id", "text", "label").repartition(1).mapInPandas(run, "model binary").first()[0])
+    fitted = sample.select("doc_id", "text", "label").repartition(1).mapInPandas(run, "model binary").first()
+    return bytes(fitted[0] if fitted else fit([], []))

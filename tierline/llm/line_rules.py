@@ -3,11 +3,11 @@
 A linear-chain conditional random field labels the lines of a text as content
 or boilerplate: signs of each line count together with the labels of its
 neighbours, and Viterbi decoding finds the best sequence. The field is trained
-here on labelled texts of several kinds and languages. A document is kept if enough of its words stand
-in content lines and it passes the plain statistics.
+here on labelled texts of several kinds and languages. A document is kept if
+enough of its words stand in content lines and it passes the plain statistics.
 
 Defined results: a null text counts as empty; an empty text has no words, fails
-the statistics and is not kept.
+the statistics and is not kept. Repeated rows are judged alike.
 """
 
 from __future__ import annotations

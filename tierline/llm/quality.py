@@ -10,6 +10,7 @@ probability.
 
 Defined results: null and empty texts have no n-grams and score as the learned
 base rate does. Without any labelled document every score is 0.5.
+Repeated rows get equal scores; a document labelled twice is learned twice.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ counts for one section only, by rule:
 So the counts of a document's sections always sum to its token count.
 
 Defined results: a null or empty text has one empty section without tokens.
+Repeated rows are counted like any other row.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ the document is toxic unless all its sentences are harmless,
 learned from the document labels through that formula.
 
 Defined results: null and empty texts have no sentence and score 0. Without a
-labelled toxic document every score is near 0.
+labelled toxic document every score is near 0. Repeated rows get equal scores; a
+document labelled twice is learned twice.
 """
 
 from __future__ import annotations

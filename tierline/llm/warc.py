@@ -11,7 +11,8 @@ are read: a lost executor leaves at worst an unused file.
 
 Defined results: a null page counts as empty. A page without an id is archived
 under a random record id and read back without one. A URL is archived without
-white space and control characters, a missing one as about:blank.
+white space and control characters, a missing one as about:blank. A row that is
+stored twice gives two records.
 """
 
 from __future__ import annotations
