@@ -155,12 +155,14 @@ def delivery_members(json_text: Column) -> Column:
     `batch_data`, of which it holds the `text`, `entity_id` and `entity_type`
     of each element.
     """
-    def element(text: Column) -> Column:
-        return F.struct(text.alias("text"), *_id_and_type(F.from_json(text, "struct<entity_id: string, entity_type: string>", _OPTIONS)))
+    # Parsed in a step of its own, as each use inside a lambda is evaluated anew.
+    def parsed(text: Column) -> Column:
+        return F.struct(text.alias("text"), F.from_json(text, "struct<entity_id: string, entity_type: string>", _OPTIONS).alias("keys"))
 
     def member(m: Column) -> Column:
         listed = F.when((m["key"] == "batch_data") & m["value"].startswith("["), F.from_json(m["value"], "array<string>", _OPTIONS))
-        return F.struct(m["key"].alias("member"), m["value"].alias("value"), F.transform(listed, element).alias("elements"))
+        elements = F.transform(F.transform(listed, parsed), lambda e: F.struct(e["text"], *_id_and_type(e["keys"])))
+        return F.struct(m["key"].alias("member"), m["value"].alias("value"), elements.alias("elements"))
 
     return F.transform(_marked_members(json_text), member)
 
