@@ -6,6 +6,7 @@ import pytest
 
 from tests.seed import ELEMENTS, delivery_rows
 from tierline.model import BATCH_EXTRACT, ENTITY_EXTRACT, QUARANTINE_DELIVERIES, SCHEMAS
+from tierline.plans import ingest
 from tierline.plans.ingest import load_in_instalments, load_new_events
 from tierline.sources.warehouse import Warehouse
 
@@ -31,3 +32,27 @@ def test_tables_equal_those_of_one_load(spark, tmp_path, instalment):
     assert sorted(map(repr, got)) == sorted(map(repr, want))
     for table in (ENTITY_EXTRACT, QUARANTINE_DELIVERIES):
         assert sorted(map(repr, parts.table(table).collect())) == sorted(map(repr, once.table(table).collect()))
+
+
+def test_instalments_too_large_for_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "PARSE_BYTES", 400)
+    monkeypatch.setattr(ingest, "SORT_BYTES", 700)
+    once, parts = landed(spark, tmp_path / "once"), landed(spark, tmp_path / "parts")
+    want, got = load_new_events(once).collect(), load_in_instalments(parts, 4).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_another_instalment_costs_few_jobs(spark, tmp_path):
+    sc = spark.sparkContext
+
+    def jobs(instalment):
+        group = f"instalments of {instalment}"
+        sc.setJobGroup(group, group)
+        load_in_instalments(landed(spark, tmp_path / str(instalment)), instalment)
+        return len(sc.statusTracker().getJobIdsForGroup(group))
+
+    ids = len({b for b, *_ in backlog() if b and b > 0})
+    try:
+        assert jobs(1) - jobs(ids) <= 5 * (ids - 1)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
